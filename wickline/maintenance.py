@@ -11,6 +11,7 @@ from wickline.functions.times import from_millis
 from wickline.operators.anomalies import Detector, build_anomalies
 from wickline.operators.candles import MINUTES, build_candles
 from wickline.operators.changes import CANDLES, upsert_rows
+from wickline.operators.joins import BROADCAST_ROWS
 from wickline.operators.ordering import first_per_key
 from wickline.operators.trades import (
     classify,
@@ -33,16 +34,21 @@ def add_unseen_trades(table: AppendTable, records: DataFrame, batch: Batch | Non
     """Append the complete trades whose id the table lacks; return how many there were.
 
     This is what keeps the table's rules: no null anywhere, and each trade id once. Among copies,
-    the lowest partition and offset wins, and a stored trade is never overwritten.
+    the lowest partition and offset wins, and a stored trade is never overwritten. The ids of a
+    micro-batch are broadcast to the table's scan, so the table itself is not shuffled for it.
     """
     columns, origin = schemas.STORED_TRADE.names, schemas.ORIGIN.names
     times = {name: from_millis(F.col(name)) for name in ("trade_ts", "ingest_ts")}
     complete = all_of(map(F.isnotnull, columns)) & has_sound_amounts()
     eligible = records.withColumns(times).where(complete).select(*columns, *origin)
-    stored = table.read().select("trade_id", F.lit(True).alias("stored"))
-    # Spark would move an anti join ahead of the aggregation, and shuffle every copy of a hot id.
-    marked = first_per_key(eligible, ["trade_id"], origin).join(stored, "trade_id", "left")
-    return table.append(marked.where(F.isnull("stored")), batch)
+    offered = first_per_key(eligible, ["trade_id"], origin).select(*columns)
+    if table.head().commit < 0:
+        return table.append(offered, batch)
+    with cached(offered):
+        stored = table.read().select("trade_id")
+        if offered.count() <= BROADCAST_ROWS:
+            stored = stored.join(F.broadcast(offered.select("trade_id")), "trade_id", "left_semi")
+        return table.append(offered.join(stored, "trade_id", "left_anti"), batch)
 
 
 def compact_raw_trades(raw_trades: DataFrame, path: str) -> DataFrame:
@@ -51,7 +57,7 @@ def compact_raw_trades(raw_trades: DataFrame, path: str) -> DataFrame:
     Returns the rows per day and symbol before and after.
     """
     table = compacted_table(raw_trades.sparkSession, path)
-    table.replace(raw_trades.dropDuplicates(schemas.ORIGIN.names))
+    table.replace(first_per_key(raw_trades, schemas.ORIGIN.names, ["trade_id"]))
 
     def marked(rows: DataFrame, written: bool) -> DataFrame:
         day = TRADE_DAYS.label().alias(TRADE_DAYS.name)

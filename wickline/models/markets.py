@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wickline.operators.candles import is_sound
 from wickline.operators.ordering import number_rows
-from wickline.storage import checkpointed
 
 # The search ends when another step would move no more than this share of the symbols.
 SETTLED_SHARE = 0.01

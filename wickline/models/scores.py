@@ -37,24 +37,24 @@ def score_candles(candles: DataFrame, history: DataFrame) -> DataFrame:
     rows = candles.select("symbol", "window_start", _features().alias("features"))
     known = lookup_join(rows, norms.drop("size", "links"), ["symbol"], symbols, "left")
 
-    deviations = [
-        F.zeroifnull(F.try_divide(F.col("features")[i] - F.col("means")[i], F.col("spreads")[i]))
-        for i in range(len(FEATURES))
-    ]
-    distance = F.sqrt(sum(_dot(weights, deviations) ** 2 for weights in whitening))
-    farthest = F.greatest(
-        *(
-            F.struct(F.abs(deviation).alias("size"), F.lit(name).alias("name"))
-            for deviation, name in zip(deviations, FEATURES)
+    standardized = {
+        name: F.zeroifnull(
+            F.try_divide(F.col("features")[i] - F.col("means")[i], F.col("spreads")[i])
         )
-    )
+        for i, name in enumerate(FEATURES)
+    }
+    deviations = [F.col(name) for name in FEATURES]
+    distance = F.sqrt(sum(_dot(weights, deviations) ** 2 for weights in whitening))
+    farthest = F.greatest(*map(F.abs, FEATURES))
+    main_feature = F.coalesce(*(F.when(F.abs(name) == farthest, name) for name in FEATURES))
     scorable = F.isnotnull("features") & F.isnotnull("means")
-    return known.select(
+    scored = known.withColumns(standardized).select(
         "symbol",
         "window_start",
         F.when(scorable, distance).alias("score"),
-        F.when(scorable, farthest["name"]).alias("main_feature"),
-    ).withColumn("flagged", (F.col("score") >= UNUSUAL_SCORE).eqNullSafe(True))
+        F.when(scorable, main_feature).alias("main_feature"),
+    )
+    return scored.withColumn("flagged", (F.col("score") >= UNUSUAL_SCORE).eqNullSafe(True))
 
 
 def _features() -> Column:

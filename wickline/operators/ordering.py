@@ -21,8 +21,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     many copies it holds. Unlike an aggregate over whole rows, it also lets unused columns be
     pruned from the scan.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    # A sort is fast where its first eight bytes decide, and ids tend to begin alike.
+    by_key = Window.partitionBy("_hash", *keys).orderBy(*order)
+    ranked = rows.withColumn("_hash", F.xxhash64(*keys)).withColumn(
+        "_rank", F.row_number().over(by_key)
+    )
+    return ranked.where("_rank = 1").drop("_hash", "_rank")
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -45,27 +49,34 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpointed(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def number_rows(
-    rows: DataFrame, order: Order, keys: Sequence[str] = (), few_keys: bool = False
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Put ``row_no`` first: the place from 1 by ``order`` within ``keys``, which can't be null.
 
     Rows are counted within even slices, and each slice is then shifted by the sizes of the
-    earlier ones. There is one shift per slice and key, so they are broadcast if there are no
-    keys, or if ``few_keys`` promises that the keys don't grow with the data.
+    earlier ones.
     """
     placed = checkpointed(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumns({SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    so_far = Window.partitionBy(*keys).orderBy(SLICE)
-    shifts = (
-        placed.groupBy(*keys, SLICE)
-        .agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
-        .select(*keys, SLICE, (F.sum("_size").over(so_far) - F.col("_last")).alias("_shift"))
+    slices = placed.groupBy(*keys, SLICE).agg(
+        F.count("*").alias("_size"), F.max("_place").alias("_last")
     )
-    if few_keys or not keys:
-        shifts = F.broadcast(shifts)
-    place = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, [*keys, SLICE]).select(place.alias("row_no"), *rows.columns)
+    if keys:
+        reached = F.sum("_size").over(Window.partitionBy(*keys).orderBy(SLICE))
+        shifts = slices.select(*keys, SLICE, (reached - F.col("_last")).alias("_shift"))
+        shifted = placed.join(shifts, [*keys, SLICE])
+    else:
+        shifted = placed.withColumn("_shift", _shift_of_slice(slices))
+    return shifted.select((F.col("_place") + F.col("_shift")).alias("row_no"), *rows.columns)
+
+
+def _shift_of_slice(slices: DataFrame) -> Column:
+    """Without keys there is one shift per shuffle partition at most, so they fit in the plan."""
+    shifts, reached = {}, 0
+    for number, size, last in sorted(slices.collect()):
+        reached += size
+        shifts[number] = reached - last
+    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
+    return F.get(F.expr(f"array({listed})"), SLICE)

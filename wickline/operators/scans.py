@@ -83,19 +83,22 @@ def scan(
 
     across = Window.partitionBy(*keys).orderBy(SLICE)
     inside = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    summaries, carried, results = [], {}, []
+    summaries, carried, own, results = [], {}, {}, []
     for name, figure in figures.items():
         carry = f"_carried_{name}"
         summaries.append(figure.fold(figure.value).alias(carry))
         carried[carry] = figure.fold(carry).over(across.rowsBetween(*figure.across))
         result = F.col(carry)
         if figure.inside is not None:
-            own = figure.fold(figure.value).over(inside.rowsBetween(*figure.inside))
-            result = figure.combine(result, own)
+            own[f"_own_{name}"] = figure.fold(figure.value).over(inside.rowsBetween(*figure.inside))
+            result = figure.combine(result, F.col(f"_own_{name}"))
         results.append(result.alias(name))
 
     per_slice = sliced.groupBy(*keys, SLICE).agg(*summaries).withColumns(carried)
-    return sliced.join(per_slice, [*keys, SLICE]).select(*rows.columns, *results)
+    # The rows are already sorted by slice, so merging costs them nothing. Left to its size
+    # estimates, Spark may broadcast them instead and gather each key in one task after all.
+    joined = sliced.withColumns(own).join(per_slice.hint("merge"), [*keys, SLICE])
+    return joined.select(*rows.columns, *results)
 
 
 def trailing_sums(

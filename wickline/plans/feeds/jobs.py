@@ -12,7 +12,7 @@ from wickline.reports import venues
 from wickline.schemas import TRADE
 from wickline.serving import api
 from wickline.sources.recordings import REPLAY_VENUE
-from wickline.sources.tables import read_table, stream_table
+from wickline.sources.tables import read_table, read_to_parse, stream_table
 from wickline.sources.venues import normalize_venues
 from wickline.streaming.market import start_candles
 from wickline.streaming.producer import replay, start_producer
@@ -28,7 +28,7 @@ def produce_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the subscribed symbols' recorded trades in event-time order, and return them."""
-    lines = read_table(spark, data_dir, "replay_lines", missing_ok=True)
+    lines = read_to_parse(spark, data_dir, "replay_lines", missing_ok=True)
     symbols = read_table(spark, data_dir, "subscriptions").where(F.col("venue") == REPLAY_VENUE)
     return replay(new_store(spark).topic, lines, symbols).drop("ingest_ts")
 
@@ -70,7 +70,7 @@ def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def venue_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's landed messages as unreadable, without trades or with trades."""
-    return venues.message_audit(read_table(spark, data_dir, "venue_messages"))
+    return venues.message_audit(read_to_parse(spark, data_dir, "venue_messages"))
 
 
 def venue_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +79,5 @@ def venue_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _normalized(spark: SparkSession, data_dir: str, venue: str) -> DataFrame:
-    messages = read_table(spark, data_dir, "venue_messages")
+    messages = read_to_parse(spark, data_dir, "venue_messages")
     return normalize_venues(messages, [venue]).drop("received_at")

@@ -7,29 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.plans.runs import read_history
 from wickline.reports import candles, lake, latency, topic, trades
 from wickline.sinks.tables import AppendTable
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_table, read_to_parse
 from wickline.storage import new_run_folder
 
 
 def commit_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lake table's records written, time span and write rates."""
-    return lake.write_summary(read_table(spark, data_dir, "commit_log"))
+    return lake.write_summary(read_to_parse(spark, data_dir, "commit_log"))
 
 
 def commit_log_live_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lake table's present size, allowing for the files that merges removed."""
-    return lake.live_files(read_table(spark, data_dir, "commit_log"))
+    return lake.live_files(read_to_parse(spark, data_dir, "commit_log"))
 
 
 def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lake table commit by commit: what was added and removed, and the running size."""
-    return lake.commit_history(read_table(spark, data_dir, "commit_log"))
+    return lake.commit_history(read_to_parse(spark, data_dir, "commit_log"))
 
 
 def drain_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end throughput: how fast each load run's records reached its lake table."""
     return lake.drain_throughput(
-        read_table(spark, data_dir, "publish_log"), read_table(spark, data_dir, "commit_log")
+        read_table(spark, data_dir, "publish_log"), read_to_parse(spark, data_dir, "commit_log")
     )
 
 
@@ -40,7 +40,7 @@ def publish_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the time from a table write to the client, by kind."""
-    return latency.delivery_latency(read_table(spark, data_dir, "feed_frames"))
+    return latency.delivery_latency(read_to_parse(spark, data_dir, "feed_frames"))
 
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +50,12 @@ def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched percentiles of the delay from trade to topic, by exchange and hour."""
-    return latency.topic_latency(read_table(spark, data_dir, "trade_topic"))
+    return latency.topic_latency(read_to_parse(spark, data_dir, "trade_topic"))
 
 
 def late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output of trades that arrived too late for the 15-second allowance."""
-    late = topic.late_trades(read_table(spark, data_dir, "trade_topic"))
+    late = topic.late_trades(read_to_parse(spark, data_dir, "trade_topic"))
     side_output = AppendTable(spark, new_run_folder(spark), late.schema)
     side_output.append(late)
     return side_output.read()
@@ -63,7 +63,7 @@ def late_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each lateness allowance would drop at worst."""
-    return topic.lateness_loss_curve(read_table(spark, data_dir, "trade_topic"))
+    return topic.lateness_loss_curve(read_to_parse(spark, data_dir, "trade_topic"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

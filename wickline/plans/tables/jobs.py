@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wickline import maintenance, schemas
 from wickline.operators.changes import ANOMALIES, CANDLES, ResultKind
 from wickline.plans.runs import new_store, store_on_topic
+from wickline.session import side_by_side
 from wickline.sinks.results import ResultSink, announce
 from wickline.sinks.tables import AppendTable, KeyedTable
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_table, read_to_parse
 from wickline.storage import new_run_folder
 from wickline.streaming.ingest import start_trade_loader
 from wickline.streaming.runner import supervise
@@ -40,10 +41,13 @@ def merge_lake_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's events for all staged writes, each with the whole row as JSON."""
     store = new_store(spark)
-    for kind in (CANDLES, ANOMALIES):
+
+    def fill_channel(kind: ResultKind) -> None:
         stored = read_table(spark, data_dir, kind.table)
         staged = read_table(spark, data_dir, f"{kind.table}_staging")
         announce(store.feed(kind), stored, staged, kind)
+
+    side_by_side(spark, fill_channel, (CANDLES, ANOMALIES))
     return store.feed(CANDLES).read().unionByName(store.feed(ANOMALIES).read())
 
 
@@ -80,12 +84,13 @@ def backfill_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message's verdict; those not accepted are quarantined with their bytes."""
     quarantine = AppendTable(spark, new_run_folder(spark), schemas.QUARANTINED)
-    return maintenance.quarantine_rejected(quarantine, read_table(spark, data_dir, "trade_topic"))
+    messages = read_to_parse(spark, data_dir, "trade_topic")
+    return maintenance.quarantine_rejected(quarantine, messages)
 
 
 def recover_rejected_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair and publish the trades that were lost only for quoting their numbers."""
-    messages = read_table(spark, data_dir, "trade_topic")
+    messages = read_to_parse(spark, data_dir, "trade_topic")
     return maintenance.republish_recovered(new_store(spark).topic, messages)
 
 

@@ -35,7 +35,8 @@ def integrity_breaches(candles: DataFrame) -> DataFrame:
     broken = F.array_compact(F.array(*(F.when(~kept, name) for name, kept in laws.items())))
     finite = all_of(map(is_finite, PRICES + VOLUMES))
     problems = F.when(finite, broken).otherwise(F.lit(["not_finite"]))
-    return candles.select(*CANDLES.keys, F.explode(problems).alias("problem"))
+    unsound = candles.where(~(finite & all_of(laws.values())))
+    return unsound.select(*CANDLES.keys, F.explode(problems).alias("problem"))
 
 
 def revisions(staged_candles: DataFrame) -> DataFrame:

@@ -20,9 +20,13 @@ def duplicate_trades(raw_trades: DataFrame) -> DataFrame:
     """Every repeated trade id with its cause.
 
     ``replayed`` is one message stored twice, ``resent`` one trade in several messages, and
-    ``conflict`` one id for different trades.
+    ``conflict`` one id for different trades. Few ids repeat, so a count of their hashes comes
+    first, and only the rows that it points to are compared in full.
     """
-    variants = raw_trades.groupBy("trade_id", *_TRADE_FACTS).agg(
+    hashed = raw_trades.withColumn("id_hash", F.xxhash64("trade_id"))
+    repeated = hashed.groupBy("id_hash").count().where(F.col("count") > 1)
+    suspects = hashed.join(repeated, "id_hash", "left_semi")
+    variants = suspects.groupBy("trade_id", *_TRADE_FACTS).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(*ORIGIN.names).alias("messages"),
         F.min("ingest_ts").alias("first_ingest"),

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -18,6 +21,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Item = TypeVar("Item")
+
 
 def build_session(
     name: str = "wickline", master: str | None = None, options: Mapping[str, str] | None = None
@@ -25,3 +30,14 @@ def build_session(
     """Get or create a session. Without ``master``, that of ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], object], items: Iterable[Item]) -> None:
+    """Submit each item's Spark jobs at the same time. A failure is raised once all have ended.
+
+    The threads inherit the caller's job group, so stopping a stream cancels their jobs too.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    for finished in running:
+        finished.result()

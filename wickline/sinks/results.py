@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.changes import ResultKind, batch_changes, change_events, net_changes
+from wickline.session import side_by_side
 from wickline.sinks.tables import AppendTable, Batch
 from wickline.sources.tables import read_parquet
 from wickline.storage import Location, draft_in, shared_folder
@@ -71,10 +72,13 @@ class ResultSink:
             log.info("%s batch %d: %d rows staged", self.kind.name, newest, count)
             if self.feed is not None:
                 announce(self.feed, self.tables[0].read_near(staged), staged, self.kind, writer)
-            for table in self.tables:
+
+            def merge_into(table: UpsertTable) -> None:
                 fresh = _after(staged, table.last_batch(writer))
                 table.upsert(reduce(fresh, self.kind), Batch(writer, newest))
 
+            side_by_side(spark, merge_into, self.tables)
+
 
 def announce(
     feed: AppendTable, stored: DataFrame, staged: DataFrame, kind: ResultKind, writer: str = BACKLOG

@@ -18,12 +18,14 @@ from pyspark.sql.types import StructType
 
 from wickline.functions.times import DAY, HOUR, floor_time, micros, micros_between, utc_date
 from wickline.operators.changes import upsert_rows
-from wickline.sources.tables import read_parquet
+from wickline.sources.tables import read_parquet, stream_parquet
 from wickline.storage import Draft, Location, draft_in
 
 # Commits for which replaced files stay readable: ten minutes of five-second batches.
 RETAINED_COMMITS = 120
 
+_MANIFEST = "_manifest.json"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -83,22 +85,27 @@ class ParquetTable:
         self._last_needed: dict[int, int] = {}
 
     def head(self) -> Manifest:
-        newest = self.location.last_name("commit-*")
-        if newest is None:
+        newest = self._newest_commit()
+        if newest < 0:
             return Manifest()
-        return Manifest(**json.loads((self.location / newest / "_manifest.json").read_text()))
+        stored = self.location / f"{_commit_name(newest)}/{_MANIFEST}"
+        return Manifest(**json.loads(stored.read_text()))
 
     def last_batch(self, writer: str) -> int | None:
         return self.head().batches.get(writer)
 
+    def _newest_commit(self) -> int:
+        name = self.location.last_name("commit-*")
+        return int(name.partition("-")[2]) if name else -1
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        return rows.selectExpr(*self.schema.names).to(self.schema)
 
     def _data_path(self, commit: int) -> str:
         return f"{self.location.path}/{_commit_name(commit)}/data"
 
     def _publish(self, draft: Draft, manifest: Manifest) -> None:
-        (draft / "_manifest.json").create_text(json.dumps(asdict(manifest)))
+        (draft / _MANIFEST).create_text(json.dumps(asdict(manifest)))
         draft.publish(_commit_name(manifest.commit))
 
     def _retire(self, draft: Draft, commit: int, needed: set[int]) -> None:
@@ -115,10 +122,18 @@ class ParquetTable:
 class AppendTable(ParquetTable):
     """A table that only grows, by one commit per batch with rows."""
 
+    _newest_known: int | None = None
+
     def read(self) -> DataFrame:
         paths = [self.location.path] if self.location.exists() else []
         return read_parquet(self.spark, self.schema, *paths)
 
+    def stream(self, intake: int | None = None) -> DataFrame:
+        """All rows from the first commit on, in whole files of about ``intake`` rows per batch."""
+        if not self.location.exists():
+            self.location.make_folder()
+        return stream_parquet(self.spark, self.schema, self.location.path, intake)
+
     def append(
         self, rows: DataFrame, batch: Batch | None = None, marks: Mapping[str, int] | None = None
     ) -> int:
@@ -134,6 +149,14 @@ class AppendTable(ParquetTable):
                 self._publish(draft, head.after(batch, {**head.marks, **(marks or {})}))
         return added
 
+    def _newest_commit(self) -> int:
+        """Commits pile up without gaps, so they are listed once and then followed one by one."""
+        if self._newest_known is None:
+            self._newest_known = super()._newest_commit()
+        while (self.location / _commit_name(self._newest_known + 1)).exists():
+            self._newest_known += 1
+        return self._newest_known
+
 
 class SnapshotTable(ParquetTable):
     """A table that every commit replaces whole, for views that don't grow with history."""

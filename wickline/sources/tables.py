@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline import schemas
@@ -27,6 +26,9 @@ TABLES = {
 
 # What one trade message takes in compressed Parquet; turns an intake into a file budget.
 STORED_BYTES_PER_MESSAGE = 32
+# The least that is worth a task of its own to parse, and the usual limit of a row group.
+_SMALLEST_SHARE_BYTES = 128 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,7 +36,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    """A table that the optimizer knows to be empty, so that joins with it are never run."""
+    nulls = (f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
@@ -54,11 +58,11 @@ def stream_parquet(
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if intake is not None:
         reader = reader.option("maxBytesPerTrigger", intake * STORED_BYTES_PER_MESSAGE)
-    if Location(spark, path).is_file():
-        # Spark streams folders and patterns only, so name the file by a pattern of one choice.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
-    return reader.parquet(path)
+    if not Location(spark, path).is_file():
+        return reader.parquet(path)
+    # Spark streams folders and patterns only, so name the file by a pattern of one choice.
+    folder, separator, name = path.rpartition("/")
+    return _spread_lone_file(reader.parquet(f"{folder}{separator}{{{name}}}"), path)
 
 
 def read_table(
@@ -71,6 +75,30 @@ def read_table(
     return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
 
 
+def read_to_parse(
+    spark: SparkSession, data_dir: str, name: str, missing_ok: bool = False
+) -> DataFrame:
+    """`read_table` for a job that goes on to parse the JSON in every row."""
+    rows = read_table(spark, data_dir, name, missing_ok)
+    return _spread_lone_file(rows, table_path(data_dir, name))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder as a stream that delivers everything at once."""
     return stream_parquet(spark, TABLES[name], table_path(data_dir, name))
+
+
+def _spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
+    """Share a single modest file among the cores, since parsing costs far more than a shuffle.
+
+    Spark splits Parquet only between row groups, and such a file often has just one. A folder, or
+    a file large enough to have a row group for every core, is not shuffled.
+    """
+    location = Location(rows.sparkSession, path)
+    size = location.file_size() if location.is_file() else 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shares = min(cores, size // _SMALLEST_SHARE_BYTES)
+    if shares <= 1 + size // _ROW_GROUP_BYTES:
+        return rows
+    # Dealing rows out in turn would first sort them, to make a retry repeatable; hashing doesn't.
+    return rows.repartition(shares, *rows.columns)

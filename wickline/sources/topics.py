@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wickline.operators.ordering import number_rows
 from wickline.schemas import TOPIC_MESSAGE
 from wickline.sinks.tables import AppendTable, Batch
-from wickline.sources.tables import stream_parquet
 
 
 class FileTopic:
@@ -29,10 +28,7 @@ class FileTopic:
 
     def stream(self, intake: int | None = None) -> DataFrame:
         """All messages from the first on, in whole files of about ``intake`` per batch."""
-        location = self.table.location
-        if not location.exists():
-            location.make_folder()
-        return stream_parquet(location.spark, TOPIC_MESSAGE, location.path, intake)
+        return self.table.stream(intake)
 
     def publish(
         self, messages: DataFrame, order: Sequence[str], batch: Batch | None = None
@@ -50,20 +46,24 @@ class FileTopic:
         keyed = messages.withColumnsRenamed(ranks).select(
             partition.alias("_partition"), *ranks.values(), "msg_key", "msg_value"
         )
-        numbered = number_rows(keyed, list(ranks.values()), keys=["_partition"], few_keys=True)
-
-        starts = [head.marks.get(str(number), 0) for number in range(self.partitions)]
-        sizes = numbered.groupBy("_partition").count().collect()
-        start = F.get(F.lit(starts), F.col("_partition"))
+        numbered = number_rows(keyed, ["_partition", *ranks.values()])
+        sizes = dict(numbered.groupBy("_partition").count().collect())
+
+        # Each partition's run of row numbers is moved to where its offsets left off.
+        shifts, ends, earlier = [], {}, 0
+        for number in range(self.partitions):
+            start, size = head.marks.get(str(number), 0), sizes.get(number, 0)
+            shifts.append(start - earlier - 1)
+            ends[str(number)] = start + size
+            earlier += size
         stamped = numbered.select(
             F.col("_partition").alias("kafka_partition"),
-            (start + F.col("row_no") - 1).alias("kafka_offset"),
+            (F.col("row_no") + F.get(F.lit(shifts), "_partition")).alias("kafka_offset"),
             F.lit(self.name).alias("kafka_topic"),
             F.current_timestamp().alias("kafka_timestamp"),
             "msg_key",
             "msg_value",
         )
-        ends = {str(number): starts[number] + size for number, size in sizes}
         self.table.append(stamped, batch, marks=ends)
 
 

@@ -33,6 +33,9 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
+    def file_size(self) -> int:
+        return self._files.getFileStatus(self._handle).getLen()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +19,9 @@ from wickline.streaming.store import Store
 
 UNIQUE_TRADES = "unique_trades"
 
+# One task gets through a batch of this many messages in moments, even if all share an id.
+LARGE_BATCH = 100_000
+
 
 def allow_lateness(trades: DataFrame, lateness: timedelta) -> DataFrame:
     """Set the watermark on ``event_time``.
@@ -41,7 +44,7 @@ def deduplicate(trades: DataFrame, lateness: timedelta, forget_ids: bool = True)
 
     A resend has its original's time, so by the time an id is forgotten its resends are late.
     """
-    timed = allow_lateness(_thin_out_resends(trades), lateness)
+    timed = allow_lateness(trades, lateness)
     if forget_ids:
         return timed.dropDuplicatesWithinWatermark(["trade_id"])
     return timed.dropDuplicates(["trade_id"])
@@ -49,9 +52,12 @@ def deduplicate(trades: DataFrame, lateness: timedelta, forget_ids: bool = True)
 
 def unique_trades(store: Store) -> DataFrame:
     """The topic's accepted trades that have a time, each id once."""
-    timed = accepted_trades(decode_messages(store.messages())).where(F.isnotnull("event_time"))
     settings = store.settings
-    return deduplicate(timed.select(*UNIQUE_TRADE.names), settings.lateness, settings.forget_ids)
+    accepted = accepted_trades(decode_messages(store.messages()))
+    timed = accepted.where(F.isnotnull("event_time")).select(*UNIQUE_TRADE.names)
+    if settings.intake is None or settings.intake > LARGE_BATCH:
+        timed = thin_out_resends(timed)
+    return deduplicate(timed, settings.lateness, settings.forget_ids)
 
 
 def start_unique_trades(store: Store) -> StreamingQuery:
@@ -60,19 +66,18 @@ def start_unique_trades(store: Store) -> StreamingQuery:
     return start_appending(trades, UNIQUE_TRADES, store.settings)
 
 
-def _thin_out_resends(trades: DataFrame) -> DataFrame:
-    """Drop a trade's copies within each Arrow batch, before the shuffle by id.
+def thin_out_resends(trades: DataFrame) -> DataFrame:
+    """Keep one copy of each id per Arrow batch: the newest, which is the least likely to be late.
 
-    Streaming deduplication has no partial step of its own, so a writer stuck on resending one
-    trade would otherwise send all those copies to a single task.
+    Streaming deduplication has no step before its shuffle, so a writer stuck on one id would
+    otherwise send all those copies to a single task.
     """
 
     # Nested, so that it travels with the task and executors don't need the package.
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def newest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = np.arange(batch.num_rows)
-            keys = pa.table({"id": batch["trade_id"], "time": batch["event_time"], "at": places})
-            firsts = keys.group_by(["id", "time"], use_threads=False).aggregate([("at", "min")])
-            yield batch.take(firsts["at_min"].combine_chunks())
+            newest_first = pc.array_sort_indices(batch["event_time"], order="descending")
+            ids = batch["trade_id"].take(newest_first)
+            yield batch.take(newest_first.take(pc.index_in(pc.unique(ids), value_set=ids)))
 
-    return trades.mapInArrow(first_copies, trades.schema)
+    return trades.mapInArrow(newest_copies, trades.schema)
