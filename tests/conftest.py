@@ -8,7 +8,10 @@ from pathlib import Path
 import pytest
 
 from tests.edge_tables import write_edge_tables, write_empty_tables
+from tests.support import Folder
 from wickline.session import build_session
+from wickline.settings import Settings
+from wickline.streaming.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -31,12 +34,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sliced_spark(spark):
+    """A session that keeps small shuffles in all their partitions, so that work crosses slices."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @pytest.fixture
-def many_slices(spark):
-    """Keep small shuffles in all their partitions, so that work really crosses slices."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def make_store(spark, tmp_path):
+    """Stores on this test's folder whose jobs take what is waiting and stop."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+
+    def make(**settings) -> Store:
+        chosen = {"trigger": None, "intake": None, **settings}
+        return Store(session, Settings(str(tmp_path), **chosen))
+
+    return make
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +60,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Enough rows to learn from and to measure accuracy on."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def edge_dir(tmp_path_factory) -> str:
     return write_edge_tables(tmp_path_factory.mktemp("edge"))
@@ -54,9 +76,8 @@ def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "edge", "empty"])
-def data_dir(request) -> str:
+@pytest.fixture(scope="module", params=["sample", "edge", "empty"])
+def folder(request, spark, sliced_spark) -> Folder:
     """Each data folder in turn: realistic tables, tables of awkward rows, and empty tables."""
-    if request.param == "edge":
-        request.getfixturevalue("many_slices")
-    return request.getfixturevalue(f"{request.param}_dir")
+    session = sliced_spark if request.param == "edge" else spark
+    return Folder(request.param, request.getfixturevalue(f"{request.param}_dir"), session)

@@ -110,7 +110,9 @@ def _raw_trades(random: Random) -> Iterator[dict]:
     midnight = -86_400
     busy = [midnight + 10 * random.randrange(-90, 90) for _ in range(1500)]
     quiet = [midnight + 60 * random.choice([20, 25, 26, 31, 80, 85, 86, 200]) for _ in range(60)]
-    trades = [_random_trade(random, random.randrange(9000), seconds) for seconds in busy + quiet]
+    among_candles = [2 * midnight + 20 * random.randrange(-30, 12) for _ in range(60)]
+    times = busy + quiet + among_candles
+    trades = [_random_trade(random, random.randrange(9000), seconds) for seconds in times]
     offset = 0
     for row in [*trades, *_special_trades(midnight)]:
         row = _spoil(random, row, 0.02, price=ODD_NUMBERS, quantity=ODD_NUMBERS)

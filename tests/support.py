@@ -5,22 +5,42 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wickline.plans.catalog import JOBS
+from wickline.schemas import TOPIC_MESSAGE, UNIQUE_TRADE
 from wickline.sources.tables import TABLES, table_path
+from wickline.streaming.store import Store
 
 START = datetime(2025, 3, 10, tzinfo=UTC)
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+@dataclass(frozen=True)
+class Folder:
+    """A folder of tables, and the session to run jobs over it with."""
+
+    kind: str
+    path: str
+    spark: SparkSession
+
+    def run(self, job: str) -> pa.Table:
+        return JOBS[job](self.spark, self.path).toArrow()
+
+    def query(self, sql: str) -> list[dict]:
+        return run_sql(self.path, sql).to_pylist()
+
+
 def at(seconds: float, start: datetime = START) -> datetime:
     return start + timedelta(seconds=seconds)
 
@@ -55,6 +75,33 @@ def message(offset: int, value: dict | bytes | None, **columns: object) -> dict:
     }
 
 
+def candle(symbol: str, minute: float, close: float = 10.0, **columns: object) -> dict:
+    """A sound stored candle that starts ``minute`` minutes after `START`."""
+    return {
+        "symbol": symbol,
+        "window_start": at(60 * minute),
+        "window_end": at(60 * minute + 60),
+        **dict.fromkeys(("open", "high", "low", "close", "vwap"), close),
+        **{"volume": 3.0, "buy_volume": 2.0, "sell_volume": 1.0, "trade_count": 2},
+        "updated_at": START,
+        **columns,
+    }
+
+
+def anomaly(symbol: str, minute: float, zscore: float = 4.0, **columns: object) -> dict:
+    """A stored anomaly whose window starts ``minute`` minutes after `START`."""
+    return {
+        "symbol": symbol,
+        "window_start": at(60 * minute),
+        "window_end": at(60 * minute + 300),
+        "metric": "max_trade_notional",
+        **{"value": 10.0 + zscore, "mean": 10.0, "stddev": 1.0, "zscore": zscore},
+        "detected_at": START,
+        "updated_at": START,
+        **columns,
+    }
+
+
 def arrow_table(rows: Iterable[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
@@ -65,6 +112,20 @@ def frame_of(spark, rows: Iterable[dict], schema: StructType | str) -> DataFrame
     return spark.createDataFrame(arrow_table(rows, struct), struct)
 
 
+def trades_of(spark, trades: Iterable[dict]) -> DataFrame:
+    """Trades as the analytics take them, from their wire fields."""
+    timed = ({**row, "event_time": at(row["trade_ts"] / 1000, _EPOCH)} for row in trades)
+    return frame_of(spark, timed, UNIQUE_TRADE)
+
+
+def deliver(store: Store, *values: dict | bytes | None, **columns: object) -> None:
+    """Add one file of messages to the store's topic, under offsets that it hasn't used."""
+    folder = Path(store.settings.path("topic"))
+    first = 1000 * len(list(folder.glob("*")))
+    messages = (message(first + place, value, **columns) for place, value in enumerate(values))
+    land(folder, messages, TOPIC_MESSAGE)
+
+
 def land(folder: str | Path, rows: Iterable[dict], schema: StructType) -> None:
     """Add one Parquet file to a folder that a stream may be watching."""
     folder = Path(folder)
@@ -85,6 +146,14 @@ def values_of(result: DataFrame, *columns: str) -> list:
     return sorted(row[0] if len(columns) == 1 else row for row in rows)
 
 
+def grouped(rows: Iterable[dict], *keys: str) -> dict[object, list[dict]]:
+    """Rows by the value of one column, or by a tuple of several, each group in the given order."""
+    groups = {}
+    for row in rows:
+        groups.setdefault(itemgetter(*keys)(row), []).append(row)
+    return groups
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -101,9 +170,9 @@ def assert_same_rows(actual, expected) -> None:
     assert len(found) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(found: pa.Table, data_dir: str, sql: str) -> None:
     """The same columns, in the same order and of the same types, and the same rows."""
-    found, wanted = result.toArrow(), run_sql(data_dir, sql)
+    wanted = run_sql(data_dir, sql)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert_same_rows(found, wanted)
 

@@ -1,5 +1,7 @@
 """Every job that plain SQL can state returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -7,6 +9,16 @@ from wickline.plans.catalog import JOBS
 from wickline.plans.statements import has_statement, statement
 
 
+@pytest.fixture(scope="module")
+def results(request, folder):
+    """The selected jobs, run a few at a time: one alone leaves most cores idle on small tables."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["folder"] == folder.kind]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(folder.run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement(name))
+def test_job_matches_its_statement(folder, results, name):
+    assert_matches_sql(results[name].result(), folder.path, statement(name))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import schemas
@@ -10,7 +12,7 @@ from wickline.functions.numbers import all_of
 from wickline.functions.times import from_millis
 from wickline.operators.anomalies import Detector, build_anomalies
 from wickline.operators.candles import MINUTES, build_candles
-from wickline.operators.changes import CANDLES, upsert_rows
+from wickline.operators.changes import CANDLES, FIRST_WRITE, LAST_WRITE, upsert_rows
 from wickline.operators.joins import BROADCAST_ROWS
 from wickline.operators.ordering import first_per_key
 from wickline.operators.trades import (
@@ -24,11 +26,14 @@ from wickline.operators.trades import (
 from wickline.operators.windows import Windows
 from wickline.sinks.tables import AppendTable, Batch, KeyedTable, Periods
 from wickline.sources.topics import Topic
-from wickline.storage import checkpointed
+from wickline.storage import cached, checkpointed
 
 BACKFILLED_CANDLE = schemas.struct_of(schemas.CANDLE, origin=schemas.TEXT)
 TRADE_DAYS = Periods("event_time", "trade_day")
 
+# From a first instant, included, to a last one, excluded.
+Span = tuple[datetime, datetime]
+
 
 def add_unseen_trades(table: AppendTable, records: DataFrame, batch: Batch | None = None) -> int:
     """Append the complete trades whose id the table lacks; return how many there were.
@@ -74,30 +79,38 @@ def compacted_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schemas.RAW_TRADE, schemas.ORIGIN.names, TRADE_DAYS)
 
 
-def backfill_candles(table: KeyedTable, raw_trades: DataFrame, windows: Windows = MINUTES) -> None:
-    """Rebuild candles from the raw history, late trades included, and merge them into ``table``.
+def rebuild_candles(
+    raw_trades: DataFrame, windows: Windows = MINUTES, span: Span | None = None
+) -> DataFrame:
+    """The candles of the raw history, late trades included, as changes for a table to upsert.
 
-    A serving table has them stamped as written now. A table with an ``origin`` column records
-    whether each was ``inserted`` or ``replaced`` a candle that didn't come from a backfill.
+    With a ``span``, only the candles that start in it are built and only their trades are read.
     """
-    keys = list(CANDLES.keys)
+    trades = trade_history(raw_trades.where(_within("event_time", span, windows.length)))
+    return _as_changes(build_candles(trades, windows), span)
+
+
+def rebuild_anomalies(
+    raw_trades: DataFrame, detector: Detector = Detector(), span: Span | None = None
+) -> DataFrame:
+    """Like `rebuild_candles`, for the windows that the detector flags."""
+    trades = trade_history(raw_trades.where(_within("event_time", span, detector.windows.length)))
+    return _as_changes(build_anomalies(trades, detector), span)
 
-    def combine(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
-        if "origin" in stored.columns:
-            origin = F.when(F.col("origin") != "inserted", "replaced").otherwise("inserted")
-            traced = rebuilt.join(stored.select(*keys, "origin"), keys, "left")
-            rebuilt = traced.withColumn("origin", origin)
-        return upsert_rows(stored, rebuilt, keys)
 
-    candles = build_candles(trade_history(raw_trades), windows)
-    table.merge(checkpointed(_written_now(candles)), combine)
+def merge_with_origin(table: KeyedTable, rebuilt: DataFrame) -> None:
+    """Upsert rebuilt candles into a table of `BACKFILLED_CANDLE`, noting where each came from.
 
+    It was ``inserted``, or it ``replaced`` a candle that didn't come from a backfill itself.
+    """
+    keys = list(CANDLES.keys)
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        origin = F.when(F.col("origin") != "inserted", "replaced").otherwise("inserted")
+        traced = changes.join(stored.select(*keys, "origin"), keys, "left")
+        return upsert_rows(stored, traced.withColumn("origin", origin), keys)
 
-def backfill_anomalies(
-    table: KeyedTable, raw_trades: DataFrame, detector: Detector = Detector()
-) -> None:
-    """Run the detector over the raw history, late trades included, and merge what it flags."""
-    table.upsert(checkpointed(_written_now(build_anomalies(trade_history(raw_trades), detector))))
+    table.merge(rebuilt, combine)
 
 
 def quarantine_rejected(quarantine: AppendTable, messages: DataFrame) -> DataFrame:
@@ -127,6 +140,14 @@ def republish_recovered(topic: Topic, messages: DataFrame) -> DataFrame:
     return recovered
 
 
-def _written_now(results: DataFrame) -> DataFrame:
+def _within(time: str, span: Span | None, overhang: timedelta = timedelta(0)) -> Column:
+    if span is None:
+        return F.lit(True)
+    return (F.col(time) >= span[0]) & (F.col(time) < span[1] + overhang)
+
+
+def _as_changes(results: DataFrame, span: Span | None) -> DataFrame:
+    """Stamped as written now, and checkpointed because a merge reads them several times."""
     now = F.current_timestamp()
-    return results.withColumns({"detected_at": now, "updated_at": now})
+    wanted = results.where(_within("window_start", span))
+    return checkpointed(wanted.withColumns({FIRST_WRITE: now, LAST_WRITE: now}))

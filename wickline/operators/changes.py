@@ -66,13 +66,14 @@ def net_changes(staged: DataFrame, kind: ResultKind) -> DataFrame:
     """One row per key: its highest batch's values, and the times of its first and last write.
 
     Merging these once equals merging the batches one by one, for the price of one aggregation.
+    Only a row that they withdraw and then write again differs: it keeps its first write time.
     """
     values = [name for name in kind.computed.names if name not in kind.keys]
     withdrawn = is_withdrawn(staged)
     last = F.struct(*values, F.col("batch_time").alias(LAST_WRITE), withdrawn.alias(WITHDRAWN))
     net = staged.groupBy(*kind.keys).agg(
         F.max_by(last, "batch_id").alias("last"),
-        F.min_by("batch_time", F.when(~withdrawn, F.col("batch_id"))).alias(FIRST_WRITE),
+        F.min_by("batch_time", F.struct(withdrawn, "batch_id")).alias(FIRST_WRITE),
     )
     return net.select(*kind.keys, "last.*", FIRST_WRITE)
 

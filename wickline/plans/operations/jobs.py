@@ -101,6 +101,16 @@ def candle_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.integrity_breaches(read_table(spark, data_dir, "candles"))
 
 
+def reconcile_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored candles that disagree with the raw history or are missing despite it."""
+    return candles.reconcile(read_table(spark, data_dir, "candles"), read_history(spark, data_dir))
+
+
+def candle_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of over two minutes without any candle, which call for a backfill."""
+    return candles.outages(read_table(spark, data_dir, "candles"))
+
+
 def candle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each staged candle was rewritten, and when it settled."""
     return candles.revisions(read_table(spark, data_dir, "candles_staging"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators.changes import ANOMALIES, CANDLES
 from wickline.plans.runs import store_on_topic
+from wickline.serving.live import sorted_watchlist
 from wickline.streaming import ingest, market, service, trades
 from wickline.streaming.runner import supervise
+from wickline.streaming.terminal import WATCHLIST
 
 
 def run_streaming_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +88,11 @@ def stream_trade_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     supervise(trades.start_unique_trades(store))
     supervise(market.start_trade_alerts(store))
     return store.appended(market.TRADE_ALERTS)
+
+
+def topic_to_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole live path: topic to candles to change feed to a watchlist that was opened first."""
+    store = store_on_topic(spark, data_dir, feed_enabled=True, lake_enabled=False)
+    for start in (WATCHLIST.follow_feed, market.start_candles, WATCHLIST.follow_feed):
+        supervise(start(store))
+    return sorted_watchlist(WATCHLIST.table(store).read())

@@ -54,10 +54,9 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_trades_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of unique, complete trades: filled from the raw history, then from the topic."""
     store = store_on_topic(spark, data_dir)
-    table = AppendTable(spark, store.settings.path("trades"), schemas.STORED_TRADE)
-    maintenance.add_unseen_trades(table, read_table(spark, data_dir, "raw_trades"))
-    supervise(start_trade_loader(store, table))
-    return table.read()
+    maintenance.add_unseen_trades(store.trades, read_table(spark, data_dir, "raw_trades"))
+    supervise(start_trade_loader(store))
+    return store.trades.read()
 
 
 def compact_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +69,15 @@ def backfill_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored candles merged with those rebuilt from the raw history, with each one's origin."""
     table = KeyedTable(spark, new_run_folder(spark), maintenance.BACKFILLED_CANDLE, CANDLES.keys)
     table.replace(read_table(spark, data_dir, "candles").withColumn("origin", F.lit("kept")))
-    maintenance.backfill_candles(table, read_table(spark, data_dir, "raw_trades"))
+    rebuilt = maintenance.rebuild_candles(read_table(spark, data_dir, "raw_trades"))
+    maintenance.merge_with_origin(table, rebuilt)
     return table.read()
 
 
 def backfill_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lake table of what the detector flags over the whole raw history."""
     table = new_store(spark).lake_table(ANOMALIES)
-    maintenance.backfill_anomalies(table, read_table(spark, data_dir, "raw_trades"))
+    table.upsert(maintenance.rebuild_anomalies(read_table(spark, data_dir, "raw_trades")))
     return table.read()
 
 

@@ -1,14 +1,17 @@
-"""Whether stored candles are possible, and how they came to be."""
+"""Whether stored candles are possible, complete and true to the trades; how they came to be."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import all_of, is_finite
-from wickline.functions.times import MINUTE, floor_time, micros, micros_between
-from wickline.operators.candles import PRICES, VOLUMES
+from wickline.functions.times import DAY, MINUTE, floor_time, micros, micros_between, shift_time
+from wickline.operators.candles import PRICES, VOLUMES, build_candles
 from wickline.operators.changes import CANDLES
+from wickline.operators.scans import running_max, scan
 
 # Relative slack for figures that come from summing doubles.
 TOLERANCE = 1e-9
@@ -39,6 +42,52 @@ def integrity_breaches(candles: DataFrame) -> DataFrame:
     return unsound.select(*CANDLES.keys, F.explode(problems).alias("problem"))
 
 
+def reconcile(candles: DataFrame, trades: DataFrame) -> DataFrame:
+    """The stored candles that a backfill from ``trades`` would change or add, with the difference.
+
+    Only the stored stretch of time is judged, since later trades may simply not have been
+    processed yet. ``differing`` lists the figures that disagree; it is null for a missing candle.
+    """
+    figures = [*PRICES, *VOLUMES, "trade_count"]
+    first, last = (candles.agg(edge("window_start")).scalar() for edge in (F.min, F.max))
+    covered = trades.where(floor_time("event_time", MINUTE).between(first, last))
+    stored = candles.select(*CANDLES.keys, F.struct(*figures).alias("stored"))
+
+    def disagreement(name: str) -> Column:
+        close = F.abs(F.col("stored")[name] - F.col(name)) <= TOLERANCE * F.col(name)
+        return F.when(~close, name)
+
+    missing = F.isnull("stored")
+    compared = build_candles(covered).join(stored, list(CANDLES.keys), "left")
+    return compared.select(
+        *CANDLES.keys,
+        F.when(missing, "missing").otherwise("differs").alias("status"),
+        F.when(~missing, F.concat_ws(",", *map(disagreement, figures))).alias("differing"),
+        F.col("stored.trade_count").alias("stored_trades"),
+        F.col("trade_count").alias("rebuilt_trades"),
+    ).where(~F.col("differing").eqNullSafe(""))
+
+
+def outages(candles: DataFrame, longest_quiet: timedelta = 2 * MINUTE) -> DataFrame:
+    """Stretches of more than ``longest_quiet`` in which no symbol at all has a candle.
+
+    Single symbols go quiet, but when all do the candle job was down, and the stretch needs a
+    backfill. Only the distinct minutes are shuffled.
+    """
+    minutes = candles.select(floor_time("window_start", MINUTE).alias("resumed_at")).distinct()
+    linked = scan(
+        minutes,
+        keys=[],
+        order=["resumed_at"],
+        slice_by=floor_time("resumed_at", DAY),
+        stopped_at=running_max(shift_time("resumed_at", MINUTE)).before(),
+    )
+    quiet = micros_between("stopped_at", "resumed_at")
+    return linked.where(quiet > micros(longest_quiet)).select(
+        "stopped_at", "resumed_at", (quiet / micros(MINUTE)).cast("long").alias("missing_minutes")
+    )
+
+
 def revisions(staged_candles: DataFrame) -> DataFrame:
     """Per staged candle, how often it was rewritten and how long after its end it settled.
 

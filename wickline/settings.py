@@ -105,8 +105,11 @@ def load_settings(path: str | Path) -> Settings:
         "candles": lambda table: _windows(**table),
         "detector": lambda table: _detector(**table),
     }
-    converted = {name: read(values[name]) for name, read in readers.items() if name in values}
-    return Settings(**{**values, **converted})
+    try:
+        converted = {name: read(values[name]) for name, read in readers.items() if name in values}
+        return Settings(**{**values, **converted})
+    except TypeError as mistake:
+        raise ValueError(f"{path}: {mistake}") from mistake
 
 
 def parse_span(text: str) -> timedelta:

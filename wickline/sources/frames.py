@@ -13,6 +13,16 @@ from wickline.schemas import INSTANT, NUMBER, TEXT, struct_of
 ARRIVAL = ("received_at", "frame_id")
 
 
+def events_as_frames(events: DataFrame) -> DataFrame:
+    """The change feed's inserts and updates as frames. A batch's rows arrive oldest window first."""
+    return events.where(F.col("change_type") != "delete").select(
+        F.unix_micros("window_start").alias("frame_id"),
+        "kind",
+        F.col("updated_at").alias("received_at"),
+        "payload",
+    )
+
+
 def frame_rows(frames: DataFrame, kind: ResultKind) -> DataFrame:
     """The rows that a table or stream of frames carries for one kind, with their `ARRIVAL`.
 

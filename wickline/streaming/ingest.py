@@ -18,7 +18,7 @@ from wickline.operators.trades import (
     is_malformed,
 )
 from wickline.schemas import INSTANT, RAW_TRADE, WHOLE, struct_of
-from wickline.sinks.tables import AppendTable, Batch, KeyedTable
+from wickline.sinks.tables import Batch, KeyedTable
 from wickline.storage import cached
 from wickline.streaming.progress import count_written
 from wickline.streaming.runner import start_batches
@@ -80,11 +80,11 @@ def start_quality_monitor(store: Store) -> StreamingQuery:
     return start_batches(outcomes, "message_quality", store.settings, write)
 
 
-def start_trade_loader(store: Store, table: AppendTable) -> StreamingQuery:
-    """Keep a table of unique trades current: add the topic's trades that it doesn't hold yet."""
+def start_trade_loader(store: Store) -> StreamingQuery:
+    """Keep the table of unique trades current: add the topic's trades that it doesn't hold yet."""
     trades = accepted_trades(decode_messages(store.messages()))
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        add_unseen_trades(table, rows, batch)
+        add_unseen_trades(store.trades, rows, batch)
 
     return start_batches(trades, "trades", store.settings, write)

@@ -1,8 +1,9 @@
-"""The streaming service: the raw, candle and anomaly jobs side by side."""
+"""The streaming service: the raw, candle and anomaly jobs, or any others, side by side."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from functools import reduce
 
@@ -11,37 +12,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators.changes import ANOMALIES, CANDLES
-from wickline.streaming.ingest import start_raw_ingest
-from wickline.streaming.market import start_anomalies, start_candles
+from wickline.settings import Settings
+from wickline.streaming import ingest, market, terminal, trades
 from wickline.streaming.progress import ProgressRecorder, progress_table
 from wickline.streaming.runner import supervise
 from wickline.streaming.store import Store
 
 log = logging.getLogger(__name__)
 
+# In order of starting. The alerts read the unique trades, and the last three the change feed.
+STREAMING_JOBS: dict[str, Callable[[Store], StreamingQuery]] = {
+    "raw_trades": ingest.start_raw_ingest,
+    "candles": market.start_candles,
+    "anomalies": market.start_anomalies,
+    "message_quality": ingest.start_quality_monitor,
+    "trades": ingest.start_trade_loader,
+    "closed_candles": market.start_closed_candles,
+    "closed_anomalies": market.start_closed_anomalies,
+    "bursts": market.start_bursts,
+    "unique_trades": trades.start_unique_trades,
+    "trade_alerts": market.start_trade_alerts,
+    "watchlist": terminal.WATCHLIST.follow_feed,
+    "charts": terminal.CHARTS.follow_feed,
+    "anomaly_feed": terminal.ANOMALY_FEED.follow_feed,
+}
 
-def start_service(store: Store) -> list[StreamingQuery]:
-    """Start the jobs that are switched on; if one can't start, none is left running.
 
-    Each reads the topic by itself and saves its own progress, so one can be reset or fall behind
+def default_jobs(settings: Settings) -> list[str]:
+    return ["raw_trades", "candles", *(["anomalies"] if settings.anomalies_enabled else [])]
+
+
+def start_service(store: Store, jobs: Sequence[str] = ()) -> list[StreamingQuery]:
+    """Start the named jobs, or else the default ones; if one can't start, none is left running.
+
+    Each reads its source by itself and saves its own progress, so one can be reset or fall behind
     without holding up the others.
     """
-    jobs = [start_raw_ingest, start_candles]
-    if store.settings.anomalies_enabled:
-        jobs.append(start_anomalies)
+    chosen = set(jobs or default_jobs(store.settings))
+    if unknown := chosen - set(STREAMING_JOBS):
+        raise ValueError(f"jobs must be among {', '.join(STREAMING_JOBS)}, not {sorted(unknown)}")
     queries = []
     with ExitStack() as unless_all_start:
-        for start in jobs:
-            queries.append(start(store))
-            unless_all_start.callback(queries[-1].stop)
+        for name, start in STREAMING_JOBS.items():
+            if name in chosen:
+                queries.append(start(store))
+                unless_all_start.callback(queries[-1].stop)
         unless_all_start.pop_all()
     log.info("started %s", ", ".join(query.name for query in queries))
     return queries
 
 
-def run_service(store: Store) -> None:
-    """Run until a job fails or, without a trigger, until the topic is drained."""
-    queries = start_service(store)
+def run_service(store: Store, jobs: Sequence[str] = ()) -> None:
+    """Run until a job fails or, without a trigger, until what was waiting has been taken."""
+    queries = start_service(store, jobs)
     recorded = queries if store.settings.progress_enabled else []
     recorder = ProgressRecorder(progress_table(store), recorded)
     try:

@@ -48,6 +48,11 @@ class Store:
             return KafkaTopic(self.spark, settings.kafka_servers, settings.dead_letter_topic)
         return AppendTable(self.spark, settings.path("dead_letters"), schemas.DEAD_LETTER)
 
+    @cached_property
+    def trades(self) -> AppendTable:
+        """Every complete trade once, however far apart its copies came."""
+        return AppendTable(self.spark, self.settings.path("trades"), schemas.STORED_TRADE)
+
     def serving_table(self, kind: ResultKind) -> UpsertTable:
         """The results with their write times, as the API and the dashboard read them."""
         settings = self.settings

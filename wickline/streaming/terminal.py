@@ -10,16 +10,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wickline.operators.changes import ANOMALIES, CANDLES, ResultKind
+from wickline.operators.changes import ANOMALIES, CANDLES, LAST_WRITE, ResultKind
 from wickline.serving import live
 from wickline.sinks.tables import Batch, SnapshotTable
-from wickline.sources.frames import frame_rows
+from wickline.sources.frames import events_as_frames, frame_rows
 from wickline.streaming.runner import start_batches
 from wickline.streaming.store import Store
 
+_SEED = "seed"
+
 
 @dataclass(frozen=True)
 class LiveView:
@@ -35,14 +38,26 @@ class LiveView:
         return SnapshotTable(store.spark, store.settings.path(self.name), self.schema)
 
     def start(self, store: Store, stored: DataFrame, frames: DataFrame) -> StreamingQuery:
+        """Begin with ``stored``, unless the view has begun before, and follow a stream of frames."""
         table = self.table(store)
-        table.update(lambda _: self.seed(stored), Batch("seed", 0))
+        table.update(lambda _: self.seed(stored), Batch(_SEED, 0))
 
         def write(arrivals: DataFrame, batch: Batch) -> None:
             table.update(lambda current: self.advance(current, arrivals), batch)
 
         return start_batches(frame_rows(frames, self.kind), self.name, store.settings, write)
 
+    def follow_feed(self, store: Store) -> StreamingQuery:
+        """Begin with the store's serving table, and follow its change feed from that moment on."""
+        table, stored = self.table(store), store.serving_table(self.kind).read()
+        if table.last_batch(_SEED) is None:
+            # The seed is numbered by its newest write time, so that a restart finds the same cut.
+            newest = stored.agg(F.unix_micros(F.max(LAST_WRITE))).first()[0]
+            table.update(lambda _: self.seed(stored), Batch(_SEED, newest or 0))
+        events = store.feed(self.kind).stream()
+        unseen = events.where(F.unix_micros(LAST_WRITE) > table.last_batch(_SEED))
+        return self.start(store, stored, events_as_frames(unseen))
+
 
 WATCHLIST = LiveView(
     "watchlist", CANDLES, live.WATCHLIST_ROW, live.seed_watchlist, live.advance_watchlist
