@@ -50,7 +50,7 @@ def test_clipping_removes_what_a_loop_removes(folder):
 
 
 @pytest.mark.parametrize("largest_local_group", [100_000, 35])
-def test_clipping_stops_after_ten_passes_in_ordinary_and_crowded_windows(spark, largest_local_group):
+def test_clipping_stops_after_ten_passes_in_crowded_windows_too(spark, largest_local_group):
     sizes = {
         "LADDER-USD": [1 + n / 100 for n in range(30)] + [100.0**n for n in range(1, 13)],
         "FLAT-USD": [2.0] * 40 + [500.0],
@@ -72,7 +72,8 @@ def rates_by_search(closes: dict[str, float]) -> list[dict]:
     for symbol in sorted(closes):
         assets = symbol.split("-")
         if len(assets) == len(set(assets) - {""}) == 2:
-            links += [(*assets, symbol, closes[symbol]), (*assets[::-1], symbol, 1 / closes[symbol])]
+            links.append((*assets, symbol, closes[symbol]))
+            links.append((*reversed(assets), symbol, 1 / closes[symbol]))
     found, hops = {"USD": (0, None, 1.0)}, 0
     while ring := {asset for asset in found if found[asset][0] == hops}:
         hops += 1

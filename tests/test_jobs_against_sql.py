@@ -12,7 +12,8 @@ from wickline.plans.statements import has_statement, statement
 @pytest.fixture(scope="module")
 def results(request, folder):
     """The selected jobs, run a few at a time: one alone leaves most cores idle on small tables."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["folder"] == folder.kind]
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(folder.run, name) for name in names}
@@ -22,3 +23,9 @@ def results(request, folder):
 @pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
 def test_job_matches_its_statement(folder, results, name):
     assert_matches_sql(results[name].result(), folder.path, statement(name))
+
+
+def test_duplicates_too_many_to_broadcast_are_explained_alike(spark, edge_dir, monkeypatch):
+    monkeypatch.setattr("wickline.reports.trades.BROADCAST_HASHES", 0)
+    found = JOBS["duplicate_trades"](spark, edge_dir).toArrow()
+    assert_matches_sql(found, edge_dir, statement("duplicate_trades"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, candle, frame_of, rows_of, values_of
+from tests.support import START, anomaly, assert_same_rows, at, candle, frame_of, rows_of, values_of
 from wickline import maintenance, schemas
 from wickline.operators.changes import ANOMALIES, CANDLES
 from wickline.operators.trades import accepted_trades, decode_messages
@@ -64,17 +64,26 @@ def test_a_second_backfill_keeps_the_anomalies_and_their_first_detection(make_st
     assert_same_rows(*outcomes)
 
 
+def test_a_backfill_withdraws_a_flag_that_the_whole_history_does_not_bear_out(make_store, raw):
+    table = make_store().serving_table(ANOMALIES)
+    stored = [anomaly(symbol, MIDNIGHT / 60) for symbol in ("FLAT-USD", "GONE-USD")]
+    table.replace(frame_of(raw.sparkSession, stored, table.schema))
+    table.upsert(maintenance.rebuild_anomalies(raw))
+    assert values_of(table.read().where(F.col("detected_at") == START), "symbol") == ["GONE-USD"]
+
+
 @pytest.mark.parametrize("rebuild", [maintenance.rebuild_candles, maintenance.rebuild_anomalies])
 def test_a_span_gets_whole_windows_even_where_they_reach_beyond_it(raw, rebuild):
     # An id that is reused outside the span would count there first; give each message its own.
     raw = raw.withColumn("trade_id", F.col("kafka_offset").cast("string"))
     span, start = (at(MIDNIGHT - 150), at(MIDNIGHT + 90)), F.col("window_start")
-    part, whole = (rebuild(raw, span=each).drop("detected_at", "updated_at") for each in (span, None))
+    stamps = ("detected_at", "updated_at")
+    part, whole = rebuild(raw, span=span).drop(*stamps), rebuild(raw).drop(*stamps)
     assert part.count() > 0
     assert_same_rows(part, whole.where((start >= span[0]) & (start < span[1])))
 
 
-def test_the_quarantine_holds_each_unaccepted_message_once_with_its_bytes(spark, messages, tmp_path):
+def test_the_quarantine_holds_each_unaccepted_message_once(spark, messages, tmp_path):
     quarantine = AppendTable(spark, str(tmp_path), schemas.QUARANTINED)
     for _ in range(2):
         verdicts = maintenance.quarantine_rejected(quarantine, messages)

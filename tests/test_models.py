@@ -102,7 +102,8 @@ def test_sides_are_learned_from_before_the_cut_only(spark):
 
 
 def scatter(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(points[labels == each].var(axis=0).sum() * sum(labels == each) for each in set(labels))
+    groups = [points[labels == label] for label in set(labels)]
+    return sum(group.var(axis=0).sum() * len(group) for group in groups)
 
 
 def test_market_types_are_settled_and_tighter_than_cutting_by_activity(folder):
@@ -110,7 +111,7 @@ def test_market_types_are_settled_and_tighter_than_cutting_by_activity(folder):
         SELECT symbol, ln(avg(trade_count)) AS activity, avg((high - low) / close) AS mean_range
         FROM {{sound_candles}} WHERE trade_count > 0 GROUP BY symbol HAVING count(*) >= 5
     """
-    found = folder.run("cluster_symbols").sort_by([("activity", "ascending"), ("symbol", "ascending")])
+    found = folder.run("cluster_symbols").sort_by("symbol").sort_by("activity")
     assert_same_rows(found.drop_columns("cluster_id"), folder.query(expand(sql)))
     if folder.kind == "empty":
         return
@@ -119,7 +120,8 @@ def test_market_types_are_settled_and_tighter_than_cutting_by_activity(folder):
     points /= points.std(axis=0)
     assert set(labels) == {0, 1, 2, 3}
     centres = np.array([points[labels == label].mean(axis=0) for label in range(4)])
-    assert np.mean(np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == labels) >= 0.95
+    nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+    assert np.mean(nearest == labels) >= 0.95
     by_activity = np.sort(np.arange(len(labels)) % 4)
     assert scatter(points, labels) <= scatter(points, by_activity)
 

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import deliver, trade, values_of
 from wickline.functions.times import MILLISECOND
+from wickline.plans.catalog import JOBS
 from wickline.streaming.progress import progress_table
 from wickline.streaming.runner import JobFailed, job_name, supervise
 from wickline.streaming.service import STREAMING_JOBS, output_counts, run_service, start_service
@@ -79,3 +80,14 @@ def test_no_job_is_left_running_if_one_cannot_start(make_store, monkeypatch):
     with pytest.raises(ValueError, match="candels"):
         start_service(store, ["raw_trades", "candels"])
     assert not store.spark.streams.active
+
+
+def test_a_topic_without_messages_gives_empty_outputs_but_a_missing_table_is_an_error(
+    make_store, tmp_path
+):
+    store = make_store()
+    run_service(store, ["bursts"])
+    assert store.appended("bursts").count() == 0
+    with pytest.raises(FileNotFoundError):
+        JOBS["stream_candles"](store.spark, str(tmp_path / "absent"))
+    assert not (tmp_path / "absent").exists()

@@ -1,6 +1,7 @@
 """Settings are read from a file and refused early; intermediate results go to shared storage."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -68,3 +69,11 @@ def test_runs_and_checkpoints_go_to_the_folder_that_the_session_names(spark):
     kept = storage.checkpointed(spark.range(3))
     assert set(shared.glob("*/rdd-*")) - before and kept.count() == 3
     assert Path(storage.new_run_folder(spark)).parent == shared
+
+
+def test_a_cluster_without_a_shared_folder_is_refused_rather_than_given_a_local_one():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        storage.shared_folder(cluster)

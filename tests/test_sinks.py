@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import functions as F
 
-from tests.support import START, anomaly, at, candle, frame_of, rows_of, values_of
+from tests.support import START, anomaly, assert_same_rows, at, candle, frame_of, rows_of, values_of
 from wickline import schemas
 from wickline.operators.changes import ANOMALIES, CANDLES, WITHDRAWN, change_events
 from wickline.sinks.delta import merge_statement
@@ -101,6 +101,14 @@ def test_a_database_takes_a_batch_whole_or_not_at_all(spark, database):
     assert table.last_batch("job") == 0
 
 
+def test_a_database_table_is_read_over_several_connections(spark, database):
+    table = JdbcTable(spark, database, "candles", CANDLES.stored, CANDLES.keys, connections=3)
+    rows = [candle("A", minute) for minute in range(-500, 500, 50)]
+    table.upsert(frame_of(spark, rows, schemas.STORED_CANDLE))
+    assert_same_rows(table.read(), rows)
+    assert table.read().select(F.spark_partition_id()).distinct().count() == 3
+
+
 def test_staged_batches_are_not_applied_again_after_the_table_is_reopened(spark, tmp_path):
     rows = [candle("A", 0, close=float(n), batch_id=n, batch_time=at(n)) for n in (1, 2, 3)]
     backlog = frame_of(spark, rows, schemas.STAGED_CANDLE)
@@ -137,7 +145,7 @@ def test_kafka_is_read_at_the_set_intake_into_the_shape_of_a_file_topic(make_sto
     assert store.dead_letters.name == "trades_dlq"
 
     record = dict(key=b"A-B", value=b"{}", topic="trades", partition=2, offset=9, timestamp=START)
-    shape = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    messages = from_kafka_records(frame_of(store.spark, [record], shape))
+    shape = "key binary, value binary, topic string, partition int, offset long"
+    messages = from_kafka_records(frame_of(store.spark, [record], f"{shape}, timestamp timestamp"))
     assert messages.schema == schemas.TOPIC_MESSAGE
     assert values_of(messages, *messages.columns) == [(2, 9, "trades", START, "A-B", b"{}")]

@@ -21,6 +21,7 @@ from tests.support import (
     trades_of,
     values_of,
 )
+from wickline.functions.times import MINUTE
 from wickline.operators.anomalies import build_anomalies
 from wickline.operators.candles import build_candles
 from wickline.operators.changes import ANOMALIES, CANDLES
@@ -137,7 +138,10 @@ def test_anomalies_are_revised_and_withdrawn_until_they_equal_the_final_verdict(
         *usual_trades("cleared", 0, symbol="CLEARED"),
         *(trade(symbol, 5, symbol=symbol, quantity=50.0) for symbol in ("KEPT", "CLEARED")),
     ]
-    second = [trade("more", 9, symbol="KEPT"), *usual_trades("big", 9, symbol="CLEARED", quantity=50.0)]
+    second = [
+        trade("more", 9, symbol="KEPT"),
+        *usual_trades("big", 9, symbol="CLEARED", quantity=50.0),
+    ]
     for delivery in (first, second):
         deliver(store, *delivery)
         drain(market.start_anomalies, store)
@@ -179,6 +183,14 @@ def test_an_id_reused_long_after_counts_again_unless_ids_are_kept(make_store, fo
     assert values_of(store.appended(UNIQUE_TRADES), "trade_id") == [*["a"] * copies, "b"]
 
 
+def test_a_trade_from_the_future_can_be_kept_from_making_the_others_late(make_store):
+    store = make_store(earliness=MINUTE)
+    for delivery in ([trade("a", 60), trade("future", 86_400)], [trade("b", 50)]):
+        deliver(store, *delivery)
+        drain(start_unique_trades, store)
+    assert values_of(store.appended(UNIQUE_TRADES), "trade_id") == ["a", "b"]
+
+
 def test_a_task_passes_on_only_the_newest_copy_of_an_id(spark):
     copies = [trade("stuck", seconds % 500) for seconds in range(600)]
     thinned = thin_out_resends(trades_of(spark, [*copies, trade("other")]).coalesce(1))

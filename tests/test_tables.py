@@ -20,7 +20,8 @@ def candles(spark):
 
 
 def hourly_table(spark, path: Path, **options) -> KeyedTable:
-    return KeyedTable(spark, str(path), STORED_CANDLE, CANDLES.keys, Periods(hourly=True), **options)
+    hours = Periods(hourly=True)
+    return KeyedTable(spark, str(path), STORED_CANDLE, CANDLES.keys, hours, **options)
 
 
 def test_an_append_table_takes_each_writers_batch_once(spark, tmp_path):
@@ -37,7 +38,8 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, tmp_path, cand
     table = hourly_table(spark, tmp_path)
     table.upsert(candles(candle("A", 0), candle("A", 60), candle("B", 61)))
     table.upsert(candles(candle("A", 60, close=11.0), candle("a", 60, close=12.0)))
-    assert values_of(table.read(), "symbol", "close") == [("A", 10), ("A", 11), ("B", 10), ("a", 12)]
+    closes = values_of(table.read(), "symbol", "close")
+    assert closes == [("A", 10), ("A", 11), ("B", 10), ("a", 12)]
     assert [path.name for path in tmp_path.glob("commit-*1/data/p*")] == ["period=2025-03-10T01"]
 
 

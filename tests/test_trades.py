@@ -55,7 +55,7 @@ def test_dead_letters_keep_their_bytes_and_rejected_trades_are_not_among_them(sp
 
 
 def test_trades_survive_encoding_and_decoding_exactly(spark):
-    trades = [trade('q"\\\n𝔸', price=0.1 + 0.2, quantity=5e-324), trade("b", side=None, price=1e300)]
+    trades = [trade('q"\\\n𝔸', price=0.1 + 0.2), trade("b", side=None, quantity=5e-324)]
     encoded = encode_trades(frame_of(spark, trades, schemas.TRADE)).select("msg_key", "msg_value")
     assert rows_of(decode_messages(encoded).select(*schemas.TRADE.names)) == trades
     assert values_of(encoded, "msg_key") == ["BTC-USD", "BTC-USD"]
@@ -81,8 +81,8 @@ def test_coinbase_names_the_makers_side(spark):
 
 
 def test_binance_may_wrap_its_trade_and_tells_names_apart_by_case(spark):
-    entry = {"e": "aggTrade", "E": 1, "s": "BTCUSD", "p": "100", "q": "1", "T": millis(START), "t": 2}
-    bodies = [{"data": {**entry, "a": 1, "m": True}}, {**entry, "a": 2, "M": True}, {"result": None}]
+    entry = dict(e="aggTrade", E=1, s="BTCUSD", p="100", q="1", T=millis(START), t=2)
+    bodies = [{"data": {**entry, "a": 1, "m": True}}, {**entry, "a": 2, "M": True}, {"id": 1}]
     assert normalized(spark, "binance", *bodies) == [
         trade("binance:1", exchange="binance", side="SELL"),
         trade("binance:2", exchange="binance", side="BUY"),

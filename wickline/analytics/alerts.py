@@ -95,7 +95,8 @@ def threshold_sweep(
     windows: Windows = Detector.windows,
 ) -> DataFrame:
     """What each pair of settings would flag. Windows are scored once for all pairs."""
-    detectors = [Detector(windows, limit, least) for least, limit in product(min_trades, thresholds)]
+    pairs = product(min_trades, thresholds)
+    detectors = [Detector(windows, threshold, least) for least, threshold in pairs]
     size, zscore = F.col("trade_count"), F.col("zscore")
     per_symbol = (
         score_windows(trades, windows)

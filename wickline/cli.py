@@ -73,7 +73,7 @@ def _replay(arguments: Arguments) -> None:
 
 
 def _stream(arguments: Arguments) -> None:
-    """Run streaming jobs on the topic: raw trades, candles and anomalies unless others are named."""
+    """Run the raw, candle and anomaly jobs on the topic, or else the streaming jobs named."""
     run_service(_store(arguments), arguments.jobs)
 
 
@@ -87,7 +87,7 @@ def _backfill(arguments: Arguments) -> None:
     for kind, changes in rebuilt:
         for table in store.sink(kind).tables:
             table.upsert(changes)
-        log.info("rebuilt %d %s", changes.count(), kind.table)
+        log.info("%s: %d windows rebuilt", kind.table, changes.count())
 
 
 def _status(arguments: Arguments) -> int:

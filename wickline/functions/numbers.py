@@ -35,10 +35,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def parse_number(text: Column | str) -> Column:
     """Decimal text as a double, else null. A bare cast would also take ``1f`` and ``NaN``."""
     return F.when(_column(text).rlike(_DECIMAL), _column(text).try_cast("double"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wickline import schemas
 from wickline.functions.numbers import all_of
 from wickline.functions.times import from_millis
-from wickline.operators.anomalies import Detector, build_anomalies
+from wickline.operators.anomalies import Detector, anomaly_changes
 from wickline.operators.candles import MINUTES, build_candles
 from wickline.operators.changes import CANDLES, FIRST_WRITE, LAST_WRITE, upsert_rows
 from wickline.operators.joins import BROADCAST_ROWS
@@ -62,7 +62,7 @@ def compact_raw_trades(raw_trades: DataFrame, path: str) -> DataFrame:
     Returns the rows per day and symbol before and after.
     """
     table = compacted_table(raw_trades.sparkSession, path)
-    table.replace(first_per_key(raw_trades, schemas.ORIGIN.names, ["trade_id"]))
+    table.replace(_once_each(raw_trades))
 
     def marked(rows: DataFrame, written: bool) -> DataFrame:
         day = TRADE_DAYS.label().alias(TRADE_DAYS.name)
@@ -93,9 +93,9 @@ def rebuild_candles(
 def rebuild_anomalies(
     raw_trades: DataFrame, detector: Detector = Detector(), span: Span | None = None
 ) -> DataFrame:
-    """Like `rebuild_candles`, for the windows that the detector flags."""
+    """Like `rebuild_candles`, for anomalies. A flag that the late trades clear is withdrawn."""
     trades = trade_history(raw_trades.where(_within("event_time", span, detector.windows.length)))
-    return _as_changes(build_anomalies(trades, detector), span)
+    return _as_changes(anomaly_changes(trades, detector), span)
 
 
 def merge_with_origin(table: KeyedTable, rebuilt: DataFrame) -> None:
@@ -140,6 +140,20 @@ def republish_recovered(topic: Topic, messages: DataFrame) -> DataFrame:
     return recovered
 
 
+def republish_history(topic: Topic, raw_trades: DataFrame) -> None:
+    """Refill a topic from the raw table, for a consumer that needs more than the topic retains.
+
+    Each valid stored message goes out once, and each symbol's messages in event-time order.
+    """
+    trades = _once_each(raw_trades.where(has_sound_amounts()))
+    topic.publish(encode_trades(trades), ["trade_ts", *schemas.ORIGIN.names])
+
+
+def _once_each(raw_trades: DataFrame) -> DataFrame:
+    """Rows of one partition and offset are equal throughout, so any of them will do."""
+    return first_per_key(raw_trades, schemas.ORIGIN.names, ["trade_id"])
+
+
 def _within(time: str, span: Span | None, overhang: timedelta = timedelta(0)) -> Column:
     if span is None:
         return F.lit(True)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.times import MINUTE
+from wickline.operators.changes import WITHDRAWN
 from wickline.operators.moments import Moments
 from wickline.operators.trades import notional
 from wickline.operators.windows import Windows
@@ -63,7 +64,17 @@ def score_windows(trades: DataFrame, windows: Windows, **lowest: Column) -> Data
     )
 
 
+def anomaly_changes(trades: DataFrame, detector: Detector = Detector()) -> DataFrame:
+    """Every window with enough trades to be flagged, marked as withdrawn unless it is.
+
+    More trades can take a window below the threshold again, and upserting these removes it.
+    """
+    trade_count = F.col("trade_count")
+    flagged = detector.flags(trade_count, F.col("zscore"))
+    scored = score_windows(trades, detector.windows).where(trade_count >= detector.min_trades)
+    return scored.select(*ANOMALY.names, (~flagged).alias(WITHDRAWN))
+
+
 def build_anomalies(trades: DataFrame, detector: Detector = Detector()) -> DataFrame:
     """The flagged windows of a table or a stream of unique trades."""
-    flagged = detector.flags(F.col("trade_count"), F.col("zscore"))
-    return score_windows(trades, detector.windows).where(flagged).select(*ANOMALY.names)
+    return anomaly_changes(trades, detector).where(~F.col(WITHDRAWN)).drop(WITHDRAWN)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.maintenance import republish_history
 from wickline.operators.changes import CANDLES
 from wickline.operators.trades import decode_messages
 from wickline.plans.runs import new_store
@@ -13,6 +14,7 @@ from wickline.schemas import TRADE
 from wickline.serving import api
 from wickline.sources.recordings import REPLAY_VENUE
 from wickline.sources.tables import read_table, read_to_parse, stream_table
+from wickline.sources.topics import Topic
 from wickline.sources.venues import normalize_venues
 from wickline.streaming.market import start_candles
 from wickline.streaming.producer import replay, start_producer
@@ -23,7 +25,7 @@ def produce_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the trades of all venue feeds, and return what the topic then holds."""
     store = new_store(spark)
     supervise(start_producer(store, stream_table(spark, data_dir, "venue_messages")))
-    return decode_messages(store.topic.read()).select("msg_key", *TRADE.names)
+    return _published(store.topic)
 
 
 def replay_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +35,13 @@ def replay_trade_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(new_store(spark).topic, lines, symbols).drop("ingest_ts")
 
 
+def republish_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refill a topic from the raw history, and return what the topic then holds."""
+    topic = new_store(spark).topic
+    republish_history(topic, read_table(spark, data_dir, "raw_trades"))
+    return _published(topic)
+
+
 def venues_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole path: venue feeds to topic to candle table to each symbol's newest candle."""
     store = new_store(spark, lake_enabled=False)
@@ -78,6 +87,10 @@ def venue_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return venues.outages(read_table(spark, data_dir, "venue_messages"))
 
 
+def _published(topic: Topic) -> DataFrame:
+    return decode_messages(topic.read()).select("msg_key", *TRADE.names)
+
+
 def _normalized(spark: SparkSession, data_dir: str, venue: str) -> DataFrame:
     messages = read_to_parse(spark, data_dir, "venue_messages")
     return normalize_venues(messages, [venue]).drop("received_at")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators.trades import trade_history
 from wickline.settings import Settings
 from wickline.sources.tables import read_table, table_path
-from wickline.storage import new_run_folder
+from wickline.storage import Location, new_run_folder
 from wickline.streaming.store import Store
 
 # The default "now" of the dashboard and of the daily ranking.
@@ -25,7 +25,10 @@ def new_store(spark: SparkSession, **settings: Any) -> Store:
 
 def store_on_topic(spark: SparkSession, data_dir: str, **settings: Any) -> Store:
     """A `new_store` whose jobs read the data folder's trade topic."""
-    return new_store(spark, topic_path=table_path(data_dir, "trade_topic"), **settings)
+    topic = Location(spark, table_path(data_dir, "trade_topic"))
+    if not topic.exists():
+        raise FileNotFoundError(f"no trade topic at {topic.path}")
+    return new_store(spark, topic_path=topic.path, **settings)
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

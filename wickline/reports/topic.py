@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.times import MILLISECOND, MINUTE, SECOND, floor_time
+from wickline.operators.joins import lookup_join
 from wickline.operators.scans import previous_row, running_max, scan
 from wickline.operators.trades import decode_messages, is_accepted
 from wickline.schemas import ORIGIN
@@ -84,8 +85,9 @@ def late_trades(messages: DataFrame, allowance: timedelta = 15 * SECOND) -> Data
 
     These are the ones that the stateful jobs may drop, depending on where batches are cut.
     """
-    columns = [*ORIGIN.names, "trade_id", "symbol", "trade_ts"]
-    return _behind_by(_timed_trades(messages, columns), allowance).select(*columns, "behind_ms")
+    columns = ["trade_id", "symbol", "trade_ts"]
+    late = _behind_by(_timed_trades(messages, columns), allowance)
+    return late.select(*ORIGIN.names, *columns, "behind_ms")
 
 
 def lateness_loss_curve(
@@ -129,7 +131,7 @@ def ingest_ledger(raw_trades: DataFrame, dead_letters: DataFrame) -> DataFrame:
 def _timed_trades(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Checkpointed, because they are read more than once and decoding is the costly part."""
     trades = decode_messages(messages).where(is_accepted() & F.isnotnull("event_time"))
-    return checkpointed(trades.select("kafka_timestamp", *columns))
+    return checkpointed(trades.select(*ORIGIN.names, "kafka_timestamp", *columns))
 
 
 def _behind_by(trades: DataFrame, allowance: timedelta) -> DataFrame:
@@ -149,9 +151,11 @@ def _behind_by(trades: DataFrame, allowance: timedelta) -> DataFrame:
         slice_by=floor_time("kafka_timestamp", MINUTE),
         frontier=running_max("newest").before(),
     )
-    affected = frontiers.where(F.col("frontier") - F.col("oldest") >= least)
+    affected = checkpointed(
+        frontiers.where(F.col("frontier") - F.col("oldest") >= least).drop("newest", "oldest")
+    )
     return (
-        trades.join(affected.select("kafka_timestamp", "frontier"), "kafka_timestamp")
+        lookup_join(trades, affected, ["kafka_timestamp"], affected.count())
         .withColumn("behind_ms", F.col("frontier") - F.col("trade_ts"))
         .where(F.col("behind_ms") >= least)
     )

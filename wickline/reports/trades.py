@@ -9,9 +9,12 @@ from wickline.functions.times import utc_date
 from wickline.operators.percentiles import sketched_percentiles
 from wickline.operators.trades import notional
 from wickline.schemas import ORIGIN
+from wickline.storage import checkpointed
 
 # Sketches of 2**14 registers have a standard error below one percent.
 SKETCH_BITS = 14
+# Eight bytes each, so 16 MB at most.
+BROADCAST_HASHES = 2_000_000
 
 _TRADE_FACTS = ("exchange", "symbol", "price", "quantity", "side", "trade_ts")
 
@@ -20,13 +23,9 @@ def duplicate_trades(raw_trades: DataFrame) -> DataFrame:
     """Every repeated trade id with its cause.
 
     ``replayed`` is one message stored twice, ``resent`` one trade in several messages, and
-    ``conflict`` one id for different trades. Few ids repeat, so a count of their hashes comes
-    first, and only the rows that it points to are compared in full.
+    ``conflict`` one id for different trades.
     """
-    hashed = raw_trades.withColumn("id_hash", F.xxhash64("trade_id"))
-    repeated = hashed.groupBy("id_hash").count().where(F.col("count") > 1)
-    suspects = hashed.join(repeated, "id_hash", "left_semi")
-    variants = suspects.groupBy("trade_id", *_TRADE_FACTS).agg(
+    variants = _likely_repeats(raw_trades).groupBy("trade_id", *_TRADE_FACTS).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(*ORIGIN.names).alias("messages"),
         F.min("ingest_ts").alias("first_ingest"),
@@ -43,6 +42,18 @@ def duplicate_trades(raw_trades: DataFrame) -> DataFrame:
     return explained.where(F.col("row_count") > 1)
 
 
+def _likely_repeats(raw_trades: DataFrame) -> DataFrame:
+    """All rows of repeated ids, and few others if those ids' hashes are few enough to broadcast.
+
+    Beyond that, a join would shuffle every copy of a hot id, which aggregating all rows doesn't.
+    """
+    hashed = raw_trades.withColumn("id_hash", F.xxhash64("trade_id"))
+    repeated = checkpointed(hashed.groupBy("id_hash").count().where("count > 1").drop("count"))
+    if repeated.count() > BROADCAST_HASHES:
+        return raw_trades
+    return hashed.join(F.broadcast(repeated), "id_hash", "left_semi")
+
+
 def distinct_trades(raw_trades: DataFrame) -> DataFrame:
     """Rows and estimated distinct ids per symbol and UTC date, and over ``all`` its dates.
 

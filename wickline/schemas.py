@@ -63,6 +63,26 @@ ANOMALY = struct_of(_WINDOW, metric=TEXT, value=NUMBER, mean=NUMBER, stddev=NUMB
 STORED_ANOMALY = struct_of(ANOMALY, detected_at=INSTANT, updated_at=INSTANT)
 STAGED_ANOMALY = struct_of(_STAGING, ANOMALY)
 
+BURST = struct_of(
+    symbol=TEXT,
+    first_time=INSTANT,
+    last_time=INSTANT,
+    trade_count=WHOLE,
+    volume=NUMBER,
+    high=NUMBER,
+    low=NUMBER,
+)
+TRADE_ALERT = struct_of(
+    trade_id=TEXT,
+    symbol=TEXT,
+    event_time=INSTANT,
+    notional=NUMBER,
+    baseline_count=WHOLE,
+    mean=NUMBER,
+    stddev=NUMBER,
+    zscore=NUMBER,
+)
+
 CHANGE_EVENT = struct_of(
     kind=TEXT,
     batch_id=WHOLE,

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.functions.times import MINUTE, floor_time
-from wickline.operators.ordering import last_per_key, number_rows, top_rows
+from wickline.operators.ordering import SLICE, in_slices, last_per_key, number_rows, top_rows
 from wickline.schemas import ANOMALY, CANDLE, INSTANT, WHOLE, struct_of
 from wickline.serving import api
 from wickline.sources.frames import ARRIVAL
@@ -116,12 +115,16 @@ def advance_charts(charts: DataFrame, arrivals: DataFrame, bars: int = api.CHART
 def _last_of_each_run(arrivals: DataFrame) -> DataFrame:
     """Drop the arrivals that the symbol's very next arrival replaces, which most are.
 
-    This runs on each minute of arrivals separately, so many tasks share a hot symbol.
+    This runs on even slices of the arrivals, so many tasks share a hot symbol.
     """
     second = F.unix_seconds("window_start")
-    minute = Window.partitionBy("symbol", floor_time("received_at", MINUTE)).orderBy(*ARRIVAL)
-    replaced = F.lead(second).over(minute).eqNullSafe(second)
-    return arrivals.withColumn("replaced", replaced).where(~F.col("replaced")).drop("replaced")
+    following = F.lead(second).over(Window.partitionBy("symbol", SLICE).orderBy(*ARRIVAL))
+    return (
+        in_slices(arrivals, ["symbol", *ARRIVAL])
+        .withColumn("replaced", following.eqNullSafe(second))
+        .where("NOT replaced")
+        .select(*arrivals.columns)
+    )
 
 
 def _never_arrived(rows: DataFrame) -> DataFrame:

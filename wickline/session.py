@@ -32,7 +32,7 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], object], items: Iterable[Item]) -> None:
+def side_by_side(spark: SparkSession, work: Callable[[Item], None], items: Iterable[Item]) -> None:
     """Submit each item's Spark jobs at the same time. A failure is raised once all have ended.
 
     The threads inherit the caller's job group, so stopping a stream cancels their jobs too.

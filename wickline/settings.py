@@ -29,9 +29,12 @@ class Settings:
         topic_path: Its Parquet file or folder, without Kafka; ``output``/topic if unset.
         topic_partitions: Partitions that keys are spread over, without Kafka.
         kafka_servers: Brokers that hold the trade topic and ``dead_letter_topic``.
+        starting_offsets: Where a job without saved progress begins in Kafka, such as ``earliest``.
         trigger: Time between micro-batches; None to take what is there and stop.
         intake: Messages per micro-batch; None for no limit.
         lateness: How far a trade may lie behind the newest one before it is dropped.
+        earliness: How far a trade may be timed ahead of its arrival before it is dropped; None for
+            any distance. One trade from the future would make all honest ones late.
         forget_ids: Whether trade ids are released after ``lateness``. Keeping them also catches
             an id that is reused much later, but the state then grows with every trade.
         hourly_tables: Whether keyed tables are divided by hour rather than by day. A micro-batch
@@ -51,9 +54,11 @@ class Settings:
     topic_partitions: int = 3
     kafka_servers: str | None = None
     dead_letter_topic: str = "trades_dlq"
+    starting_offsets: str = "latest"
     trigger: timedelta | None = 5 * SECOND
     intake: int | None = 5000
     lateness: timedelta = 15 * SECOND
+    earliness: timedelta | None = None
     forget_ids: bool = True
     candles: Windows = MINUTES
     detector: Detector = Detector()
@@ -102,6 +107,7 @@ def load_settings(path: str | Path) -> Settings:
         "trigger": lambda value: None if value is False else parse_span(value),
         "intake": lambda value: None if value is False else value,
         "lateness": parse_span,
+        "earliness": parse_span,
         "candles": lambda table: _windows(**table),
         "detector": lambda table: _detector(**table),
     }

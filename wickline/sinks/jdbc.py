@@ -22,6 +22,7 @@ _SQL_TYPES = {
     schemas.INSTANT: "TIMESTAMP",
     schemas.FLAG: "BOOLEAN",
 }
+_TIME = "window_start"
 _LEDGER = schemas.struct_of(writer=schemas.TEXT, batch_number=schemas.WHOLE)
 
 
@@ -54,12 +55,20 @@ class JdbcTable:
         self._create(self._ledger, _LEDGER, ["writer"])
 
     def read(self) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.name, properties=self._properties)
+        """The whole table, with a stretch of its time for each connection."""
+        edges = f'SELECT MIN("{_TIME}"), MAX("{_TIME}") FROM {self.name}'
+        with self._transaction() as connection:
+            found = _prepared(connection, edges).executeQuery()
+            found.next()
+            bounds = {"lowerBound": found.getString(1), "upperBound": found.getString(2)}
+        if bounds["lowerBound"] is None:
+            return self._load()
+        return self._load(partitionColumn=_TIME, **bounds, **self._loading)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The rows from the oldest window of ``rows`` on; the database applies the filter."""
-        oldest = rows.agg(F.unix_micros(F.min("window_start"))).first()[0]
-        return self.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest)))
+        oldest = rows.agg(F.unix_micros(F.min(_TIME))).first()[0]
+        return self.read().where(F.col(_TIME) >= F.timestamp_micros(F.lit(oldest)))
 
     def last_batch(self, writer: str) -> int | None:
         query = f'SELECT "batch_number" FROM {self._ledger} WHERE "writer" = ?'
@@ -81,6 +90,9 @@ class JdbcTable:
         finally:
             self._execute([(f"DROP TABLE {staging}",)])
 
+    def _load(self, **options: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, self.name, properties={**self._properties, **options})
+
     def _merging(self, staging: str) -> Iterator[tuple]:
         same_key = " AND ".join(f'{staging}."{key}" = {self.name}."{key}"' for key in self.keys)
         columns = _quoted(self.schema.names)

@@ -253,7 +253,10 @@ class KeyedTable(ParquetTable):
         with draft_in(self.location) as draft:
             data = draft / "data"
             # Rebalancing gathers a quiet period into one file and splits a busy one over tasks.
-            labelled.hint("rebalance", name).write.partitionBy(name).parquet(data.path)
+            balanced = labelled.hint("rebalance", name)
+            # Sorted by key, the files let a lookup of one symbol skip most of their pages.
+            clustered = balanced.sortWithinPartitions(name, *self.keys)
+            clustered.write.partitionBy(name).parquet(data.path)
             written = {folder.partition("=")[2]: commit for folder in data.names(f"{name}=*")}
             self._publish(draft, head.after(batch, {**kept, **written}))
         self._retire(draft, commit, set(kept.values()))

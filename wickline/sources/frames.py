@@ -14,7 +14,7 @@ ARRIVAL = ("received_at", "frame_id")
 
 
 def events_as_frames(events: DataFrame) -> DataFrame:
-    """The change feed's inserts and updates as frames. A batch's rows arrive oldest window first."""
+    """The change feed's inserts and updates as frames; within a batch, oldest window first."""
     return events.where(F.col("change_type") != "delete").select(
         F.unix_micros("window_start").alias("frame_id"),
         "kind",

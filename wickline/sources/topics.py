@@ -111,7 +111,13 @@ class KafkaTopic:
         return count
 
     def _send(self, records: DataFrame) -> None:
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "topic": self.name,
+            # A retried send then neither doubles a message nor overtakes another.
+            "kafka.enable.idempotence": "true",
+            "kafka.compression.type": "lz4",
+        }
         records.write.save(format="kafka", **options)
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.times import SECOND, floor_time, interval, shift_time
-from wickline.operators.anomalies import Detector, build_anomalies, score_windows
+from wickline.operators.anomalies import Detector, anomaly_changes, build_anomalies
 from wickline.operators.candles import build_candles
-from wickline.operators.changes import ANOMALIES, CANDLES, WITHDRAWN, ResultKind, is_withdrawn
+from wickline.operators.changes import ANOMALIES, CANDLES, ResultKind, is_withdrawn
 from wickline.operators.moments import Moments
 from wickline.operators.trades import notional
 from wickline.schemas import UNIQUE_TRADE
@@ -38,17 +38,11 @@ def start_candles(store: Store) -> StreamingQuery:
 def start_anomalies(store: Store) -> StreamingQuery:
     """After each batch, upsert the flagged windows that it changed.
 
-    More trades can take a window below the threshold again. Such windows reach the sink marked
-    as withdrawn, so the tables end up as if each window had been judged once, when complete.
+    Flags that it cleared are withdrawn, so the tables end up as if each window had been scored
+    once, when complete.
     """
-    detector = store.settings.detector
-    flagged = detector.flags(F.col("trade_count"), F.col("zscore"))
-    judged = (
-        score_windows(unique_trades(store), detector.windows)
-        .where(F.col("trade_count") >= detector.min_trades)
-        .select(*ANOMALIES.computed.names, (~flagged).alias(WITHDRAWN))
-    )
-    return _start_upserting(store, judged, "anomalies", ANOMALIES)
+    changes = anomaly_changes(unique_trades(store), store.settings.detector)
+    return _start_upserting(store, changes, "anomalies", ANOMALIES)
 
 
 def start_closed_candles(store: Store) -> StreamingQuery:

@@ -114,6 +114,8 @@ def _streaming_defaults(spark: SparkSession, settings: Settings) -> Iterator[Non
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
         # Counting state rows costs a lookup per write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": settings.progress_enabled,
+        # A micro-batch is cached for moments only, which doesn't repay compressing it.
+        "spark.sql.inMemoryColumnarStorage.compressed": False,
         # Without this, all trades of a symbol would meet in one task to form its sessions.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
     }

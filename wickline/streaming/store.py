@@ -16,6 +16,15 @@ from wickline.sinks.results import ResultSink, UpsertTable
 from wickline.sinks.tables import AppendTable, KeyedTable, Periods
 from wickline.sources.topics import FileTopic, KafkaTopic, Topic
 
+# The jobs that write through Spark's own file sink, each to a table of its name.
+_APPENDED = {
+    "unique_trades": schemas.UNIQUE_TRADE,
+    "closed_candles": schemas.CANDLE,
+    "closed_anomalies": schemas.ANOMALY,
+    "bursts": schemas.BURST,
+    "trade_alerts": schemas.TRADE_ALERT,
+}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -28,7 +37,9 @@ class Store:
     def topic(self) -> Topic:
         settings = self.settings
         if settings.kafka_servers:
-            return KafkaTopic(self.spark, settings.kafka_servers, settings.topic)
+            return KafkaTopic(
+                self.spark, settings.kafka_servers, settings.topic, settings.starting_offsets
+            )
         path = settings.topic_path or settings.path("topic")
         return FileTopic(self.spark, path, settings.topic, settings.topic_partitions)
 
@@ -80,7 +91,7 @@ class Store:
 
     def appended(self, job: str) -> DataFrame:
         """What a job that only appends has committed so far."""
-        return self.spark.read.parquet(self.settings.path(job))
+        return self.spark.read.schema(_APPENDED[job]).parquet(self.settings.path(job))
 
     @property
     def _periods(self) -> Periods:

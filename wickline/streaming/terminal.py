@@ -38,7 +38,7 @@ class LiveView:
         return SnapshotTable(store.spark, store.settings.path(self.name), self.schema)
 
     def start(self, store: Store, stored: DataFrame, frames: DataFrame) -> StreamingQuery:
-        """Begin with ``stored``, unless the view has begun before, and follow a stream of frames."""
+        """Begin with ``stored``, unless the view has begun before, and follow ``frames``."""
         table = self.table(store)
         table.update(lambda _: self.seed(stored), Batch(_SEED, 0))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.times import MILLISECOND, floor_time, interval
+from wickline.functions.times import MILLISECOND, floor_time, interval, shift_time
 from wickline.operators.trades import accepted_trades, decode_messages
 from wickline.schemas import UNIQUE_TRADE
 from wickline.streaming.runner import start_appending
@@ -53,8 +53,11 @@ def deduplicate(trades: DataFrame, lateness: timedelta, forget_ids: bool = True)
 def unique_trades(store: Store) -> DataFrame:
     """The topic's accepted trades that have a time, each id once."""
     settings = store.settings
-    accepted = accepted_trades(decode_messages(store.messages()))
-    timed = accepted.where(F.isnotnull("event_time")).select(*UNIQUE_TRADE.names)
+    decoded = decode_messages(store.messages()).where(F.isnotnull("event_time"))
+    if settings.earliness is not None:
+        latest_credible = shift_time("kafka_timestamp", settings.earliness)
+        decoded = decoded.where(F.col("event_time") <= latest_credible)
+    timed = accepted_trades(decoded).select(*UNIQUE_TRADE.names)
     if settings.intake is None or settings.intake > LARGE_BATCH:
         timed = thin_out_resends(timed)
     return deduplicate(timed, settings.lateness, settings.forget_ids)
