@@ -18,7 +18,8 @@ from wickline.streaming.store import Store
 def spark(tmp_path_factory):
     session = build_session(
         "wickline-tests",
-        "local[*]",
+        # As on a cluster, a task that fails gets another attempt.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

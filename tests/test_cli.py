@@ -48,6 +48,7 @@ def test_recorded_trades_become_served_results(settings, tmp_path, saved):
     assert main(["replay", settings, str(tmp_path / "*.jsonl"), "--symbols", "btc/usd"]) == 0
     assert main(["stream", settings, "raw_trades", "--drain"]) == 0
     assert main(["status", settings]) == 1
+    assert [row["rows_after"] for row in saved("compact", settings, f"{tmp_path}/copy")] == [21]
 
     assert main(["backfill", settings, "--between", "2025-03-10", "2025-03-11"]) == 0
     assert main(["status", settings]) == 0

@@ -96,7 +96,7 @@ def test_only_a_lookup_of_checked_size_is_forced_into_a_broadcast(spark):
 
 def test_a_lone_file_is_spread_for_parsing_but_a_folder_is_not_shuffled(spark, large_dir, tmp_path):
     lone = read_to_parse(spark, large_dir, "feed_frames")
-    assert ("Exchange" in plan_of(lone)) == (spark.sparkContext.defaultParallelism > 1)
+    assert ("Exchange" in plan_of(lone)) == (spark.sparkContext.defaultParallelism > 2)
     lone.write.parquet(table_path(tmp_path, "feed_frames"))
     assert "Exchange" not in plan_of(read_to_parse(spark, tmp_path, "feed_frames"))
 

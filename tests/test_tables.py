@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import at, candle, frame_of, values_of
+from tests.support import at, candle, frame_of, trade, trades_of, values_of
 from wickline.operators.changes import CANDLES
+from wickline.operators.trades import decode_messages
 from wickline.schemas import STORED_CANDLE, WHOLE, struct_of
 from wickline.sinks.tables import AppendTable, Batch, KeyedTable, Periods, SnapshotTable
 from wickline.sources.topics import FileTopic
@@ -104,18 +106,24 @@ def test_a_snapshot_is_changed_once_per_batch(spark, tmp_path):
     assert table.read().count() == 2
 
 
-def test_a_file_topic_keeps_each_keys_order_in_gapless_offsets(sliced_spark, tmp_path):
-    def messages(first: int, last: int):
-        key = "if(id % 3 > 0, 'hot', string(id % 21)) AS msg_key"
-        return sliced_spark.range(last - 1, first - 1, -1).selectExpr(
-            "id", key, "binary(string(id)) AS msg_value"
-        )
+def test_a_task_that_dies_half_way_and_is_retried_writes_its_rows_once(spark, tmp_path):
+    def dying_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
 
+    table = AppendTable(spark, str(tmp_path), IDS)
+    table.append(spark.range(0, 60_000, 1, 2).mapInArrow(dying_at_first, IDS))
+    assert table.read().count() == table.read().distinct().count() == 60_000
+
+
+def test_a_file_topic_keeps_each_symbols_order_in_gapless_offsets(sliced_spark, tmp_path):
+    trades = [trade(str(n), n, symbol="HOT" if n % 3 else f"S{n % 21}") for n in range(300)]
     topic = FileTopic(sliced_spark, str(tmp_path), partitions=4)
-    for number, bounds in [(0, (0, 200)), (1, (200, 300)), (1, (200, 300))]:
-        topic.publish(messages(*bounds), ["id"], Batch("producer", number))
+    for number, part in [(0, trades[:200]), (1, trades[200:]), (1, trades[200:])]:
+        topic.publish(trades_of(sliced_spark, part[::-1]), ["trade_ts"], Batch("producer", number))
 
-    stored = topic.read().withColumn("id", F.expr("int(string(msg_value))"))
+    stored = decode_messages(topic.read()).withColumn("id", F.col("trade_id").cast("int"))
     assert values_of(stored, "id") == list(range(300))
     assert stored.select("msg_key", "kafka_partition").distinct().count() == 8
     place = "row_number() OVER (PARTITION BY kafka_partition ORDER BY id) - 1"

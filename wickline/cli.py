@@ -90,6 +90,12 @@ def _backfill(arguments: Arguments) -> None:
         log.info("%s: %d windows rebuilt", kind.table, changes.count())
 
 
+def _compact(arguments: Arguments) -> None:
+    """Copy the raw table, which has small files from every batch, into large files by day."""
+    raw = _store(arguments).raw_trades.read()
+    _report(maintenance.compact_raw_trades(raw, arguments.copy), arguments)
+
+
 def _status(arguments: Arguments) -> int:
     """Count the stored candles and anomalies, and fail unless a candle has landed."""
     store = _store(arguments)
@@ -182,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, spark, settings).add_argument(
         "--between", nargs=2, type=_instant, metavar=("FROM", "UNTIL"), help="UTC unless zoned"
     )
+    command(_compact, spark, settings, report).add_argument("copy", help="the copy's folder")
     command(_status, spark, settings)
     command(_summary, spark, settings, report)
     command(_candles, spark, settings, report).add_argument("symbol")

@@ -18,7 +18,6 @@ from wickline.operators.ordering import first_per_key
 from wickline.operators.trades import (
     classify,
     decode_messages,
-    encode_trades,
     has_sound_amounts,
     recover_quoted_amounts,
     trade_history,
@@ -136,7 +135,7 @@ def republish_recovered(topic: Topic, messages: DataFrame) -> DataFrame:
     jobs that count trades ignore like any other resend.
     """
     recovered = checkpointed(recover_quoted_amounts(decode_messages(messages)))
-    topic.publish(encode_trades(recovered), schemas.ORIGIN.names)
+    topic.publish(recovered, schemas.ORIGIN.names)
     return recovered
 
 
@@ -146,7 +145,7 @@ def republish_history(topic: Topic, raw_trades: DataFrame) -> None:
     Each valid stored message goes out once, and each symbol's messages in event-time order.
     """
     trades = _once_each(raw_trades.where(has_sound_amounts()))
-    topic.publish(encode_trades(trades), ["trade_ts", *schemas.ORIGIN.names])
+    topic.publish(trades, ["trade_ts", *schemas.ORIGIN.names])
 
 
 def _once_each(raw_trades: DataFrame) -> DataFrame:

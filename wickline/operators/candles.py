@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import all_of, is_finite, is_non_negative, is_positive
-from wickline.functions.times import DAY, HOUR, MICROSECOND, MINUTE, floor_time, micros, shift_time
-from wickline.operators.joins import asof_join
+from wickline.functions.times import DAY, HOUR, MINUTE, floor_time, micros
+from wickline.operators.scans import next_row, scan
 from wickline.operators.trades import notional
 from wickline.operators.windows import Windows
 from wickline.schemas import CANDLE
@@ -101,19 +101,16 @@ def fill_gaps(candles: DataFrame, longest_gap: timedelta = HOUR) -> DataFrame:
 
     Longer gaps are outages rather than quiet spells, and stay empty.
     """
-    priced = candles.where(is_finite("close"))
-    with_next = asof_join(
-        priced.select("symbol", "window_start", "close", "volume", "trade_count"),
-        priced.select("symbol", "window_start", F.unix_micros("window_start").alias("next_start")),
+    with_next = scan(
+        candles.where(is_finite("close")),
         keys=["symbol"],
-        at=shift_time("window_start", MICROSECOND),
-        quoted_at="window_start",
-        tolerance=longest_gap - MICROSECOND,
-        slice_span=DAY,
-        direction="forward",
+        order=["window_start"],
+        slice_by=floor_time("window_start", DAY),
+        next=next_row("window_start"),
     )
-    start = F.unix_micros("window_start")
-    minutes = F.sequence(start, F.coalesce(F.col("next_start") - 1, start), F.lit(micros(MINUTE)))
+    start, next_start = F.unix_micros("window_start"), F.unix_micros("next.window_start")
+    last = F.when(next_start - start <= micros(longest_gap), next_start - 1).otherwise(start)
+    minutes = F.sequence(start, last, F.lit(micros(MINUTE)))
     filled = F.col("minute") > start
     return with_next.withColumn("minute", F.explode(minutes)).select(
         "symbol",

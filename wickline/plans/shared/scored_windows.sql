@@ -8,4 +8,4 @@ SELECT symbol, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
     count(*) AS trade_count
 FROM {{windowed_trades}}
 GROUP BY symbol, window_start
-HAVING min(notional) < max(notional)
+HAVING min(notional) < max(notional) AND stddev > 0

@@ -23,7 +23,8 @@ SELECT message_id, entry_no, venue || ':' || id AS trade_id, venue AS exchange,
     normalized AS symbol,
     TRY_CAST(price_text AS DOUBLE) AS price,
     TRY_CAST(quantity_text AS DOUBLE) AS quantity,
-    side, trade_ts, epoch_us(received_at) // 1000 AS ingest_ts
+    side, trade_ts,
+    (epoch_us(received_at) - if(epoch_us(received_at) < 0, 999, 0)) // 1000 AS ingest_ts
 FROM {{normal_spellings}}
 WHERE id IS NOT NULL AND spelling IS NOT NULL AND trade_ts IS NOT NULL
     AND isfinite(price) AND price > 0 AND isfinite(quantity) AND quantity >= 0

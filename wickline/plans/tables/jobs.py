@@ -9,7 +9,7 @@ from wickline import maintenance, schemas
 from wickline.operators.changes import ANOMALIES, CANDLES, ResultKind
 from wickline.plans.runs import new_store, store_on_topic
 from wickline.session import side_by_side
-from wickline.sinks.results import ResultSink, announce
+from wickline.sinks.results import ResultSink, StagedBatches, announce
 from wickline.sinks.tables import AppendTable, KeyedTable
 from wickline.sources.tables import read_table, read_to_parse
 from wickline.storage import new_run_folder
@@ -45,7 +45,7 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     def fill_channel(kind: ResultKind) -> None:
         stored = read_table(spark, data_dir, kind.table)
         staged = read_table(spark, data_dir, f"{kind.table}_staging")
-        announce(store.feed(kind), stored, staged, kind)
+        announce(store.feed(kind), stored, StagedBatches.of(staged), kind)
 
     side_by_side(spark, fill_channel, (CANDLES, ANOMALIES))
     return store.feed(CANDLES).read().unionByName(store.feed(ANOMALIES).read())

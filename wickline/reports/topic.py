@@ -16,7 +16,8 @@ from wickline.operators.trades import decode_messages, is_accepted
 from wickline.schemas import ORIGIN
 from wickline.storage import checkpointed
 
-# Offsets are unique within a partition, so this bounds the rows that one task sorts.
+# Offsets are unique within a partition, so these bound a block, and what one task sorts.
+OFFSETS_PER_BLOCK_BITS = 8
 OFFSETS_PER_SLICE_BITS = 16
 
 
@@ -25,21 +26,21 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
     The jobs read on past expired offsets, so this is where such losses show.
     """
-    offset, below = F.col("kafka_offset"), F.col("below.kafka_offset")
     neighbours = scan(
-        messages.select(*ORIGIN.names, "kafka_timestamp"),
+        _offset_runs(messages),
         keys=["kafka_partition"],
-        order=["kafka_offset"],
-        slice_by=F.shiftright(offset, OFFSETS_PER_SLICE_BITS),
-        below=previous_row("kafka_offset", "kafka_timestamp"),
+        order=["first"],
+        slice_by=F.shiftright("first", OFFSETS_PER_SLICE_BITS),
+        below=previous_row("first", "last", "last_time"),
     )
-    return neighbours.where(offset > below + 1).select(
+    first_missing = F.col("below.last") + 1
+    return neighbours.where(F.col("first") > first_missing).select(
         "kafka_partition",
-        (below + 1).alias("first_missing"),
-        (offset - 1).alias("last_missing"),
-        (offset - below - 1).alias("missing_count"),
-        F.col("below.kafka_timestamp").alias("before_time"),
-        F.col("kafka_timestamp").alias("after_time"),
+        first_missing.alias("first_missing"),
+        (F.col("first") - 1).alias("last_missing"),
+        (F.col("first") - first_missing).alias("missing_count"),
+        F.col("below.last_time").alias("before_time"),
+        F.col("first_time").alias("after_time"),
     )
 
 
@@ -128,6 +129,29 @@ def ingest_ledger(raw_trades: DataFrame, dead_letters: DataFrame) -> DataFrame:
     )
 
 
+def _offset_runs(messages: DataFrame) -> DataFrame:
+    """Runs of delivered offsets: a whole block where it has no hole, else its single messages."""
+    offset, time, block = "kafka_offset", "kafka_timestamp", ["kafka_partition", "block"]
+    blocked = messages.select(
+        *ORIGIN.names, time, F.shiftright(offset, OFFSETS_PER_BLOCK_BITS).alias("block")
+    )
+    blocks = checkpointed(
+        blocked.groupBy(*block).agg(
+            F.min(offset).alias("first"),
+            F.max(offset).alias("last"),
+            F.min_by(time, offset).alias("first_time"),
+            F.max_by(time, offset).alias("last_time"),
+            (F.max(offset) - F.min(offset) >= F.count("*")).alias("has_hole"),
+        )
+    )
+    broken = blocks.where("has_hole").select(*block)
+    ends = {"first": offset, "last": offset, "first_time": time, "last_time": time}
+    singles = lookup_join(blocked, broken, block, broken.count(), "left_semi").select(
+        "kafka_partition", *(F.col(source).alias(name) for name, source in ends.items())
+    )
+    return singles.union(blocks.where("NOT has_hole").select(*singles.columns))
+
+
 def _timed_trades(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Checkpointed, because they are read more than once and decoding is the costly part."""
     trades = decode_messages(messages).where(is_accepted() & F.isnotnull("event_time"))

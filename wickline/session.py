@@ -17,6 +17,8 @@ DEFAULTS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs side by side need more than the default 100 classes, and would recompile every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

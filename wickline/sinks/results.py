@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 # The writer that batches from a staging table count as, unless they are given another name.
 BACKLOG = "backlog"
+# So few staged rows, as in most micro-batches, take longer to shuffle than to handle in one task.
+SINGLE_TASK_ROWS = 5000
 
 
 class UpsertTable(Protocol):
@@ -36,6 +38,27 @@ class UpsertTable(Protocol):
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None: ...
 
 
+@dataclass(frozen=True)
+class StagedBatches:
+    """Rows with a ``batch_id`` that wait to be merged: their number, and their range of ids."""
+
+    rows: DataFrame
+    count: int
+    oldest: int | None
+    newest: int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> StagedBatches:
+        count, oldest, newest = rows.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
+        return cls(rows.coalesce(1) if count <= SINGLE_TASK_ROWS else rows, count, oldest, newest)
+
+    def after(self, batch_id: int | None) -> DataFrame:
+        """The rows that an output lacks if it has taken all batches up to ``batch_id``."""
+        if batch_id is None or batch_id < self.oldest:
+            return self.rows
+        return self.rows.where(F.col("batch_id") > batch_id)
+
+
 @dataclass(frozen=True)
 class ResultSink:
     """Keeps ``tables`` of one kind current, and reports the first one's changes to ``feed``.
@@ -65,31 +88,29 @@ class ResultSink:
         with draft_in(Location(spark, shared_folder(spark))) as draft:
             staging = (draft / "staged").path
             rows.write.parquet(staging)
-            staged = read_parquet(spark, rows.schema, staging)
-            count, newest = staged.agg(F.count("*"), F.max("batch_id")).first()
-            if not count:
+            staged = StagedBatches.of(read_parquet(spark, rows.schema, staging))
+            if not staged.count:
                 return
-            log.info("%s batch %d: %d rows staged", self.kind.name, newest, count)
+            log.info("%s batch %d: %d rows staged", self.kind.name, staged.newest, staged.count)
             if self.feed is not None:
-                announce(self.feed, self.tables[0].read_near(staged), staged, self.kind, writer)
+                stored = self.tables[0].read_near(staged.rows)
+                announce(self.feed, stored, staged, self.kind, writer)
 
             def merge_into(table: UpsertTable) -> None:
-                fresh = _after(staged, table.last_batch(writer))
-                table.upsert(reduce(fresh, self.kind), Batch(writer, newest))
+                fresh = staged.after(table.last_batch(writer))
+                table.upsert(reduce(fresh, self.kind), Batch(writer, staged.newest))
 
             side_by_side(spark, merge_into, self.tables)
 
 
 def announce(
-    feed: AppendTable, stored: DataFrame, staged: DataFrame, kind: ResultKind, writer: str = BACKLOG
-) -> int:
-    """Append the events of the staged batches that ``feed`` hasn't had; return their number."""
-    fresh = _after(staged, feed.last_batch(writer))
-    newest = fresh.agg(F.max("batch_id")).first()[0]
-    if newest is None:
-        return 0
-    return feed.append(change_events(stored, fresh, kind), Batch(writer, newest))
-
-
-def _after(staged: DataFrame, batch_id: int | None) -> DataFrame:
-    return staged if batch_id is None else staged.where(F.col("batch_id") > batch_id)
+    feed: AppendTable,
+    stored: DataFrame,
+    staged: StagedBatches,
+    kind: ResultKind,
+    writer: str = BACKLOG,
+) -> None:
+    """Append the events of the staged batches that ``feed`` hasn't had."""
+    if staged.count:
+        events = change_events(stored, staged.after(feed.last_batch(writer)), kind)
+        feed.append(events, Batch(writer, staged.newest))

@@ -26,9 +26,9 @@ TABLES = {
 
 # What one trade message takes in compressed Parquet; turns an intake into a file budget.
 STORED_BYTES_PER_MESSAGE = 32
-# The least that is worth a task of its own to parse, and the usual limit of a row group.
+# The least that is worth a task of its own to parse, and the least that Spark gives one to read.
 _SMALLEST_SHARE_BYTES = 128 * 1024
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -92,13 +92,13 @@ def _spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
     """Share a single modest file among the cores, since parsing costs far more than a shuffle.
 
     Spark splits Parquet only between row groups, and such a file often has just one. A folder, or
-    a file large enough to have a row group for every core, is not shuffled.
+    a file that keeps most cores busy as it is, is not shuffled.
     """
-    location = Location(rows.sparkSession, path)
-    size = location.file_size() if location.is_file() else 0
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shares = min(cores, size // _SMALLEST_SHARE_BYTES)
-    if shares <= 1 + size // _ROW_GROUP_BYTES:
+    file = Location(rows.sparkSession, path)
+    if not file.is_file():
         return rows
+    size, cores = file.file_size(), rows.sparkSession.sparkContext.defaultParallelism
+    splits = min(file.row_groups(), 1 + size // _SMALLEST_SPLIT_BYTES)
+    shares = min(cores, size // _SMALLEST_SHARE_BYTES)
     # Dealing rows out in turn would first sort them, to make a retry repeatable; hashing doesn't.
-    return rows.repartition(shares, *rows.columns)
+    return rows.repartition(shares, *rows.columns) if shares > 2 * splits else rows

@@ -1,4 +1,4 @@
-"""A topic of keyed messages: in Kafka, or in a folder of Parquet files of the same shape."""
+"""The trade topic, keyed by symbol: in Kafka, or in a folder of Parquet files of the same shape."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators.ordering import number_rows
+from wickline.operators.trades import encode_trades
 from wickline.schemas import TOPIC_MESSAGE
 from wickline.sinks.tables import AppendTable, Batch
 
@@ -30,23 +31,17 @@ class FileTopic:
         """All messages from the first on, in whole files of about ``intake`` per batch."""
         return self.table.stream(intake)
 
-    def publish(
-        self, messages: DataFrame, order: Sequence[str], batch: Batch | None = None
-    ) -> None:
-        """Append ``msg_key`` and ``msg_value`` so that each key's offsets rise along ``order``.
+    def publish(self, trades: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
+        """Append a message per trade, so that each symbol's offsets rise along ``order``.
 
-        A key stays in one partition, but the order lies in the offsets rather than in the files,
-        so any number of tasks can write a hot key. ``messages`` is evaluated twice.
+        A symbol stays in one partition, but the order lies in the offsets rather than in the
+        files, so any number of tasks can write a hot symbol. ``trades`` is evaluated twice.
         """
         head = self.table.head()
         if head.holds(batch):
             return
-        partition = F.pmod(F.hash("msg_key"), F.lit(self.partitions))
-        ranks = {name: f"_by_{name}" for name in order}
-        keyed = messages.withColumnsRenamed(ranks).select(
-            partition.alias("_partition"), *ranks.values(), "msg_key", "msg_value"
-        )
-        numbered = number_rows(keyed, ["_partition", *ranks.values()])
+        keyed = trades.withColumn("_partition", F.pmod(F.hash("symbol"), F.lit(self.partitions)))
+        numbered = number_rows(keyed, ["_partition", *order])
         sizes = dict(numbered.groupBy("_partition").count().collect())
 
         # Each partition's run of row numbers is moved to where its offsets left off.
@@ -56,7 +51,7 @@ class FileTopic:
             shifts.append(start - earlier - 1)
             ends[str(number)] = start + size
             earlier += size
-        stamped = numbered.select(
+        stamped = encode_trades(numbered).select(
             F.col("_partition").alias("kafka_partition"),
             (F.col("row_no") + F.get(F.lit(shifts), "_partition")).alias("kafka_offset"),
             F.lit(self.name).alias("kafka_topic"),
@@ -96,12 +91,10 @@ class KafkaTopic:
         options = {**self.read_options(intake), "startingOffsets": self.starting_offsets}
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
-    def publish(
-        self, messages: DataFrame, order: Sequence[str], batch: Batch | None = None
-    ) -> None:
-        """Kafka keeps order only per sender, so one task sends a key's share of the batch."""
-        ordered = messages.repartition("msg_key").sortWithinPartitions(*order)
-        self._send(ordered.selectExpr("msg_key AS key", "msg_value AS value"))
+    def publish(self, trades: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
+        """Kafka keeps order only per sender, so one task sends a symbol's share of the batch."""
+        ordered = trades.repartition("symbol").sortWithinPartitions(*order)
+        self._send(encode_trades(ordered).selectExpr("msg_key AS key", "msg_value AS value"))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Send each ``msg_value`` without key or order; return how many there were."""

@@ -36,6 +36,12 @@ class Location:
     def file_size(self) -> int:
         return self._files.getFileStatus(self._handle).getLen()
 
+    def row_groups(self) -> int:
+        """How many parts a Parquet file can be split into, from its footer."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._files.getConf(), self._handle)) as file:
+            return file.getRowGroups().size()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)
 

@@ -20,7 +20,6 @@ from wickline.operators.trades import (
 from wickline.schemas import INSTANT, RAW_TRADE, WHOLE, struct_of
 from wickline.sinks.tables import Batch, KeyedTable
 from wickline.storage import cached
-from wickline.streaming.progress import count_written
 from wickline.streaming.runner import start_batches
 from wickline.streaming.store import Store
 
@@ -46,7 +45,7 @@ def start_raw_ingest(store: Store) -> StreamingQuery:
         if routed:
             log.warning("batch %d: %d messages routed to the dead letters", batch.number, routed)
 
-    return start_batches(count_written(decoded, is_accepted()), "raw_trades", store.settings, write)
+    return start_batches(decoded, "raw_trades", store.settings, write, is_written=is_accepted())
 
 
 def quality_table(store: Store) -> KeyedTable:

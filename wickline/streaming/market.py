@@ -15,7 +15,6 @@ from wickline.operators.changes import ANOMALIES, CANDLES, ResultKind, is_withdr
 from wickline.operators.moments import Moments
 from wickline.operators.trades import notional
 from wickline.schemas import UNIQUE_TRADE
-from wickline.streaming.progress import count_written
 from wickline.streaming.runner import start_appending, start_batches
 from wickline.streaming.store import Store
 from wickline.streaming.trades import UNIQUE_TRADES, allow_lateness, trade_time, unique_trades
@@ -144,5 +143,5 @@ def outsized_trades(trades: DataFrame, detector: Detector = Detector()) -> DataF
 def _start_upserting(store: Store, rows: DataFrame, job: str, kind: ResultKind) -> StreamingQuery:
     # In a stream this is the batch's saved start time, so a replay stamps the same instant.
     stamped = rows.withColumn("batch_time", F.current_timestamp())
-    counted = count_written(stamped, ~is_withdrawn(rows))
-    return start_batches(counted, job, store.settings, store.sink(kind).write_batch, "update")
+    write = store.sink(kind).write_batch
+    return start_batches(stamped, job, store.settings, write, "update", ~is_withdrawn(rows))

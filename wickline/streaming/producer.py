@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.operators.trades import encode_trades
 from wickline.sinks.tables import Batch
 from wickline.sources.recordings import replayable_trades
 from wickline.sources.topics import Topic
@@ -20,17 +19,16 @@ RECEIPT_ORDER = ("received_at", "message_id", "entry_no")
 def start_producer(store: Store, venue_messages: DataFrame) -> StreamingQuery:
     """Publish the valid trades in a stream of landed messages, each symbol in order of receipt."""
     trades = normalize_venues(venue_messages, store.settings.sources)
-    messages = encode_trades(trades).select(*RECEIPT_ORDER, "msg_key", "msg_value")
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
             store.topic.publish(rows, RECEIPT_ORDER, batch)
 
-    return start_batches(messages, "producer", store.settings, publish)
+    return start_batches(trades, "producer", store.settings, publish)
 
 
 def replay(topic: Topic, lines: DataFrame, symbols: DataFrame) -> DataFrame:
     """Publish the recorded trades of ``symbols`` in event-time order, and return them."""
     trades = replayable_trades(lines, symbols)
-    topic.publish(encode_trades(trades), ["trade_ts", "file_name", "row_no"])
+    topic.publish(trades, ["trade_ts", "file_name", "row_no"])
     return trades

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from wickline.functions.times import MINUTE
+from wickline.functions.times import SECOND
 from wickline.schemas import INSTANT, NUMBER, TEXT, WHOLE, struct_of
 from wickline.sinks.tables import AppendTable
-from wickline.streaming.runner import job_name
+from wickline.streaming.runner import WRITTEN, job_name
 from wickline.streaming.store import Store
 
 PROGRESS = struct_of(
@@ -30,12 +28,6 @@ PROGRESS = struct_of(
     duration_ms=WHOLE,
     rows_per_sec=NUMBER,
 )
-_WRITTEN = "written"
-
-
-def count_written(rows: DataFrame, is_written: Column) -> DataFrame:
-    """Count a stream's output rows on their way to the sink, which takes no extra pass."""
-    return rows.observe(_WRITTEN, F.count_if(is_written).alias("rows"))
 
 
 def progress_table(store: Store) -> AppendTable:
@@ -43,38 +35,42 @@ def progress_table(store: Store) -> AppendTable:
 
 
 class ProgressRecorder:
-    """Notes each finished micro-batch of some queries once, and writes the notes in bulk."""
+    """Appends each finished micro-batch of some queries to a table once.
+
+    Spark remembers a query's last 100 batches, so ``every`` must be shorter than that many take.
+    """
 
     def __init__(
-        self, table: AppendTable, queries: Sequence[StreamingQuery], every: timedelta = MINUTE
+        self, table: AppendTable, queries: Sequence[StreamingQuery], every: timedelta = 30 * SECOND
     ) -> None:
         self._table, self._queries, self._every = table, queries, every
         self._last_noted: dict[str, int] = {}
-        self._notes: list[dict] = []
         self._written_at = time.monotonic()
 
-    def poll(self) -> None:
-        for query in self._queries:
-            job = job_name(query)
-            for progress in query.recentProgress:
-                # An idle query reports too, under the number of the batch it hasn't run yet.
-                ran = "addBatch" in progress.durationMs
-                if ran and progress.batchId > self._last_noted.get(job, -1):
-                    self._last_noted[job] = progress.batchId
-                    self._notes.append(_describe(job, progress))
+    def flush_if_due(self) -> None:
         if time.monotonic() - self._written_at >= self._every.total_seconds():
             self.flush()
 
     def flush(self) -> None:
-        if self._notes:
-            notes = self._table.spark.createDataFrame(pa.Table.from_pylist(self._notes))
-            self._table.append(notes.hint("rebalance"))
-        self._notes, self._written_at = [], time.monotonic()
+        notes = [note for query in self._queries for note in self._new_batches(query)]
+        if notes:
+            rows = self._table.spark.createDataFrame(pa.Table.from_pylist(notes))
+            self._table.append(rows.hint("rebalance"))
+        self._written_at = time.monotonic()
+
+    def _new_batches(self, query: StreamingQuery) -> Iterator[dict]:
+        job = job_name(query)
+        for progress in query.recentProgress:
+            # An idle query reports too, under the number of the batch it hasn't run yet.
+            ran = "addBatch" in progress.durationMs
+            if ran and progress.batchId > self._last_noted.get(job, -1):
+                self._last_noted[job] = progress.batchId
+                yield _describe(job, progress)
 
 
 def _describe(job: str, progress: StreamingQueryProgress) -> dict:
     states = progress.stateOperators
-    written = progress.observedMetrics.get(_WRITTEN)
+    written = progress.observedMetrics.get(WRITTEN)
     return {
         "job": job,
         "batch_id": progress.batchId,

@@ -9,7 +9,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wickline.functions.times import interval
@@ -19,6 +20,9 @@ from wickline.storage import Location, runs_locally
 
 log = logging.getLogger(__name__)
 
+# The metric under which each batch's progress reports its output ``rows``.
+WRITTEN = "written"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_RENAMES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -36,20 +40,24 @@ def start_batches(
     settings: Settings,
     write: Callable[[DataFrame, Batch], object],
     mode: str = "append",
+    is_written: Column | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch of ``rows`` to ``write``, which may see the last one again."""
+    """Hand each micro-batch of ``rows`` to ``write``, which may see the last one again.
+
+    The job's progress counts all rows as written, or those for which ``is_written`` holds.
+    """
     writer = _writer_name(rows.sparkSession, job, settings)
 
     def write_numbered(batch_rows: DataFrame, number: int) -> None:
         write(batch_rows, Batch(writer, number))
 
-    stream = rows.writeStream.outputMode(mode).foreachBatch(write_numbered)
+    stream = _counted(rows, is_written).writeStream.outputMode(mode).foreachBatch(write_numbered)
     return _start(rows.sparkSession, stream.queryName(writer), job, settings)
 
 
 def start_appending(rows: DataFrame, job: str, settings: Settings) -> StreamingQuery:
     """Append ``rows`` exactly once to the table named after the job, by Spark's own file sink."""
-    stream = rows.writeStream.format("parquet").option("path", settings.path(job))
+    stream = _counted(rows).writeStream.format("parquet").option("path", settings.path(job))
     writer = _writer_name(rows.sparkSession, job, settings)
     return _start(rows.sparkSession, stream.queryName(writer), job, settings)
 
@@ -78,6 +86,12 @@ def supervise(*queries: StreamingQuery, on_poll: Callable[[], object] = lambda:
                 query.stop()
 
 
+def _counted(rows: DataFrame, is_written: Column | None = None) -> DataFrame:
+    """Count a stream's output rows on their way to the sink, which takes no extra pass."""
+    count = F.count("*") if is_written is None else F.count_if(is_written)
+    return rows.observe(WRITTEN, count.alias("rows"))
+
+
 def _start(
     spark: SparkSession, stream: DataStreamWriter, job: str, settings: Settings
 ) -> StreamingQuery:

@@ -68,7 +68,7 @@ def run_service(store: Store, jobs: Sequence[str] = ()) -> None:
     recorded = queries if store.settings.progress_enabled else []
     recorder = ProgressRecorder(progress_table(store), recorded)
     try:
-        supervise(*queries, on_poll=recorder.poll)
+        supervise(*queries, on_poll=recorder.flush_if_due)
     finally:
         recorder.flush()
 
