@@ -6,10 +6,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import at, candle, frame_of, trade, trades_of, values_of
+from tests.support import at, candle, frame_of, trade, values_of
 from wickline.operators.changes import CANDLES
 from wickline.operators.trades import decode_messages
-from wickline.schemas import STORED_CANDLE, WHOLE, struct_of
+from wickline.schemas import STORED_CANDLE, TRADE, WHOLE, struct_of
 from wickline.sinks.tables import AppendTable, Batch, KeyedTable, Periods, SnapshotTable
 from wickline.sources.topics import FileTopic
 
@@ -121,7 +121,8 @@ def test_a_file_topic_keeps_each_symbols_order_in_gapless_offsets(sliced_spark,
     trades = [trade(str(n), n, symbol="HOT" if n % 3 else f"S{n % 21}") for n in range(300)]
     topic = FileTopic(sliced_spark, str(tmp_path), partitions=4)
     for number, part in [(0, trades[:200]), (1, trades[200:]), (1, trades[200:])]:
-        topic.publish(trades_of(sliced_spark, part[::-1]), ["trade_ts"], Batch("producer", number))
+        backwards = frame_of(sliced_spark, reversed(part), TRADE)
+        topic.publish(backwards, ["trade_ts"], Batch("producer", number))
 
     stored = decode_messages(topic.read()).withColumn("id", F.col("trade_id").cast("int"))
     assert values_of(stored, "id") == list(range(300))

@@ -14,8 +14,9 @@ from wickline.operators.trades import (
     encode_trades,
     recover_quoted_amounts,
 )
-from wickline.sources.recordings import read_lines, replayable_trades
+from wickline.sources.recordings import read_lines
 from wickline.sources.venues import normalize_venues
+from wickline.streaming.producer import replay
 
 
 def decoded(spark, *values):
@@ -113,12 +114,14 @@ def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, tmp_path):
     assert read_lines(session, str(tmp_path / "absent.jsonl")).count() == 0
 
 
-def test_recordings_are_replayed_in_event_time_order_for_subscribed_symbols(spark, tmp_path):
+def test_recordings_of_subscribed_symbols_are_replayed_in_time_order(spark, make_store, tmp_path):
     recorded = [trade("late", 9), trade("other", symbol="SOL-USD"), trade("early", 1, price="7")]
     (tmp_path / "day.jsonl").write_text("\n\n".join(map(json.dumps, recorded)) + '\n{"cut":')
     symbols = frame_of(spark, [{"symbol": "btcusd"}, {"symbol": "BTC/USD"}], "symbol string")
-    trades = replayable_trades(read_lines(spark, str(tmp_path)), symbols)
+    topic = make_store().topic
+    trades = replay(topic, read_lines(spark, str(tmp_path / "day.jsonl")), symbols)
     assert values_of(trades, "row_no", "line_no", "trade_id", "price") == [
         (1, 5, "synthetic:early", 7.0),
         (2, 1, "synthetic:late", 100.0),
     ]
+    assert values_of(decode_messages(topic.read()), "kafka_offset", "price") == [(0, 7), (1, 100)]

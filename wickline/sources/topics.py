@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.ordering import number_rows
 from wickline.operators.trades import encode_trades
-from wickline.schemas import TOPIC_MESSAGE
+from wickline.schemas import TOPIC_MESSAGE, TRADE
 from wickline.sinks.tables import AppendTable, Batch
 
 
@@ -40,8 +40,11 @@ class FileTopic:
         head = self.table.head()
         if head.holds(batch):
             return
-        keyed = trades.withColumn("_partition", F.pmod(F.hash("symbol"), F.lit(self.partitions)))
-        numbered = number_rows(keyed, ["_partition", *order])
+        ranks = {
+            "_partition": F.pmod(F.hash("symbol"), F.lit(self.partitions)),
+            **{f"_by_{name}": F.col(name) for name in order},
+        }
+        numbered = number_rows(trades.withColumns(ranks).select(*ranks, *TRADE.names), list(ranks))
         sizes = dict(numbered.groupBy("_partition").count().collect())
 
         # Each partition's run of row numbers is moved to where its offsets left off.
