@@ -14,6 +14,7 @@ from tests.support import (
     assert_same_rows,
     at,
     deliver,
+    frame_of,
     land,
     millis,
     rows_of,
@@ -26,9 +27,10 @@ from wickline.operators.anomalies import build_anomalies
 from wickline.operators.candles import build_candles
 from wickline.operators.changes import ANOMALIES, CANDLES
 from wickline.operators.trades import decode_messages
-from wickline.schemas import VENUE_MESSAGE
+from wickline.schemas import TRADE, VENUE_MESSAGE
 from wickline.sources.frames import alert_log
 from wickline.sources.tables import stream_parquet
+from wickline.sources.topics import FileTopic
 from wickline.streaming import ingest, market
 from wickline.streaming.producer import start_producer
 from wickline.streaming.runner import JobFailed, supervise
@@ -191,6 +193,16 @@ def test_a_trade_from_the_future_can_be_kept_from_making_the_others_late(make_st
     assert values_of(store.appended(UNIQUE_TRADES), "trade_id") == ["a", "b"]
 
 
+def test_a_backlog_published_at_once_is_not_made_late_by_a_small_intake(make_store, sliced_spark):
+    store = make_store(intake=1)
+    trades = [trade(f"t{n}", 20 * n, symbol=f"S{n % 9}") for n in range(180)]
+    topic = FileTopic(sliced_spark, store.settings.path("topic"))
+    topic.publish(frame_of(sliced_spark, trades, TRADE), ["trade_ts"])
+    assert len(topic.read().inputFiles()) == 8
+    drain(start_unique_trades, store)
+    assert store.appended(UNIQUE_TRADES).count() == len(trades)
+
+
 def test_a_task_passes_on_only_the_newest_copy_of_an_id(spark):
     copies = [trade("stuck", seconds % 500) for seconds in range(600)]
     thinned = thin_out_resends(trades_of(spark, [*copies, trade("other")]).coalesce(1))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -35,6 +35,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def number_at(numbers: Mapping[int, int], index: Column) -> Column:
+    """Look up whole numbers by a small index. They enter the plan as a single constant."""
+    listed = ",".join(str(numbers.get(place, 0)) for place in range(max(numbers, default=0) + 1))
+    return F.get(F.split(F.lit(listed), ",").cast("array<long>"), index)
+
+
 def parse_number(text: Column | str) -> Column:
     """Decimal text as a double, else null. A bare cast would also take ``1f`` and ``NaN``."""
     return F.when(_column(text).rlike(_DECIMAL), _column(text).try_cast("double"))

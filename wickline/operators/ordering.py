@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.numbers import number_at
 from wickline.storage import checkpointed
 
 SLICE = "_slice"
+PLACE = "_place"
 
 Order = Sequence[Column | str]
 
@@ -49,34 +51,31 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpointed(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
+def in_sorted_slices(rows: DataFrame, order: Order, within: Order) -> DataFrame:
+    """`in_slices`, with each slice sorted by ``within`` and a `PLACE` that rises by 1 along it."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*within)
+    marks = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
+    return checkpointed(ordered.withColumns(marks))
+
+
 def number_rows(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Put ``row_no`` first: the place from 1 by ``order`` within ``keys``, which can't be null.
 
     Rows are counted within even slices, and each slice is then shifted by the sizes of the
-    earlier ones.
+    earlier ones. Without keys that is one number per shuffle partition, which needs no join.
     """
-    placed = checkpointed(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns({SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    placed = in_sorted_slices(rows, [*keys, *order], within=[*keys, *order])
     slices = placed.groupBy(*keys, SLICE).agg(
-        F.count("*").alias("_size"), F.max("_place").alias("_last")
+        F.count("*").alias("_size"), F.max(PLACE).alias("_last")
     )
     if keys:
         reached = F.sum("_size").over(Window.partitionBy(*keys).orderBy(SLICE))
         shifts = slices.select(*keys, SLICE, (reached - F.col("_last")).alias("_shift"))
         shifted = placed.join(shifts, [*keys, SLICE])
     else:
-        shifted = placed.withColumn("_shift", _shift_of_slice(slices))
-    return shifted.select((F.col("_place") + F.col("_shift")).alias("row_no"), *rows.columns)
-
-
-def _shift_of_slice(slices: DataFrame) -> Column:
-    """Without keys there is one shift per shuffle partition at most, so they fit in the plan."""
-    shifts, reached = {}, 0
-    for number, size, last in sorted(slices.collect()):
-        reached += size
-        shifts[number] = reached - last
-    listed = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
-    return F.get(F.expr(f"array({listed})"), SLICE)
+        by_slice, total = {}, 0
+        for number, size, last in sorted(slices.collect()):
+            total += size
+            by_slice[number] = total - last
+        shifted = placed.withColumn("_shift", number_at(by_slice, F.col(SLICE)))
+    return shifted.select((F.col(PLACE) + F.col("_shift")).alias("row_no"), *rows.columns)

@@ -135,16 +135,25 @@ class AppendTable(ParquetTable):
         return stream_parquet(self.spark, self.schema, self.location.path, intake)
 
     def append(
-        self, rows: DataFrame, batch: Batch | None = None, marks: Mapping[str, int] | None = None
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        marks: Mapping[str, int] | None = None,
+        in_order: bool = False,
     ) -> int:
-        """Add ``rows`` unless ``batch`` is in already; return how many were added."""
+        """Add ``rows`` unless ``batch`` is in already; return how many were added.
+
+        With ``in_order``, streams take the partitions of ``rows`` from the first to the last.
+        """
         head = self.head()
         if head.holds(batch):
             return 0
         with draft_in(self.location) as draft:
-            data = (draft / "data").path
-            self._conformed(rows).write.parquet(data)
-            added = read_parquet(self.spark, self.schema, data).count()
+            data = draft / "data"
+            self._conformed(rows).write.parquet(data.path)
+            if in_order:
+                data.date_by_name("part-*")
+            added = read_parquet(self.spark, self.schema, data.path).count()
             if added:
                 self._publish(draft, head.after(batch, {**head.marks, **(marks or {})}))
         return added

@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators.ordering import number_rows
+from wickline.functions.numbers import number_at
+from wickline.operators.ordering import PLACE, SLICE, in_sorted_slices
 from wickline.operators.trades import encode_trades
-from wickline.schemas import TOPIC_MESSAGE, TRADE
+from wickline.schemas import TOPIC_MESSAGE
 from wickline.sinks.tables import AppendTable, Batch
 
 
@@ -34,35 +35,32 @@ class FileTopic:
     def publish(self, trades: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
         """Append a message per trade, so that each symbol's offsets rise along ``order``.
 
-        A symbol stays in one partition, but the order lies in the offsets rather than in the
-        files, so any number of tasks can write a hot symbol. ``trades`` is evaluated twice.
+        Each task writes one stretch of ``order`` for all partitions. Many tasks thus share a hot
+        symbol, and a stream that takes a few files at a time sees all partitions advance together
+        instead of one making the others late. ``trades`` is evaluated twice.
         """
         head = self.table.head()
         if head.holds(batch):
             return
-        ranks = {
-            "_partition": F.pmod(F.hash("symbol"), F.lit(self.partitions)),
-            **{f"_by_{name}": F.col(name) for name in order},
+        keyed = trades.withColumn("_partition", F.pmod(F.hash("symbol"), F.lit(self.partitions)))
+        placed = in_sorted_slices(keyed, order, within=["_partition", *order])
+
+        # One run of places per task and partition; each goes on where its partition left off.
+        run = F.col(SLICE) * self.partitions + F.col("_partition")
+        runs = placed.groupBy(run, "_partition").agg(F.min(PLACE), F.count("*")).collect()
+        shifts, next_offsets = {}, dict(head.marks)
+        for number, partition, first_place, size in sorted(runs):
+            start = next_offsets.get(str(partition), 0)
+            shifts[number], next_offsets[str(partition)] = start - first_place, start + size
+
+        stamps = {
+            "kafka_partition": F.col("_partition"),
+            "kafka_offset": F.col(PLACE) + number_at(shifts, run),
+            "kafka_topic": F.lit(self.name),
+            "kafka_timestamp": F.current_timestamp(),
         }
-        numbered = number_rows(trades.withColumns(ranks).select(*ranks, *TRADE.names), list(ranks))
-        sizes = dict(numbered.groupBy("_partition").count().collect())
-
-        # Each partition's run of row numbers is moved to where its offsets left off.
-        shifts, ends, earlier = [], {}, 0
-        for number in range(self.partitions):
-            start, size = head.marks.get(str(number), 0), sizes.get(number, 0)
-            shifts.append(start - earlier - 1)
-            ends[str(number)] = start + size
-            earlier += size
-        stamped = encode_trades(numbered).select(
-            F.col("_partition").alias("kafka_partition"),
-            (F.col("row_no") + F.get(F.lit(shifts), "_partition")).alias("kafka_offset"),
-            F.lit(self.name).alias("kafka_topic"),
-            F.current_timestamp().alias("kafka_timestamp"),
-            "msg_key",
-            "msg_value",
-        )
-        self.table.append(stamped, batch, marks=ends)
+        messages = encode_trades(placed).withColumns(stamps)
+        self.table.append(messages, batch, marks=next_offsets, in_order=True)
 
 
 @dataclass(frozen=True)

@@ -54,6 +54,12 @@ class Location:
         entries = self._matching(pattern)
         return entries[-1].getPath().getName() if entries else None
 
+    def date_by_name(self, pattern: str) -> None:
+        """Make the matching files' times rise with their names; streams take the oldest first."""
+        entries = self._matching(pattern)
+        for place, entry in enumerate(entries):
+            self._files.setTimes(entry.getPath(), entries[0].getModificationTime() + place, -1)
+
     def read_text(self) -> str:
         with closing(self._files.open(self._handle)) as stream:
             return bytes(stream.readAllBytes()).decode()
