@@ -11,6 +11,7 @@ from wickline.plans.catalog import JOBS
 from wickline.streaming.progress import progress_table
 from wickline.streaming.runner import JobFailed, job_name, supervise
 from wickline.streaming.service import STREAMING_JOBS, output_counts, run_service, start_service
+from wickline.streaming.terminal import ANOMALY_FEED, CHARTS, WATCHLIST
 
 
 def test_each_batch_is_recorded_and_a_second_start_changes_nothing(make_store):
@@ -63,6 +64,20 @@ def test_a_triggered_job_picks_up_what_lands_while_it_runs(make_store):
         query.stop()
 
 
+def test_all_jobs_run_together_and_those_that_follow_others_catch_up(make_store):
+    store = make_store(feed_enabled=True, progress_enabled=True)
+    usual = [trade(f"t{n}", n, price=100.0 + n % 3) for n in range(20)]
+    deliver(store, *usual, trade("outsized", 61, quantity=90.0), trade("much later", 3600))
+    run_service(store, list(STREAMING_JOBS))
+    run_service(store, ["trade_alerts", "watchlist", "charts", "anomaly_feed"])
+    assert values_of(store.appended("trade_alerts"), "trade_id") == ["outsized"]
+    sizes = [view.table(store).read().count() for view in (WATCHLIST, CHARTS, ANOMALY_FEED)]
+    assert sizes == [1, 3, 4]
+    written = dict(progress_table(store).read().groupBy("job").sum("rows_written").collect())
+    appended = {"closed_candles": 2, "closed_anomalies": 4, "bursts": 2, "unique_trades": 22}
+    assert appended.items() <= written.items()
+
+
 def test_one_failing_job_ends_the_service(make_store, monkeypatch):
     store = make_store(trigger=100 * MILLISECOND)
     deliver(store, trade("a"))
@@ -79,6 +94,8 @@ def test_no_job_is_left_running_if_one_cannot_start(make_store, monkeypatch):
         start_service(store)
     with pytest.raises(ValueError, match="candels"):
         start_service(store, ["raw_trades", "candels"])
+    with pytest.raises(ValueError, match="feed_enabled"):
+        start_service(store, ["raw_trades", "watchlist"])
     assert not store.spark.streams.active
 
 

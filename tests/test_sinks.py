@@ -27,8 +27,9 @@ def staged(batch_id: int, symbol: str, zscore: float) -> dict:
     return anomaly(symbol, 0, zscore, **batch)
 
 
+UNSCORED = {**staged(0, "ALL EQUAL", 0.0), "stddev": None, "zscore": None}
 BATCHES = [
-    [staged(0, "KEPT", 3.5), staged(0, "CLEARED", 4.0), staged(0, "NEVER", 1.0)],
+    [staged(0, "KEPT", 3.5), staged(0, "CLEARED", 4.0), staged(0, "NEVER", 1.0), UNSCORED],
     [staged(1, "KEPT", 5.0), staged(1, "CLEARED", 2.0), staged(1, "NEW", 6.0)],
 ]
 OUTCOME = [("KEPT", 5.0, at(0), at(1)), ("NEW", 6.0, at(1), at(1))]

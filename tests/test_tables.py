@@ -53,6 +53,13 @@ def test_a_time_range_opens_only_its_own_periods(spark, tmp_path, candles):
     assert len(chosen.inputFiles()) == 1
 
 
+def test_a_table_of_hours_is_not_merged_by_days_which_would_double_keys(spark, tmp_path, candles):
+    hourly_table(spark, tmp_path).upsert(candles(candle("A", 0)))
+    by_days = KeyedTable(spark, str(tmp_path), STORED_CANDLE, CANDLES.keys)
+    with pytest.raises(ValueError, match="periods"):
+        by_days.upsert(candles(candle("A", 0)))
+
+
 def test_replays_and_empty_batches_leave_no_trace(spark, tmp_path, candles):
     table = hourly_table(spark, tmp_path)
     table.upsert(candles(candle("A", 0)), Batch("job", 5))

@@ -22,6 +22,7 @@ _SQL_TYPES = {
     schemas.INSTANT: "TIMESTAMP",
     schemas.FLAG: "BOOLEAN",
 }
+_POSTGRES_TYPES = {**_SQL_TYPES, schemas.TEXT: "TEXT", schemas.INSTANT: "TIMESTAMPTZ"}
 _TIME = "window_start"
 _LEDGER = schemas.struct_of(writer=schemas.TEXT, batch_number=schemas.WHOLE)
 
@@ -113,9 +114,11 @@ class JdbcTable:
             yield f"INSERT INTO {self._ledger} VALUES (?, ?)", batch.writer, batch.number
 
     def _create(self, table: str, schema: StructType, keys: Sequence[str] = ()) -> None:
-        parts = [f'"{column.name}" {_SQL_TYPES[column.dataType]} NOT NULL' for column in schema]
+        """Only a staging table has no keys. It admits nulls, which a withdrawn row may have."""
+        types = _POSTGRES_TYPES if self.url.startswith("jdbc:postgresql:") else _SQL_TYPES
+        parts = [f'"{column.name}" {types[column.dataType]}' for column in schema]
         if keys:
-            parts.append(f"PRIMARY KEY ({_quoted(keys)})")
+            parts = [*(f"{part} NOT NULL" for part in parts), f"PRIMARY KEY ({_quoted(keys)})"]
         with self._transaction() as connection:
             catalog = connection.getMetaData()
             listed = table.upper() if catalog.storesUpperCaseIdentifiers() else table

@@ -25,6 +25,7 @@ from wickline.storage import Draft, Location, draft_in
 RETAINED_COMMITS = 120
 
 _MANIFEST = "_manifest.json"
+_NO_TIME = "unknown"
 
 
 @dataclass(frozen=True)
@@ -65,11 +66,14 @@ class Periods:
         if self.hourly:
             hour = F.floor(micros_between(floor_time(self.time, DAY), self.time) / micros(HOUR))
             label = F.concat(label, F.lit("T"), F.lpad(hour.cast("string"), 2, "0"))
-        return F.coalesce(label, F.lit("unknown"))
+        return F.coalesce(label, F.lit(_NO_TIME))
 
     def label_of(self, moment: datetime) -> str:
         return moment.astimezone(UTC).strftime("%Y-%m-%dT%H" if self.hourly else "%Y-%m-%d")
 
+    def could_give(self, label: str) -> bool:
+        return label == _NO_TIME or ("T" in label) == self.hourly
+
 
 class ParquetTable:
     """What all three kinds of table share. A table that was never written has no rows."""
@@ -247,6 +251,8 @@ class KeyedTable(ParquetTable):
         return {row[0] for row in rows.select(self.periods.label()).distinct().collect()}
 
     def _read_periods(self, head: Manifest, labels: Iterable[str]) -> DataFrame:
+        if not all(map(self.periods.could_give, head.marks)):
+            raise ValueError(f"{self.location.path} was written with periods of another length")
         paths = [
             f"{self._data_path(head.marks[label])}/{self.periods.name}={label}"
             for label in sorted(labels)

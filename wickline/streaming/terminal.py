@@ -49,6 +49,8 @@ class LiveView:
 
     def follow_feed(self, store: Store) -> StreamingQuery:
         """Begin with the store's serving table, and follow its change feed from that moment on."""
+        if not store.settings.feed_enabled:
+            raise ValueError(f"the {self.name} job needs feed_enabled")
         table, stored = self.table(store), store.serving_table(self.kind).read()
         if table.last_batch(_SEED) is None:
             # The seed is numbered by its newest write time, so that a restart finds the same cut.
