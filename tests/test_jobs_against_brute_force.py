@@ -2,15 +2,19 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from itertools import cycle
+from random import Random
 from statistics import fmean, stdev
 
 import pytest
 
-from tests.support import START, assert_same_rows, candle, frame_of, grouped, trade, trades_of
+from tests.support import START, assert_same_rows, at, candle, frame_of, grouped, trade, trades_of
 from wickline.analytics.clipping import clipped_outliers
 from wickline.analytics.valuation import asset_usd_rates
-from wickline.plans.statements import expand, statement
-from wickline.schemas import CANDLE, STORED_CANDLE
+from wickline.plans.statements import expand
+from wickline.schemas import CANDLE, INSTANT, STORED_CANDLE, WHOLE, struct_of
+from wickline.serving.api import chart_candles
+from wickline.serving.charts import advance_charts
 
 CLOSES = expand("SELECT symbol, window_start, close FROM {{positive_closes}} ORDER BY window_start")
 
@@ -98,24 +102,45 @@ def test_dollar_rates_along_a_long_chain_or_without_a_dollar(spark, anchor):
     assert_same_rows(asset_usd_rates(candles), rates_by_search(closes))
 
 
-def test_live_charts_equal_applying_the_frames_one_by_one(folder):
-    columns = ", ".join(CANDLE.names)
-    stored = folder.query(f"SELECT {columns} FROM candles ORDER BY window_start")
-    arrivals = folder.query(f"""
-        SELECT {columns} FROM ({statement("usable_frames")})
-        WHERE kind = 'candle' ORDER BY received_at, frame_id
-    """)
-    charts = {symbol: rows[-300:] for symbol, rows in grouped(stored, "symbol").items()}
+def charts_one_by_one(stored: list[dict], arrivals: list[dict], bars: int) -> list[dict]:
+    charts = {symbol: rows[-bars:] for symbol, rows in grouped(stored, "symbol").items()}
     for row in arrivals:
         chart = charts.setdefault(row["symbol"], [])
         seconds = [int(bar["window_start"].timestamp()) for bar in [*chart, row]]
         place = seconds.index(seconds[-1])
         chart[place : place + 1] = [row]
-        del chart[:-300]
-    expected = [{"row_no": n, **bar} for each in charts.values() for n, bar in enumerate(each, 1)]
+        del chart[:-bars]
+    return [
+        {"row_no": row_no, **{name: bar[name] for name in CANDLE.names}}
+        for chart in charts.values()
+        for row_no, bar in enumerate(chart, start=1)
+    ]
+
+
+def test_live_charts_equal_applying_the_frames_one_by_one(folder):
+    stored = folder.query("FROM candles ORDER BY window_start")
+    sql = "FROM {{usable_frames}} WHERE kind = 'candle' ORDER BY received_at, frame_id"
+    expected = charts_one_by_one(stored, folder.query(expand(sql)), bars=300)
     assert_same_rows(folder.run("live_candle_buffer"), expected)
 
 
+def test_short_charts_whose_bars_are_pushed_out_and_return_within_a_minute(spark):
+    session, random = spark.newSession(), Random(2)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    symbols = [f"S{number}" for number in range(300)]
+    # The first two stored candles share a second, so an arrival could replace either.
+    stored = [candle(symbol, minute) for symbol in symbols[50:] for minute in (0, 0.01, 1)]
+    arrivals = [
+        candle(symbol, random.randrange(windows), float(n), received_at=at(n // 2 * 9), frame_id=n)
+        for symbol, windows in zip(symbols, cycle([2, 3, 4, 6]))
+        for n in range(random.randrange(25))
+    ]
+    charts = chart_candles(frame_of(session, stored, CANDLE), bars=3)
+    arrived = frame_of(session, arrivals, struct_of(CANDLE, received_at=INSTANT, frame_id=WHOLE))
+    expected = charts_one_by_one(stored, arrivals, bars=3)
+    assert_same_rows(advance_charts(charts, arrived, bars=3), expected)
+
+
 def assert_sketched(samples: list[dict], size: int, picked: list[float], largest: float) -> None:
     values = sorted(row["value"] for row in samples)
     assert (size, largest) == (len(values), values[-1])

@@ -1,20 +1,16 @@
-"""How the terminal's watchlist, charts and anomaly feed change when rows arrive.
+"""How the terminal's watchlist and anomaly feed change when rows arrive.
 
-All three go by order of arrival, not by event time. Rows that came from storage have no
-arrival, and so count as the earliest.
+Both go by order of arrival, not by event time. Rows that came from storage have no arrival, and
+so count as the earliest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.operators.ordering import SLICE, in_slices, last_per_key, number_rows, top_rows
+from wickline.operators.ordering import last_per_key, number_rows, top_rows
 from wickline.schemas import ANOMALY, CANDLE, INSTANT, WHOLE, struct_of
 from wickline.serving import api
 from wickline.sources.frames import ARRIVAL
@@ -26,7 +22,6 @@ _PLACED = struct_of(row_no=WHOLE)
 _SUMMARY = StructType([CANDLE[name] for name in ("symbol", *api.SUMMARY_VALUES)])
 
 WATCHLIST_ROW = struct_of(_SUMMARY, _ARRIVED)
-CHART_ROW = struct_of(_PLACED, CANDLE)
 FEED_ROW = struct_of(_PLACED, ANOMALY, _ARRIVED)
 
 
@@ -60,72 +55,5 @@ def advance_anomaly_feed(
     return top_rows(entries, newest_first, length).select(*FEED_ROW.names)
 
 
-def seed_charts(candles: DataFrame) -> DataFrame:
-    return api.chart_candles(candles)
-
-
-def advance_charts(charts: DataFrame, arrivals: DataFrame, bars: int = api.CHART_BARS) -> DataFrame:
-    """An arrival replaces the bar of its second, or goes to the end and pushes out the first.
-
-    Whether a window is still shown depends on all earlier arrivals, so a symbol's arrivals are
-    applied in sequence. Spark sorts them, and they stream past a chart of ``bars`` rows.
-    """
-    steps = (
-        charts.unionByName(_last_of_each_run(arrivals), allowMissingColumns=True)
-        .repartition("symbol")
-        .sortWithinPartitions("symbol", *ARRIVAL, "row_no")
-        .select(F.unix_seconds("window_start").alias("second"), *CHART_ROW.names)
-    )
-
-    # Nested, so that they travel with the task and executors don't need the package.
-    def chart_after(steps: Iterator[tuple]) -> list[int]:
-        """The positions of the rows that one symbol's chart ends up with."""
-        shown, slot_of = [], {}
-        for position, _, second, row_no in steps:
-            slot = slot_of.get(second)
-            is_shown = slot is not None and slot >= len(shown) - bars
-            if is_shown and row_no is None:
-                shown[slot] = position
-                continue
-            if not is_shown:
-                slot_of[second] = len(shown)
-            shown.append(position)
-        return shown[-bars:]
-
-    def apply_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Only the last symbol of an Arrow batch can go on in the next, so only it is held."""
-        held = None
-        for batch in batches:
-            rows = batch if held is None else pa.concat_batches([held, batch])
-            columns = (rows[name].to_pylist() for name in ("symbol", "second", "row_no"))
-            by_symbol = groupby(zip(range(rows.num_rows), *columns), key=lambda step: step[1])
-            kept = [chart_after(steps) for _, steps in by_symbol]
-            places = pa.array([place + 1 for chart in kept for place in range(len(chart))])
-            rows = rows.take([position for chart in kept for position in chart])
-            rows = rows.set_column(1, rows.schema.field("row_no"), places)
-            finished = rows.num_rows - len(kept[-1])
-            held = rows.slice(finished)
-            yield rows.slice(0, finished).drop_columns("second")
-        if held is not None:
-            yield held.drop_columns("second")
-
-    return steps.mapInArrow(apply_steps, CHART_ROW)
-
-
-def _last_of_each_run(arrivals: DataFrame) -> DataFrame:
-    """Drop the arrivals that the symbol's very next arrival replaces, which most are.
-
-    This runs on even slices of the arrivals, so many tasks share a hot symbol.
-    """
-    second = F.unix_seconds("window_start")
-    following = F.lead(second).over(Window.partitionBy("symbol", SLICE).orderBy(*ARRIVAL))
-    return (
-        in_slices(arrivals, ["symbol", *ARRIVAL])
-        .withColumn("replaced", following.eqNullSafe(second))
-        .where("NOT replaced")
-        .select(*arrivals.columns)
-    )
-
-
 def _never_arrived(rows: DataFrame) -> DataFrame:
     return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in _ARRIVED})

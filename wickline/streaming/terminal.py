@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wickline.operators.changes import ANOMALIES, CANDLES, LAST_WRITE, ResultKind
-from wickline.serving import live
+from wickline.serving import api, charts, live
 from wickline.sinks.tables import Batch, SnapshotTable
 from wickline.sources.frames import events_as_frames, frame_rows
 from wickline.streaming.runner import start_batches
@@ -64,7 +64,7 @@ class LiveView:
 WATCHLIST = LiveView(
     "watchlist", CANDLES, live.WATCHLIST_ROW, live.seed_watchlist, live.advance_watchlist
 )
-CHARTS = LiveView("charts", CANDLES, live.CHART_ROW, live.seed_charts, live.advance_charts)
+CHARTS = LiveView("charts", CANDLES, charts.CHART_ROW, api.chart_candles, charts.advance_charts)
 ANOMALY_FEED = LiveView(
     "anomaly_feed", ANOMALIES, live.FEED_ROW, live.seed_anomaly_feed, live.advance_anomaly_feed
 )
