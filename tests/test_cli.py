@@ -21,10 +21,11 @@ def settings(tmp_path) -> str:
 
 
 @pytest.fixture
-def saved(tmp_path):
+def saved(tmp_path_factory):
     def run(*words: str) -> list[dict]:
-        assert main([*words, "--save", str(tmp_path / words[0])]) == 0
-        return pq.read_table(tmp_path / words[0]).to_pylist()
+        result = tmp_path_factory.mktemp(words[0]) / "result"
+        assert main([*words, "--save", str(result)]) == 0
+        return pq.read_table(result).to_pylist()
 
     return run
 
@@ -55,6 +56,7 @@ def test_recorded_trades_become_served_results(settings, tmp_path, saved):
     assert [row["trade_count"] for row in saved("candles", settings, "btc-usd")] == [20, 1]
     assert [row["close"] for row in saved("summary", settings)] == [900]
     assert [row["value"] for row in saved("anomalies", settings)] == [900]
+    assert saved("anomalies", settings, "--since", "2025-03-10T00:01") == []
 
 
 def test_the_producer_publishes_only_the_set_sources(settings, edge_dir, tmp_path):

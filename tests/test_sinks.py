@@ -107,6 +107,7 @@ def test_a_database_table_is_read_over_several_connections(spark, database):
     rows = [candle("A", minute) for minute in range(-500, 500, 50)]
     table.upsert(frame_of(spark, rows, schemas.STORED_CANDLE))
     assert_same_rows(table.read(), rows)
+    assert values_of(table.read(START, at(3000)), "window_start") == [START, at(3000)]
     assert table.read().select(F.spark_partition_id()).distinct().count() == 3
 
 

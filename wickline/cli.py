@@ -107,19 +107,19 @@ def _status(arguments: Arguments) -> int:
 
 def _summary(arguments: Arguments) -> None:
     """Show each symbol's newest stored candle."""
-    candles = _store(arguments).serving_table(CANDLES).read()
+    candles = _store(arguments).serving_table(CANDLES).read(arguments.since)
     _report(api.ticker(candles).orderBy("symbol"), arguments)
 
 
 def _candles(arguments: Arguments) -> None:
     """Show the newest stored candles of one symbol."""
-    candles = _store(arguments).serving_table(CANDLES).read()
+    candles = _store(arguments).serving_table(CANDLES).read(arguments.since)
     _report(api.symbol_candles(candles, arguments.symbol, arguments.rows), arguments)
 
 
 def _anomalies(arguments: Arguments) -> None:
     """Show the newest stored anomalies."""
-    anomalies = _store(arguments).serving_table(ANOMALIES).read()
+    anomalies = _store(arguments).serving_table(ANOMALIES).read(arguments.since)
     _report(api.recent_anomalies(anomalies, arguments.rows), arguments)
 
 
@@ -157,20 +157,22 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    spark, settings, drain, report = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    spark, settings, drain, report, recent = shared
     spark.add_argument("--master", help="the cluster, unless spark-submit names it")
     spark.add_argument("--conf", type=_option, action="append", default=[], metavar="KEY=VALUE")
     settings.add_argument("settings", help="a TOML file")
     drain.add_argument("--drain", action="store_true", help="take all that waits at once and stop")
     report.add_argument("--rows", type=int, default=20, help="how many rows to show")
     report.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+    recent.add_argument("--since", type=_instant, help="leave older windows unread")
 
     parser = argparse.ArgumentParser(prog="wickline", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
-    def command(handler: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(handler: Callable, *groups: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = handler.__name__.lstrip("_"), handler.__doc__
-        added = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
+        added = commands.add_parser(name, parents=groups, help=purpose, description=purpose)
         added.set_defaults(command=handler)
         return added
 
@@ -190,8 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     command(_compact, spark, settings, report).add_argument("copy", help="the copy's folder")
     command(_status, spark, settings)
-    command(_summary, spark, settings, report)
-    command(_candles, spark, settings, report).add_argument("symbol")
-    command(_anomalies, spark, settings, report)
+    command(_summary, spark, settings, report, recent)
+    command(_candles, spark, settings, report, recent).add_argument("symbol")
+    command(_anomalies, spark, settings, report, recent)
     command(_lake, spark, report).add_argument("tables", nargs="+", help="the tables' folders")
     return parser

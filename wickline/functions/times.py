@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def in_range(instant: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether the instant lies from ``start`` to ``end``, both included; None sets no bound."""
+    from_start = F.lit(True) if start is None else F.col(instant) >= start
+    return from_start if end is None else from_start & (F.col(instant) <= end)
+
+
 def utc_date(instant: Column | str) -> Column:
     days = F.floor(F.unix_seconds(instant) / DAY.total_seconds())
     return F.date_from_unix_date(days.cast("int"))

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.times import DAY
+from wickline.functions.times import DAY, in_range
 from wickline.serving.api import recent_anomalies
 
 # Anomaly counts from which the alarm tile turns orange and red.
@@ -20,7 +20,7 @@ RED_FROM = 5
 
 def time_range(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Rows whose window starts in the range, both ends included. The filter reaches the scan."""
-    return rows.where(F.col("window_start").between(start, end))
+    return rows.where(in_range("window_start", start, end))
 
 
 def latest_close(candles: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ Delta commits without renaming folders, so this is the choice on object stores s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickline.functions.times import in_range
 from wickline.operators.changes import FIRST_WRITE, WITHDRAWN, is_withdrawn
 from wickline.sinks.tables import Batch
 from wickline.sources.tables import no_rows
@@ -25,8 +27,10 @@ class DeltaTable:
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         no_rows(spark, schema).write.format("delta").mode("ignore").save(path)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.format("delta").load(self.path)
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """All rows, or the results whose window starts from ``start`` to ``end``."""
+        rows = self.spark.read.format("delta").load(self.path)
+        return rows.where(in_range("window_start", start, end))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         return self.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(_oldest(rows))))

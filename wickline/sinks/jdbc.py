@@ -6,12 +6,14 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline import schemas
+from wickline.functions.times import in_range
 from wickline.operators.changes import FIRST_WRITE, WITHDRAWN, is_withdrawn
 from wickline.sinks.tables import Batch
 
@@ -55,16 +57,17 @@ class JdbcTable:
         self._create(name, schema, self.keys)
         self._create(self._ledger, _LEDGER, ["writer"])
 
-    def read(self) -> DataFrame:
-        """The whole table, with a stretch of its time for each connection."""
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """The rows from ``start`` to ``end``, with a stretch of time for each connection."""
         edges = f'SELECT MIN("{_TIME}"), MAX("{_TIME}") FROM {self.name}'
         with self._transaction() as connection:
             found = _prepared(connection, edges).executeQuery()
             found.next()
             bounds = {"lowerBound": found.getString(1), "upperBound": found.getString(2)}
-        if bounds["lowerBound"] is None:
-            return self._load()
-        return self._load(partitionColumn=_TIME, **bounds, **self._loading)
+        has_rows = any(bounds.values())
+        split = {"partitionColumn": _TIME, **bounds, **self._loading} if has_rows else {}
+        rows = self.spark.read.jdbc(self.url, self.name, properties={**self._properties, **split})
+        return rows.where(in_range(_TIME, start, end))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The rows from the oldest window of ``rows`` on; the database applies the filter."""
@@ -91,9 +94,6 @@ class JdbcTable:
         finally:
             self._execute([(f"DROP TABLE {staging}",)])
 
-    def _load(self, **options: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, self.name, properties={**self._properties, **options})
-
     def _merging(self, staging: str) -> Iterator[tuple]:
         same_key = " AND ".join(f'{staging}."{key}" = {self.name}."{key}"' for key in self.keys)
         columns = _quoted(self.schema.names)

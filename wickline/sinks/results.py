@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ class UpsertTable(Protocol):
 
     spark: SparkSession
 
-    def read(self) -> DataFrame: ...
+    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame: ...
 
     def read_near(self, rows: DataFrame) -> DataFrame: ...
 

@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.functions.times import DAY, HOUR, floor_time, micros, micros_between, utc_date
+from wickline.functions.times import (
+    DAY,
+    HOUR,
+    floor_time,
+    in_range,
+    micros,
+    micros_between,
+    utc_date,
+)
 from wickline.operators.changes import upsert_rows
 from wickline.sources.tables import read_parquet, stream_parquet
 from wickline.storage import Draft, Location, draft_in
@@ -211,15 +219,13 @@ class KeyedTable(ParquetTable):
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start`` to ``end``, both included. Other periods aren't even listed."""
-        head, time = self.head(), F.col(self.periods.time)
-        labels, wanted = set(head.marks), F.lit(True)
+        head = self.head()
+        labels = set(head.marks)
         if start is not None:
             labels = {label for label in labels if label >= self.periods.label_of(start)}
-            wanted &= time >= start
         if end is not None:
             labels = {label for label in labels if label <= self.periods.label_of(end)}
-            wanted &= time <= end
-        return self._read_periods(head, labels).where(wanted)
+        return self._read_periods(head, labels).where(in_range(self.periods.time, start, end))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The part of the table that can share keys with ``rows``."""
