@@ -50,9 +50,10 @@ def add_unseen_trades(table: AppendTable, records: DataFrame, batch: Batch | Non
         return table.append(offered, batch)
     with cached(offered):
         stored = table.read().select("trade_id")
-        if offered.count() <= BROADCAST_ROWS:
-            stored = stored.join(F.broadcast(offered.select("trade_id")), "trade_id", "left_semi")
-        return table.append(offered.join(stored, "trade_id", "left_anti"), batch)
+        if offered.count() > BROADCAST_ROWS:
+            return table.append(offered.join(stored, "trade_id", "left_anti"), batch)
+        seen = stored.join(F.broadcast(offered.select("trade_id")), "trade_id", "left_semi")
+        return table.append(offered.join(seen, "trade_id", "left_anti").hint("rebalance"), batch)
 
 
 def compact_raw_trades(raw_trades: DataFrame, path: str) -> DataFrame:
