@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import micros
 from wickline.operators.ordering import SLICE
+from wickline.storage import checkpointed
 
 BROADCAST_ROWS = 200_000
-SALTS = 64
+# A key with more rows than this is hot, and is cut into shares of about this many.
+ROWS_PER_SHARE = 50_000
+# Only the largest keys are listed. Any other holds under a ten-thousandth of the rows.
+MAX_HOT_KEYS = 10_000
 
 
 def lookup_join(
@@ -25,14 +29,23 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows with possibly hot ``keys`` to a table of ``lookup_rows`` rows, one per key.
 
-    A small lookup is broadcast. A larger one is repeated `SALTS` times, and every key's rows
-    are spread over those copies.
+    A small lookup is broadcast. For a larger one the rows are counted by key first. Only the
+    entries of hot keys are repeated, once per share of their rows; all others are joined once.
     """
+    keys = list(keys)
     if lookup_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), keys, how)
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SHARE).alias("_shares"))
+    hot = checkpointed(sizes.where("_shares > 1").orderBy(F.desc("_shares")).limit(MAX_HOT_KEYS))
+    shares = F.coalesce("_shares", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").withColumn("_salt", salt).drop("_shares")
+
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    spread = salted(rows, F.pmod(F.xxhash64(*hashable), shares))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def asof_join(
