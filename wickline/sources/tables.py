@@ -62,7 +62,7 @@ def stream_parquet(
         return reader.parquet(path)
     # Spark streams folders and patterns only, so name the file by a pattern of one choice.
     folder, separator, name = path.rpartition("/")
-    return _spread_lone_file(reader.parquet(f"{folder}{separator}{{{name}}}"), path)
+    return spread_lone_file(reader.parquet(f"{folder}{separator}{{{name}}}"), path)
 
 
 def read_table(
@@ -80,7 +80,7 @@ def read_to_parse(
 ) -> DataFrame:
     """`read_table` for a job that goes on to parse the JSON in every row."""
     rows = read_table(spark, data_dir, name, missing_ok)
-    return _spread_lone_file(rows, table_path(data_dir, name))
+    return spread_lone_file(rows, table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -88,7 +88,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, TABLES[name], table_path(data_dir, name))
 
 
-def _spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
+def spread_lone_file(rows: DataFrame, path: str) -> DataFrame:
     """Share a single modest file among the cores, since parsing costs far more than a shuffle.
 
     Spark splits Parquet only between row groups, and such a file often has just one. A folder, or

@@ -23,6 +23,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._files.makeQualified(self._handle).toUri().toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
@@ -65,9 +69,12 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         with closing(self._files.create(self._handle, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def _matching(self, pattern: str):
         return self._files.globStatus((self / pattern)._handle) or []
