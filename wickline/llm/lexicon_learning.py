@@ -20,16 +20,18 @@ from wickline.storage import checkpointed
 
 STEM_LENGTHS = (4, 5, 6, 7)
 LONGEST_WORD = 40
-# A term is chosen while it explains at least this many documents' worth of toxicity.
-_LEAST_GAIN = 0.4
+# More hits in one text count as this many, so that no single text decides on a term.
+_MOST_HITS = 10
+# A term is chosen while it gains this much: just over a first hit in each of two toxic texts.
+_LEAST_GAIN = 1.0
 
 
 @dataclass(frozen=True)
 class LexiconTraining:
     """The bounds of learning: on the labelled sample, and on the terms and phrases considered.
 
-    A term must occur in ``min_documents`` toxic texts, and at least ``min_precision`` of the
-    texts in which no exception excuses it must be toxic.
+    A term must occur in ``min_documents`` toxic texts, and at least ``min_precision`` of its
+    hits that no exception excuses must lie in toxic texts.
     """
 
     max_documents: int = 20_000
@@ -141,29 +143,32 @@ def _term_counts(sample: DataFrame, suspects: Lexicon) -> pa.Table:
 
 
 def _choose_terms(names: list[str], found: pa.Table, training: LexiconTraining) -> dict[str, float]:
-    """Greedy cover, in which every hit halves what is left to explain of a toxic text."""
+    """Choose greedily, for the greatest sum over the toxic texts of the logarithm of their hits.
+
+    A term's weight is its precision, reduced if only few texts vouch for it.
+    """
     lists = found["terms"].combine_chunks()
     owners, terms = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    counts = found["counts"].combine_chunks().flatten().to_numpy()
-    in_toxic = found["toxic"].to_numpy()[owners]
-    texts = np.bincount(terms, minlength=len(names))
+    counts = np.minimum(found["counts"].combine_chunks().flatten().to_numpy(), _MOST_HITS)
+    all_hits, in_toxic = np.bincount(terms, counts, len(names)), found["toxic"].to_numpy()[owners]
     owners, terms, counts = owners[in_toxic], terms[in_toxic], counts[in_toxic]
-    toxic = np.bincount(terms, minlength=len(names))
-    weights = np.where(toxic >= training.min_precision * texts, toxic / (texts + 1), 0)
+    precision = np.bincount(terms, counts, len(names)) / np.maximum(all_hits, 1)
+    texts = np.bincount(terms, minlength=len(names))
+    weights = np.where(precision >= training.min_precision, precision * texts / (texts + 1), 0)
 
     # Of equal gains, take the term that matches least: a whole word, or else the longest stem.
     narrowness = [(not name.endswith(STEM), len(name)) for name in names]
     by_narrowness = np.array(sorted(range(len(names)), key=narrowness.__getitem__, reverse=True))
-    unexplained, left_by, chosen = np.ones(len(found)), 0.5**counts, {}
+    hits, chosen = np.zeros(len(found)), {}
     while True:
-        explained = np.bincount(terms, unexplained[owners] * (1 - left_by), len(names))
+        explained = np.bincount(terms, np.log1p(counts / (1 + hits[owners])), len(names))
         gains = (weights * explained).round(9)
         best = by_narrowness[gains[by_narrowness].argmax()]
         if gains[best] < _LEAST_GAIN:
             return chosen
         term = names[best]
         chosen[term] = float(weights[best])
-        unexplained[owners[terms == best]] *= left_by[terms == best]
+        hits[owners[terms == best]] += counts[terms == best]
         weights[[name == term or _covers(name, term) or _covers(term, name) for name in names]] = 0
 
 
