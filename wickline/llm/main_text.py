@@ -18,6 +18,8 @@ from wickline.llm.html_blocks import HEADINGS, PROSE, Node, Page
 # The share of a paragraph's points that its parent, grandparent and so on receive.
 SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 COMMAS = ",،、，"
+# What text outside paragraph elements earns, and what a container marked as content starts with.
+LOOSE_TEXT_SHARE = 0.5
 CONTENT_POINTS = 25
 SIBLING_POINTS, SIBLING_SHARE = 10, 0.2
 MAX_LINK_DENSITY = 0.5
@@ -63,6 +65,7 @@ class _ScoredTree:
         points = Counter({n: CONTENT_POINTS for n in self.nodes if n.content and self._chars[n]})
         for node, text, _ in self.blocks:
             earned = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, COMMAS))
+            earned *= 1 if node.tag in PROSE else LOOSE_TEXT_SHARE
             holder = node if node in containers or node.content else node.parent
             for share, ancestor in zip(SHARES, _upwards(holder)):
                 points[ancestor] += share * earned
