@@ -2,10 +2,16 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import START, at, frame_of, millis, rows_of
-from wickline.functions.json import leading_object, object_text, whole_object
+from wickline.functions.json import (
+    leading_object,
+    object_text,
+    whole_object,
+    whole_object_with_lists,
+)
 from wickline.functions.numbers import is_non_negative, is_positive, parse_number, per_second
 from wickline.functions.symbols import binance_stream, is_pair, kraken_symbol, normalize_symbol
 from wickline.functions.times import DAY, floor_time, from_millis, parse_instant, utc_date
@@ -97,6 +103,15 @@ def test_trailing_text_is_ignored_by_one_reader_and_refused_by_the_other(spark):
     assert_maps(spark, leading["size"], {'{"size":2}': 2.0, '{"size":"2"}': None})
 
 
+@pytest.mark.parametrize("reader", [whole_object, whole_object_with_lists])
+def test_no_trailing_text_passes_for_part_of_a_whole_object(spark, reader):
+    schema = struct_of(id=TEXT, size=NUMBER)
+    objects = ['{"id":"a"}', '{"id":"a","size":"many"}']
+    endings = [',"x":1', ',"closed":true}', "]", "] more", "}", ",{}", ",", '],"x":[1']
+    followed = dict.fromkeys(text + ending for text in objects for ending in endings)
+    assert_maps(spark, reader(F.col(VALUE), schema)["id"], dict.fromkeys(objects, "a") | followed)
+
+
 def test_written_json_keeps_nulls_and_microseconds_in_utc(spark):
     cases = {at(0.000001): '{"value":"2025-03-10T00:00:00.000001+00:00"}', None: '{"value":null}'}
     assert_maps(spark, object_text(VALUE), cases, "timestamp")

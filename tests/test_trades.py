@@ -55,6 +55,16 @@ def test_dead_letters_keep_their_bytes_and_rejected_trades_are_not_among_them(sp
     assert [row["msg_value"] for row in rows_of(dead_letters(messages))] == [b"\xff\xfe", None]
 
 
+def test_an_object_that_breaks_off_within_a_value_is_a_dead_letter(spark):
+    start = b'{"trade_id":"a","symbol":"X","price":1,"quantity":1,"trade_ts":1741564800000,'
+    broken = [b'"side":{"a":}', b'"side":"a\\x}', b'"side":{"a" 1}}', b'"ingest_ts":[1,}']
+    complete = [b'"side":{"a":1}}', b'"ingest_ts":"soon"} and more', b'"misfit":"yes"}']
+    messages = decoded(spark, *(start + ending for ending in broken + complete))
+    assert values_of(dead_letters(messages), "kafka_offset") == [0, 1, 2, 3]
+    assert values_of(accepted_trades(messages), "kafka_offset") == [4, 5, 6]
+    assert values_of(classify(messages).where("NOT accepted"), "verdict") == ["malformed"] * 4
+
+
 def test_trades_survive_encoding_and_decoding_exactly(spark):
     trades = [trade('q"\\\n𝔸', price=0.1 + 0.2), trade("b", side=None, quantity=5e-324)]
     encoded = encode_trades(frame_of(spark, trades, schemas.TRADE)).select("msg_key", "msg_value")

@@ -37,7 +37,15 @@ def leading_object(text: Column, schema: StructType) -> Column:
     A numeric field of another JSON type is null, and a text field takes the value's JSON text.
     Without a complete object every field is null.
     """
-    return F.from_json(text, schema, {"allowNonNumericNumbers": "false"})
+
+    def checked(parsed: Column) -> Column:
+        # The reader takes a syntax error within a value for a type error, and keeps the fields
+        # before it. So the few misfits are checked again, for their syntax alone.
+        complete = parsed["misfit"].isNull() | F.isnotnull(F.json_object_keys(text))
+        return F.when(complete, parsed.dropFields("misfit"))
+
+    options = {"allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+    return using(F.from_json(text, struct_of(schema, misfit=TEXT), options), checked)
 
 
 def whole_object(text: Column, schema: StructType) -> Column:
@@ -46,13 +54,10 @@ def whole_object(text: Column, schema: StructType) -> Column:
     Fields are typed as in `leading_object`, except that doubles may be the text ``NaN`` or
     ``Infinity``, which is how JSON writers spell them.
     """
-
-    def checked(parsed: Column) -> Column:
-        # The reader takes some nested syntax errors for type errors, so a misfit is checked again.
-        well_formed = parsed["misfit"].isNull() | (F.json_array_length(_as_list(text)) == 1)
-        return F.when(parsed["closed"] & well_formed, parsed["body"])
-
-    return using(_enclosed(text, schema), checked)
+    return using(
+        _enclosed(text, schema),
+        lambda parsed: F.when(parsed["closed"] & _is_one_value(text), parsed["body"]),
+    )
 
 
 def whole_object_with_lists(text: Column, schema: StructType) -> Column:
@@ -62,12 +67,13 @@ def whole_object_with_lists(text: Column, schema: StructType) -> Column:
     are read again as a variant, which is slower but converts element by element.
     """
     salvaged = F.try_variant_get(F.try_parse_json(_as_list(text)), "$[0]", schema.simpleString())
-    return using(
-        _enclosed(text, schema),
-        lambda parsed: F.when(parsed["misfit"].isNotNull(), salvaged).when(
-            parsed["closed"], parsed["body"]
-        ),
-    )
+
+    def read(parsed: Column) -> Column:
+        body = F.when(parsed["misfit"].isNull(), parsed["body"]).otherwise(salvaged)
+        closed = F.coalesce(parsed["closed"], F.isnotnull(F.json_object_keys(_as_field(text))))
+        return F.when(closed & _is_one_value(text), body)
+
+    return using(_enclosed(text, schema), read)
 
 
 def object_text(*columns: Column | str) -> Column:
@@ -79,8 +85,16 @@ def _as_list(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
+def _as_field(text: Column) -> Column:
+    return F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Only white space may follow a value both in an object and in a list of one element."""
+    return F.json_array_length(_as_list(text)) == 1
+
+
 def _enclosed(text: Column, schema: StructType) -> Column:
-    """Parse ``text`` as a field of an outer object, so that trailing text is a syntax error."""
-    outer = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
+    """Parse ``text`` as a field of an outer object, where most trailing text is a syntax error."""
     outer_schema = struct_of(body=schema, closed=FLAG, misfit=TEXT)
-    return F.from_json(outer, outer_schema, {"columnNameOfCorruptRecord": "misfit"})
+    return F.from_json(_as_field(text), outer_schema, {"columnNameOfCorruptRecord": "misfit"})
