@@ -67,6 +67,16 @@ def test_forecast_never_looks_at_the_candle_itself_or_later_ones(spark):
     assert_same_rows(predictions(altered), predictions(history))
 
 
+def test_forecast_is_fitted_by_one_method_however_few_candles_it_learns_from(spark):
+    """Volume grows steadily, which a fit finds at once and no average of the past can."""
+    rows = [candle("A-USD", minute, volume=math.exp(minute / 10)) for minute in range(120)]
+    candles = frame_of(spark, rows, STORED_CANDLE)
+    for learned_from, change in [(0, 0), (1, 0.1), (99, 0.1), (101, 0.1)]:
+        forecast = forecast_volume(candles, cut=at(60 * (learned_from + 1)))
+        changes = forecast.selectExpr("round(predicted_log_volume - previous_log_volume, 6) AS c")
+        assert set(values_of(changes, "c")) == {change}
+
+
 def test_sides_are_inferred_for_all_trades_not_learned_from(folder):
     sql = """
         SELECT trade_id, symbol, if(side IN ('BUY', 'SELL'), side, NULL) AS known_side,
@@ -137,12 +147,31 @@ def test_market_types_use_as_many_clusters_as_there_are_distinct_symbols(spark,
     assert clusters <= {0, 1, 2, 3} and len(clusters) >= len(set(trade_counts))
 
 
-def test_every_candle_gets_one_finite_score_or_none(folder):
-    found = folder.run("learned_anomaly_scores")
-    keys = folder.query("SELECT symbol, window_start FROM candles")
-    assert_same_rows(found.select(["symbol", "window_start"]), keys)
-    assert all(0 <= score < math.inf for score in found["score"].drop_null().to_pylist())
-    assert sum(found["flagged"].to_pylist()) <= 0.02 * len(keys)
+def test_market_types_that_have_not_settled_are_an_error(spark, edge_dir, monkeypatch):
+    monkeypatch.setattr("wickline.models.markets.MAX_STEPS", 2)
+    monkeypatch.setattr("wickline.models.markets.SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        JOBS["cluster_symbols"](spark, edge_dir)
+
+
+def test_every_sound_candle_gets_a_finite_score_and_any_other_a_reason(folder):
+    found, keys = folder.run("learned_anomaly_scores"), ["symbol", "window_start"]
+    assert_same_rows(found.select(keys), folder.query("SELECT symbol, window_start FROM candles"))
+    scored = found.filter(found["score"].is_valid())
+    sound = "SELECT symbol, window_start FROM {{sound_candles}} WHERE trade_count >= 0"
+    assert_same_rows(scored.select(keys), folder.query(expand(sound)))
+    assert all(0 <= score < math.inf for score in scored["score"].to_pylist())
+    assert found["unscored_reason"].is_null() == found["score"].is_valid()
+    assert sum(found["flagged"].to_pylist()) <= 0.02 * len(found)
+
+
+def test_quiet_candles_and_new_symbols_are_scored_even_without_any_history(spark):
+    quiet = candle("A", 9, volume=0.0, buy_volume=0.0, sell_volume=0.0, trade_count=0)
+    rows = frame_of(spark, [quiet, candle("NEW", 9), candle("B", 9, math.nan)], STORED_CANDLE)
+    for history in ([], [candle("A", n, volume=3.0 + n) for n in range(3)]):
+        scored = score_candles(rows, frame_of(spark, history, STORED_CANDLE))
+        assert values_of(scored.where("score BETWEEN 0 AND 100"), "symbol") == ["A", "NEW"]
+        assert values_of(scored.where("score IS NULL"), "unscored_reason") == ["impossible_price"]
 
 
 def test_scores_find_a_combination_in_which_no_single_figure_is_extreme(spark):
@@ -156,8 +185,8 @@ def test_scores_find_a_combination_in_which_no_single_figure_is_extreme(spark):
 
     levels = [random.gauss(0, 1) for _ in range(700)]
     usual = [market(n, level, level + random.gauss(0, 0.1)) for n, level in enumerate(levels)]
-    held_out = [*usual[500:], market(700, 2, -2), candle("NEW-USD", 701)]
+    held_out = [*usual[500:], market(700, 2, -2), {**usual[0], "symbol": "NEW-USD"}]
     history = frame_of(spark, usual[:500], STORED_CANDLE)
     scored = score_candles(frame_of(spark, held_out, STORED_CANDLE), history)
     assert values_of(scored.where("flagged"), "window_start") == [at(60 * 700)]
-    assert [row["symbol"] for row in rows_of(scored) if row["score"] is None] == ["NEW-USD"]
+    assert all(math.isfinite(row["score"]) for row in rows_of(scored))

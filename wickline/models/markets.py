@@ -12,7 +12,8 @@ from wickline.operators.ordering import number_rows
 
 # The search ends when another step would move no more than this share of the symbols.
 SETTLED_SHARE = 0.01
-MAX_STEPS = 100
+# Every step lowers the scatter, so the search ends by itself; this turns a fault into an error.
+MAX_STEPS = 1000
 
 _FEATURES = {"x": "activity", "y": "mean_range"}
 
@@ -69,9 +70,9 @@ def _settle(points: DataFrame, assignment: Column, types: int) -> Column:
         following = _describe(points, nearest, assignment)
         moved = sum(cluster.moved for cluster in following)
         if len(clusters) >= wanted and moved <= SETTLED_SHARE * size:
-            break
+            return assignment
         assignment, clusters = nearest, following
-    return assignment
+    raise RuntimeError(f"the clusters have not settled after {MAX_STEPS} steps")
 
 
 def _describe(points: DataFrame, assignment: Column, former: Column) -> list[Row]:

@@ -9,66 +9,75 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.candles import is_sound
+from wickline.functions.numbers import all_of, is_non_negative, is_positive
+from wickline.operators.candles import PRICES, VOLUMES
 from wickline.operators.joins import lookup_join
 from wickline.storage import checkpointed
 
-# A symbol needs this many sound candles before its norms are trusted.
-MIN_HISTORY = 20
+# The norms of all symbols together count for each as much as this many candles of its own.
+PRIOR_CANDLES = 2
 # Four normally distributed features exceed this distance once in 10,000 candles.
 UNUSUAL_SCORE = 4.85
 # Weight of "no correlation" in the learned correlations, which keeps them invertible.
 SHRINKAGE = 0.05
 
 FEATURES = ("range", "volume", "trade_count", "imbalance")
+# A smaller spread is only what rounding left of none.
+_ROUNDING = 1e-6
 _PAIRS = list(combinations(range(len(FEATURES)), 2))
 
 
 def score_candles(candles: DataFrame, history: DataFrame) -> DataFrame:
     """Each candle's Mahalanobis distance from what ``history`` shows to be normal for its symbol.
 
-    Means and spreads are learned per symbol, and the correlations over all symbols. A candle can
+    Means and spreads are learned per symbol and shrunk toward those of all symbols, which alone
+    apply to a symbol without history. The correlations are learned over all symbols. A candle can
     thus stand out by a combination, such as high volume from few trades, in which no single
-    figure is extreme. ``main_feature`` is the one farthest from its own norm. A candle that is
-    unsound, or whose symbol has too little history, has no score and is not flagged.
+    figure is extreme. ``main_feature`` is the one farthest from its own norm. Only a candle whose
+    figures are impossible has no score; it is not flagged, and ``unscored_reason`` says why.
     """
-    norms = checkpointed(_norms(history))
-    symbols, whitening = _whitening(norms)
-    rows = candles.select("symbol", "window_start", _features().alias("features"))
-    known = lookup_join(rows, norms.drop("size", "links"), ["symbol"], symbols, "left")
+    own = checkpointed(_norms(history))
+    symbols, whitening = _whitening(own)
+    rows = candles.select(
+        "symbol", "window_start", _features().alias("features"), _flaw().alias("unscored_reason")
+    )
+    known = lookup_join(rows, own.drop("links"), ["symbol"], symbols, "left")
 
     standardized = {
-        name: F.zeroifnull(
-            F.try_divide(F.col("features")[i] - F.col("means")[i], F.col("spreads")[i])
-        )
-        for i, name in enumerate(FEATURES)
+        name: _deviation(place, *pooled)
+        for place, (name, pooled) in enumerate(zip(FEATURES, _pooled_norms(own)))
     }
     deviations = [F.col(name) for name in FEATURES]
     distance = F.sqrt(sum(_dot(weights, deviations) ** 2 for weights in whitening))
     farthest = F.greatest(*map(F.abs, FEATURES))
     main_feature = F.coalesce(*(F.when(F.abs(name) == farthest, name) for name in FEATURES))
-    scorable = F.isnotnull("features") & F.isnotnull("means")
+    scorable = F.isnotnull("features")
     scored = known.withColumns(standardized).select(
         "symbol",
         "window_start",
         F.when(scorable, distance).alias("score"),
         F.when(scorable, main_feature).alias("main_feature"),
+        "unscored_reason",
     )
     return scored.withColumn("flagged", (F.col("score") >= UNUSUAL_SCORE).eqNullSafe(True))
 
 
-def _features() -> Column:
-    """`FEATURES` as an array, the skewed ones as logarithms; null for an unsound candle."""
-    range_bps = (F.col("high") - F.col("low")) / F.col("close") * 10_000
-    imbalance = (F.col("buy_volume") - F.col("sell_volume")) / F.col("volume")
-    usable = (
-        is_sound()
-        & (F.col("volume") > 0)
-        & (F.col("trade_count") > 0)
-        & (F.col("high") >= F.col("low"))
+def _flaw() -> Column:
+    """Why a candle can't be scored; null if it can."""
+    return (
+        F.when(~all_of(map(is_positive, PRICES)), "impossible_price")
+        .when(~all_of(map(is_non_negative, VOLUMES)), "impossible_volume")
+        .when(F.col("trade_count") < 0, "impossible_trade_count")
     )
-    values = F.array(F.log1p(range_bps), F.log("volume"), F.log("trade_count"), imbalance)
-    return F.when(usable, values)
+
+
+def _features() -> Column:
+    """`FEATURES` as an array, the skewed ones as logarithms; null for a flawed candle."""
+    range_bps = F.least(F.abs(F.col("high") - F.col("low")) / F.col("close") * 10_000, F.lit(1e300))
+    bought, sold = F.col("buy_volume"), F.col("sell_volume")
+    imbalance = F.zeroifnull(F.try_divide(bought - sold, F.greatest("volume", bought, sold)))
+    values = F.array(F.log1p(range_bps), F.log1p("volume"), F.log1p("trade_count"), imbalance)
+    return F.when(_flaw().isNull(), values)
 
 
 def _norms(history: DataFrame) -> DataFrame:
@@ -78,7 +87,7 @@ def _norms(history: DataFrame) -> DataFrame:
     links = [
         F.try_divide(F.covar_pop(values[i], values[j]), spreads[i] * spreads[j]) for i, j in _PAIRS
     ]
-    norms = (
+    return (
         history.select("symbol", _features().alias("features"))
         .where(F.isnotnull("features"))
         .groupBy("symbol")
@@ -89,7 +98,31 @@ def _norms(history: DataFrame) -> DataFrame:
             F.array(*links).alias("links"),
         )
     )
-    return norms.where(F.col("size") >= MIN_HISTORY)
+
+
+def _pooled_norms(norms: DataFrame) -> list[tuple[float, float]]:
+    """Each feature's mean and variance over all candles; zeros without any."""
+
+    def average(value: Column) -> Column:
+        return F.zeroifnull(F.sum(value * F.col("size")) / F.sum("size"))
+
+    moments = []
+    for place in range(len(FEATURES)):
+        mean, spread = F.col("means")[place], F.zeroifnull(F.col("spreads")[place])
+        moments.append(F.array(average(mean), average(mean**2 + spread**2)))
+    return [(mean, max(square - mean**2, 0)) for mean, square in norms.agg(*moments).first()]
+
+
+def _deviation(place: int, pooled_mean: float, pooled_variance: float) -> Column:
+    """A feature in standard deviations from its symbol's shrunk norm; 0 if it never varies."""
+    pooled_share = PRIOR_CANDLES / (F.zeroifnull("size") + PRIOR_CANDLES)
+
+    def shrunk(own: Column, pooled: float) -> Column:
+        return (1 - pooled_share) * F.zeroifnull(own) + pooled_share * pooled
+
+    spread = F.sqrt(shrunk(F.col("spreads")[place] ** 2, pooled_variance))
+    distance = F.col("features")[place] - shrunk(F.col("means")[place], pooled_mean)
+    return F.when(spread > _ROUNDING, distance / spread).otherwise(0.0)
 
 
 def _whitening(norms: DataFrame) -> tuple[int, list[list[float]]]:

@@ -15,8 +15,9 @@ from wickline.functions.times import DAY, floor_time, micros, micros_between
 from wickline.operators.scans import exponential_means, previous_row, running_sum, scan
 from wickline.storage import checkpointed
 
-# Below this many candles to learn from, a fit would mostly follow noise.
-MIN_TRAINING_ROWS = 100
+# The pull of all weights toward zero counts as much as this many candles, so it tames a fit on a
+# few of them and fades as they grow in number.
+PRIOR_ROWS = 10
 
 _SMOOTHING = {"recent": 5, "usual": 30}
 
@@ -26,6 +27,7 @@ def forecast_volume(candles: DataFrame, cut: datetime) -> DataFrame:
 
     One linear model serves all symbols. It predicts the change from the previous candle, using
     only differences to that candle, so that symbols of any size, and new ones, fit the same rule.
+    With no candle to learn from, it predicts no change.
     """
     examples = checkpointed(_with_past(candles))
     change = _fit_change(examples.where(F.col("window_start") < cut))
@@ -73,12 +75,13 @@ def _features() -> list[Column]:
 
 
 def _fit_change(training: DataFrame) -> Column:
-    if training.count() < MIN_TRAINING_ROWS:
-        return F.col("recent") - F.col("previous_log_volume")
+    size = training.count()
+    if not size:
+        return F.lit(0.0)
     features = {f"feature_{place}": column for place, column in enumerate(_features())}
     change = F.col("log_volume") - F.col("previous_log_volume")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     examples = assembler.transform(training.withColumns({**features, "label": change}))
-    model = LinearRegression(solver="normal", regParam=0.001).fit(examples)
+    model = LinearRegression(solver="normal", regParam=PRIOR_ROWS / size).fit(examples)
     weighted = zip(model.coefficients.toArray().tolist(), features.values())
     return sum((weight * feature for weight, feature in weighted), F.lit(model.intercept))

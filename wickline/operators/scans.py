@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import floor_time, shift_time
 from wickline.operators.ordering import SLICE, Order, in_slices
+from wickline.storage import checkpointed
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -146,7 +147,7 @@ def exponential_means(
     reach = math.ceil(math.log(math.ulp(0.0)) / (size * math.log(max(decays.values()))))
 
     place = (F.col(step) - 1) % size
-    blocks = rows.withColumn(SLICE, F.floor((F.col(step) - 1) / size))
+    blocks = checkpointed(rows.withColumn(SLICE, F.floor((F.col(step) - 1) / size)))
 
     def term(decay: float) -> Column:
         """A row's share of the mean, as weighted at the first step of its block."""
