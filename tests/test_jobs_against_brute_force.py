@@ -1,5 +1,6 @@
 """Jobs that plain SQL can't state, against step-by-step versions and their error bounds."""
 
+import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import cycle
@@ -8,11 +9,23 @@ from statistics import fmean, stdev
 
 import pytest
 
-from tests.support import START, assert_same_rows, at, candle, frame_of, grouped, trade, trades_of
+from tests.support import (
+    START,
+    assert_same_rows,
+    at,
+    candle,
+    frame_of,
+    grouped,
+    millis,
+    trade,
+    trades_of,
+    values_of,
+)
 from wickline.analytics.clipping import clipped_outliers
 from wickline.analytics.valuation import asset_usd_rates
 from wickline.plans.statements import expand
-from wickline.schemas import CANDLE, INSTANT, STORED_CANDLE, WHOLE, struct_of
+from wickline.reports.lake import drain_throughput, write_summary
+from wickline.schemas import CANDLE, INSTANT, LOG_LINE, PUBLISHED, STORED_CANDLE, WHOLE, struct_of
 from wickline.serving.api import chart_candles
 from wickline.serving.charts import advance_charts
 
@@ -195,3 +208,25 @@ def test_hot_keys_are_all_found_and_closely_counted(folder):
     for key, row in found.items():
         assert row["total_messages"] == total and counts[key] >= 0.008 * total
         assert abs(row["approx_messages"] - counts[key]) <= 0.002 * total
+
+
+def test_a_negative_record_count_delays_a_drain_as_it_lowers_the_total(spark):
+    def add(second: int, records: int) -> dict:
+        stats = json.dumps({"numRecords": records})
+        action = {"add": {"path": "a", "modificationTime": millis(at(second)), "stats": stats}}
+        return {"table_path": "t", "file_name": f"{second:020d}.json", "line": json.dumps(action)}
+
+    log = frame_of(spark, map(add, range(1, 6), [2, -3, 5, -9, 1]), LOG_LINE)
+    sent = [
+        {"run_id": size, "run_mode": "throughput", "table_path": "t", "sent_at": at(start)}
+        for size, start in {2: 0, 3: 0, 5: 2, 6: 0}.items()
+        for _ in range(size)
+    ]
+    drains = drain_throughput(frame_of(spark, sent, PUBLISHED), log)
+    assert values_of(drains, "run_id", "processed_records", "drained", "elapsed_seconds") == [
+        (2, 2, True, 1),
+        (3, 4, True, 3),
+        (5, 5, True, 1),
+        (6, -4, False, 5),
+    ]
+    assert values_of(write_summary(log), "total_records") == [-4]

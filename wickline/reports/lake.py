@@ -86,7 +86,8 @@ def drain_throughput(publish_log: DataFrame, log_lines: DataFrame) -> DataFrame:
 
     Runs are never paired with adds. Both are sorted along each table's running total twice: by
     time, which gives every run the total it starts from, and by size, which gives it the first
-    moment at which that total plus its own messages was reached.
+    moment at which that total plus its own messages was reached. Should a negative record count
+    ever make the total fall, each rising stretch is searched in that way.
     """
     runs = (
         publish_log.where(F.col("run_mode") == "throughput")
@@ -94,35 +95,46 @@ def drain_throughput(publish_log: DataFrame, log_lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("produced_records"), F.min("sent_at").alias("started_at"))
         .withColumn("added_ms", F.unix_millis("started_at"))
     )
-    # A negative record count is unreadable, so the total never falls.
     growth = (
         log_actions(log_lines)
         .where(F.isnotnull("added_ms"))
         .groupBy("table_path", "added_ms")
-        .agg(F.sum(F.greatest("records", F.lit(0))).alias("records"))
+        .agg(F.sum("records").alias("records"))
     )
     runs_last = F.asc_nulls_first("run_id")
+    falls = running_sum((F.zeroifnull("records") < 0).cast("long"))
     by_time = scan(
         growth.unionByName(runs, allowMissingColumns=True),
         keys=["table_path"],
         order=["added_ms", runs_last],
         total=running_sum(F.zeroifnull("records")),
+        stretch=falls,
+        last_stretch=falls.overall(),
     )
-    moment = F.when(F.isnull("run_id"), F.struct("added_ms", "total"))
+    is_add = F.isnull("run_id")
+    until = F.when(is_add, F.col("stretch")).otherwise(F.col("last_stretch"))
+    moment = F.when(is_add, F.struct("added_ms", "total"))
     by_size = scan(
-        by_time.withColumn("level", F.col("total") + F.zeroifnull("produced_records")),
-        keys=["table_path"],
+        by_time.withColumn("stretch", F.explode(F.sequence("stretch", until))).withColumn(
+            "level", F.col("total") + F.zeroifnull("produced_records")
+        ),
+        keys=["table_path", "stretch"],
         order=[F.desc("level"), runs_last, "added_ms"],
         reached=running_min(moment),
         final=running_max(moment).overall(),
     )
+    outcomes = (
+        by_size.where(~is_add)
+        .groupBy(*runs.columns, "total")
+        .agg(F.min("reached").alias("reached"), F.max("final").alias("final"))
+    )
 
     finish = F.coalesce(
         "reached", F.when(F.col("final.added_ms") > F.col("added_ms"), F.col("final"))
     )
     processed = F.zeroifnull(finish["total"] - F.col("total"))
     elapsed = F.try_multiply(finish["added_ms"], F.lit(1000)) - F.unix_micros("started_at")
-    return by_size.where(F.isnotnull("run_id")).select(
+    return outcomes.select(
         "run_id",
         "table_path",
         "produced_records",

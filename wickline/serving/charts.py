@@ -7,6 +7,7 @@ a window is still shown thus depends on all earlier arrivals, and they must be a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import pyarrow as pa
@@ -18,61 +19,73 @@ from wickline.operators.joins import lookup_join
 from wickline.schemas import CANDLE, WHOLE, struct_of
 from wickline.serving.api import CHART_BARS
 from wickline.sources.frames import ARRIVAL
-from wickline.storage import checkpointed
+from wickline.storage import cached, checkpointed
 
 CHART_ROW = struct_of(struct_of(row_no=WHOLE), CANDLE)
 
+# The arrivals of one window within one minute.
+_BURST = ["symbol", "second", "minute"]
+# The row number under which a burst is reported whose window was pushed out between its ends.
+_DOUBTFUL = 0
+
 
 def advance_charts(charts: DataFrame, arrivals: DataFrame, bars: int = CHART_BARS) -> DataFrame:
-    """The charts after ``arrivals``.
+    """The charts after ``arrivals``. Those of symbols without any are passed on as they are.
 
     Of a window's arrivals within one minute only the first and last are applied, so a symbol's
     sequence grows with time rather than with its traffic. That is exact unless the window is
-    pushed out between the two. The rare symbols where it was are done again with all arrivals.
+    pushed out between the two. The rare symbols where it was are done again, with all arrivals
+    of just that window and minute, until no doubt is left.
     """
-    advanced = checkpointed(_apply_in_sequence(charts, _ends_of_each_minute(arrivals), bars))
-    certain = advanced.where("NOT in_doubt")
-    doubtful = advanced.where("in_doubt AND row_no = 1").select("symbol")
-    if count := doubtful.count():
-        their_charts, their_arrivals = (
-            lookup_join(rows, doubtful, ["symbol"], count, "left_semi")
-            for rows in (charts, arrivals.withColumn("in_doubt", F.lit(False)))
-        )
-        certain = certain.union(_apply_in_sequence(their_charts, their_arrivals, bars))
-    return certain.select(*CHART_ROW.names)
-
-
-def _ends_of_each_minute(arrivals: DataFrame) -> DataFrame:
+    burst = {"second": F.unix_seconds("window_start"), "minute": floor_time("received_at", MINUTE)}
+    with cached(arrivals.withColumns({**burst, "in_doubt": F.lit(False)})) as frames:
+        steps, symbols, settled = _ends_of_bursts(frames), frames.select("symbol").distinct(), []
+        while True:
+            shown = charts.join(symbols, "symbol", "left_semi")
+            advanced = checkpointed(_apply_in_sequence(shown, steps, bars))
+            doubtful = advanced.where(F.col("row_no") == _DOUBTFUL).select(*_BURST)
+            if not (count := doubtful.count()):
+                break
+            symbols = doubtful.select("symbol").distinct()
+            settled.append(advanced.join(symbols, "symbol", "left_anti"))
+            theirs = lookup_join(steps, symbols, ["symbol"], count, "left_semi")
+            certain = lookup_join(theirs, doubtful, _BURST, count, "left_anti")
+            expanded = lookup_join(frames, doubtful, _BURST, count, "left_semi")
+            steps = checkpointed(certain.unionByName(expanded))
+    changed = reduce(DataFrame.unionByName, settled, advanced).select(*CHART_ROW.names)
+    touched = changed.where("row_no = 1").select("symbol")
+    return changed.unionByName(charts.join(touched, "symbol", "left_anti"))
+
+
+def _ends_of_bursts(frames: DataFrame) -> DataFrame:
     """A last arrival is ``in_doubt`` if arrivals before it were left out."""
     arrival = F.struct(*ARRIVAL)
-    bar_minutes = arrivals.groupBy(
-        F.unix_seconds("window_start"), floor_time("received_at", MINUTE), "symbol"
-    )
     ends = F.array(
         F.min(arrival).withField("in_doubt", F.lit(False)),
         F.max(arrival).withField("in_doubt", F.count("*") > 2),
     )
-    last_bar = F.max_by(F.struct(*CANDLE.names), arrival)
-    summaries = bar_minutes.agg(last_bar.alias("bar"), F.array_distinct(ends).alias("ends"))
-    return summaries.select("bar.*", F.inline("ends"))
+    last_bar = F.max_by(F.struct(*CANDLE.names), arrival).alias("bar")
+    bursts = frames.groupBy(*reversed(_BURST)).agg(last_bar, F.array_distinct(ends).alias("ends"))
+    return bursts.select("bar.*", "second", "minute", F.inline("ends"))
 
 
 def _apply_in_sequence(charts: DataFrame, arrivals: DataFrame, bars: int) -> DataFrame:
     """Spark sorts each symbol's bars and arrivals, and they stream past a chart of ``bars`` rows.
 
-    A whole chart is ``in_doubt`` once an arrival in doubt has found its window gone.
+    An arrival in doubt that finds its window gone is reported besides, as row `_DOUBTFUL`.
     """
     steps = (
-        charts.unionByName(arrivals, allowMissingColumns=True)
+        charts.withColumn("second", F.unix_seconds("window_start"))
+        .unionByName(arrivals, allowMissingColumns=True)
         .repartition("symbol")
         .sortWithinPartitions("symbol", *ARRIVAL, "row_no")
-        .select(*CHART_ROW.names, F.unix_seconds("window_start").alias("second"), "in_doubt")
+        .select(*CHART_ROW.names, "second", "minute", "in_doubt")
     )
 
     # Nested, so that they travel with the task and executors don't need the package.
-    def chart_after(steps: Iterator[tuple]) -> list[tuple[int, int, bool]]:
-        """One symbol's bars, each as its step's position, its row number and the chart's doubt."""
-        shown, slots_of, doubt = [], {}, False
+    def chart_after(steps: Iterator[tuple], doubts: list[int]) -> list[tuple[int, int]]:
+        """One symbol's bars, each as its row number and its step's position."""
+        shown, slots_of = [], {}
         for position, _, second, row_no, in_doubt in steps:
             # Stored candles may share a second; an arrival replaces the first that is still shown.
             slots = slots_of.setdefault(second, [])
@@ -83,21 +96,20 @@ def _apply_in_sequence(charts: DataFrame, arrivals: DataFrame, bars: int) -> Dat
             else:
                 slots.append(len(shown))
                 shown.append(position)
-                doubt = doubt or bool(in_doubt)
-        return [(position, row_no, doubt) for row_no, position in enumerate(shown[-bars:], 1)]
+                if in_doubt:
+                    doubts.append(position)
+        return list(enumerate(shown[-bars:], 1))
 
     def apply_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Only the last symbol of an Arrow batch can go on in the next, so only it is held."""
         held = []
         for batch in batches:
-            rows = pa.concat_batches([*held, batch])
+            rows, doubts = pa.concat_batches([*held, batch]), []
             columns = rows.select(["symbol", "second", "row_no", "in_doubt"]).to_pydict().values()
             by_symbol = groupby(zip(range(rows.num_rows), *columns), key=lambda step: step[1])
-            kept = [bar for _, steps in by_symbol for bar in chart_after(steps)]
-            positions, row_nos, doubts = zip(*kept)
-            rows = rows.take(positions)
-            for name, values in (("row_no", row_nos), ("in_doubt", doubts)):
-                rows = rows.set_column(rows.schema.get_field_index(name), name, pa.array(values))
+            kept = [bar for _, steps in by_symbol for bar in chart_after(steps, doubts)]
+            row_nos, positions = zip(*((_DOUBTFUL, position) for position in doubts), *kept)
+            rows = rows.take(positions).set_column(0, "row_no", pa.array(row_nos))
             finished = rows.num_rows - row_nos[-1]
             held = [rows.slice(finished)]
             yield rows.slice(0, finished)
