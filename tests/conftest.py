@@ -50,21 +50,27 @@ def make_store(spark, tmp_path):
     session.conf.set("spark.sql.shuffle.partitions", 2)
 
     def make(**settings) -> Store:
-        chosen = {"trigger": None, "intake": None, **settings}
+        chosen = {"trigger": None, "intake": None, "intake_bytes": None, **settings}
         return Store(session, Settings(str(tmp_path), **chosen))
 
     return make
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds {scale}")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """Enough rows to learn from and to measure accuracy on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

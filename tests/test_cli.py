@@ -5,9 +5,10 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import trade
+from tests.support import land, trade
 from wickline.cli import main
 from wickline.plans.catalog import JOBS
+from wickline.schemas import VENUE_MESSAGE
 from wickline.sources.tables import table_path
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -65,6 +66,20 @@ def test_the_producer_publishes_only_the_set_sources(settings, edge_dir, tmp_pat
     assert {json.loads(value)["exchange"] for value in values} == {"kraken"}
 
 
+def test_the_producer_publishes_only_the_listed_symbols_of_a_venue_with_a_list(tmp_path):
+    entry = {"e": "aggTrade", "a": 1, "p": "1", "q": "1", "T": 0}
+    raws = [json.dumps({**entry, "s": symbol}) for symbol in ("BTCUSD", "ETHUSD")]
+    landed = ({"message_id": 1, "venue": "binance", "raw": raw} for raw in raws)
+    land(tmp_path / "landing", landed, VENUE_MESSAGE)
+    cases = {'["btc/usd"]': ["BTC-USD"], '{ kraken = ["BTC-USD"] }': ["BTC-USD", "ETH-USD"]}
+    for number, (symbols, published) in enumerate(cases.items()):
+        settings = tmp_path / f"{number}.toml"
+        settings.write_text(f'output = "{tmp_path}/{number}"\nsymbols = {symbols}')
+        assert main(["produce", str(settings), f"{tmp_path}/landing", "--drain"]) == 0
+        topic = pq.read_table(f"{tmp_path}/{number}/topic")
+        assert sorted(topic["msg_key"].to_pylist()) == published
+
+
 def test_a_lake_table_is_measured_from_its_log_folder(tmp_path, saved):
     def add(path: str, records: int, time: int) -> dict:
         stats = json.dumps({"numRecords": records})

@@ -25,7 +25,7 @@ def messages(spark, edge_dir):
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10_000])
 def test_loading_the_same_trades_again_adds_none(make_store, raw, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(maintenance, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("wickline.sinks.ids.BROADCAST_ROWS", broadcast_rows)
     table = make_store().trades
     added = [maintenance.add_unseen_trades(table, rows) for rows in (raw.limit(99), raw, raw)]
     assert added[0] > 0 and added[1] > 0 and added[2] == 0

@@ -44,7 +44,7 @@ def test_filters_reach_the_scan(spark, edge_dir, job, condition):
         ("approx_hot_keys", "msg_value"),
         ("venue_outages", "raw"),
         ("approx_notional_quantiles", "exchange"),
-        ("smoothed_close", "volume"),
+        ("rolling_volatility", "volume"),
     ],
 )
 def test_unused_columns_are_not_read(spark, edge_dir, job, column):
@@ -91,7 +91,9 @@ def test_only_a_lookup_of_checked_size_is_forced_into_a_broadcast(spark):
         plan_of(lookup_join(session.range(9), session.range(3), ["id"], size))
         for size in (BROADCAST_ROWS, BROADCAST_ROWS + 1)
     )
-    assert "Broadcast" in small and "Broadcast" not in large and "_salt" in large
+    assert "Broadcast" in small and re.search("SortMergeJoin.*_salt", large)
+    # All that a large lookup broadcasts is the bounded list of hot keys.
+    assert all("_shares" in sent for sent in re.findall(r"BroadcastExchange.*\n(.*)", large))
 
 
 def test_a_lone_file_is_spread_for_parsing_but_a_folder_is_not_shuffled(spark, large_dir, tmp_path):
@@ -101,6 +103,27 @@ def test_a_lone_file_is_spread_for_parsing_but_a_folder_is_not_shuffled(spark, l
     assert "Exchange" not in plan_of(read_to_parse(spark, tmp_path, "feed_frames"))
 
 
-def test_a_rate_limited_stream_needs_no_python_on_the_executors(make_store):
-    assert "Arrow" not in plan_of(unique_trades(make_store(intake=5000)))
-    assert "Arrow" in plan_of(unique_trades(make_store(intake=None)))
+@pytest.mark.parametrize("intake", [5000, 100_001, None])
+def test_resends_are_thinned_out_before_the_shuffle_at_any_intake(make_store, intake):
+    plan = plan_of(unique_trades(make_store(intake=intake, intake_bytes=intake)))
+    assert re.search(r"Exchange hashpartitioning\(trade_id.*MapInArrow", plan, re.DOTALL)
+
+
+def test_a_large_lookup_splits_a_hot_key_and_copies_no_other(spark, monkeypatch):
+    monkeypatch.setattr("wickline.operators.joins.ROWS_PER_SHARE", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    rows = session.range(2000).selectExpr("id AS row", "if(id % 2 = 0, 0, id) AS id")
+    joined = lookup_join(rows, session.range(2000), ["id"], BROADCAST_ROWS + 1)
+    placed = joined.selectExpr("id", "spark_partition_id() AS task")
+    found = placed.collect()
+    assert len(found) == 2000 and len({row.task for row in found if row.id == 0}) > 3
+    assert rows_made_by("Generate", placed._jdf.queryExecution().executedPlan()) == 2000 + 9
+
+
+def rows_made_by(name: str, node) -> int:
+    """The output rows of all operators of one name in a plan that has run."""
+    own = node.metrics().apply("numOutputRows").value() if node.nodeName() == name else 0
+    children = node.children()
+    return own + sum(rows_made_by(name, children.apply(n)) for n in range(children.size()))

@@ -15,7 +15,7 @@ from wickline.streaming.terminal import ANOMALY_FEED, CHARTS, WATCHLIST
 
 
 def test_each_batch_is_recorded_and_a_second_start_changes_nothing(make_store):
-    store = make_store(intake=1, progress_enabled=True)
+    store = make_store(intake_bytes=1, progress_enabled=True)
     deliver(store, trade("a", 0), trade("b", 600), None)
     deliver(store, trade("b", 600))
     deliver(store, trade("late", 0))
@@ -41,6 +41,24 @@ def test_each_batch_is_recorded_and_a_second_start_changes_nothing(make_store):
     assert set(Path(store.settings.output).rglob("*.parquet")) == written
 
 
+def test_no_batch_is_lost_however_few_spark_itself_remembers(make_store):
+    store = make_store(intake_bytes=1, progress_enabled=True)
+    store.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1)
+    for number in range(5):
+        deliver(store, trade(number))
+    run_service(store, ["unique_trades"])
+    assert values_of(progress_table(store).read().where("rows_read = 1"), "batch_id") == [*range(5)]
+
+
+def test_state_is_kept_in_the_set_number_of_partitions(make_store):
+    store = make_store(state_partitions=3)
+    deliver(store, trade("a"))
+    (query,) = start_service(store, ["unique_trades"])
+    supervise(query)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert store.spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_the_anomaly_job_and_the_lake_can_be_switched_off(make_store):
     store = make_store(anomalies_enabled=False, lake_enabled=False)
     deliver(store, trade("a"), None)

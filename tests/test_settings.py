@@ -27,6 +27,7 @@ def test_a_file_overrides_the_defaults(tmp_path):
     text = """
         trigger = false
         intake = false
+        intake_bytes = false
         lateness = "2 minutes"
         candles = { length = "30 seconds" }
         detector = { threshold = 4.5 }
@@ -41,6 +42,8 @@ def test_a_password_comes_from_the_environment_and_is_never_shown(tmp_path, monk
     monkeypatch.setenv("DATABASE_PASSWORD", "made-up")
     settings = settings_from(tmp_path, 'jdbc_url = "jdbc:x://db?password=$DATABASE_PASSWORD"')
     assert settings.jdbc_url.endswith("=made-up") and "made-up" not in repr(settings)
+    settings = settings_from(tmp_path, 'jdbc_properties = { password = "$DATABASE_PASSWORD" }')
+    assert settings.jdbc_properties == {"password": "made-up"} and "made-up" not in repr(settings)
 
 
 @pytest.mark.parametrize(
@@ -49,6 +52,10 @@ def test_a_password_comes_from_the_environment_and_is_never_shown(tmp_path, monk
         'sources = ["coinbase", "Kraken"]',
         "sources = []",
         "intake = 0",
+        "intake_bytes = 0",
+        "state_partitions = 0",
+        'symbols = "BTC-USD"',
+        'symbols = { Kraken = ["BTC-USD"] }',
         "topic_partitions = 0",
         'lateness = "soon"',
         'lake_format = "csv"',

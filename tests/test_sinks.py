@@ -102,6 +102,17 @@ def test_a_database_takes_a_batch_whole_or_not_at_all(spark, database):
     assert table.last_batch("job") == 0
 
 
+def test_the_set_user_and_driver_serve_every_connection(make_store, database):
+    """Derby gives each user a schema, so one connection without the name would miss the table."""
+    # The user and the password are made up for this test.
+    login = {"user": "market", "password": "made-up"}
+    properties = {**login, "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    store = make_store(jdbc_url=database, jdbc_properties=properties)
+    store.serving_table(CANDLES).upsert(frame_of(store.spark, [candle("A", 0)], CANDLES.stored))
+    assert store.serving_table(CANDLES).read().count() == 1
+    assert make_store(jdbc_url=database).serving_table(CANDLES).read().count() == 0
+
+
 def test_a_database_table_is_read_over_several_connections(spark, database):
     table = JdbcTable(spark, database, "candles", CANDLES.stored, CANDLES.keys, connections=3)
     rows = [candle("A", minute) for minute in range(-500, 500, 50)]

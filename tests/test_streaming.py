@@ -27,11 +27,12 @@ from wickline.operators.anomalies import build_anomalies
 from wickline.operators.candles import build_candles
 from wickline.operators.changes import ANOMALIES, CANDLES
 from wickline.operators.trades import decode_messages
-from wickline.schemas import TRADE, VENUE_MESSAGE
+from wickline.schemas import RAW_TRADE, TRADE, VENUE_MESSAGE
 from wickline.sources.frames import alert_log
 from wickline.sources.tables import stream_parquet
 from wickline.sources.topics import FileTopic
 from wickline.streaming import ingest, market
+from wickline.streaming.handover import continue_history, continued_candles
 from wickline.streaming.producer import start_producer
 from wickline.streaming.runner import JobFailed, supervise
 from wickline.streaming.trades import UNIQUE_TRADES, start_unique_trades, thin_out_resends
@@ -100,7 +101,7 @@ def test_the_trades_table_never_overwrites_a_trade(make_store):
 
 
 def test_open_candles_and_seen_ids_survive_a_restart_and_late_trades_are_dropped(make_store):
-    store = make_store(progress_enabled=True, intake=5000)
+    store = make_store(progress_enabled=True, intake_bytes=160_000)
     first = [trade("a", 10, price=5.0), trade("b", 50, price=7.0), trade("c", 70, price=8.0)]
     deliver(store, *first, first[0])
     drain(market.start_candles, store)
@@ -194,7 +195,7 @@ def test_a_trade_from_the_future_can_be_kept_from_making_the_others_late(make_st
 
 
 def test_a_backlog_published_at_once_is_not_made_late_by_a_small_intake(make_store, sliced_spark):
-    store = make_store(intake=1)
+    store = make_store(intake_bytes=1)
     trades = [trade(f"t{n}", 20 * n, symbol=f"S{n % 9}") for n in range(180)]
     topic = FileTopic(sliced_spark, store.settings.path("topic"))
     topic.publish(frame_of(sliced_spark, trades, TRADE), ["trade_ts"])
@@ -203,10 +204,38 @@ def test_a_backlog_published_at_once_is_not_made_late_by_a_small_intake(make_sto
     assert store.appended(UNIQUE_TRADES).count() == len(trades)
 
 
-def test_a_task_passes_on_only_the_newest_copy_of_an_id(spark):
-    copies = [trade("stuck", seconds % 500) for seconds in range(600)]
+def test_a_task_passes_on_only_the_first_and_the_newest_copy_of_an_id(spark):
+    copies = [trade("stuck", seconds % 500) for seconds in range(7, 600)]
     thinned = thin_out_resends(trades_of(spark, [*copies, trade("other")]).coalesce(1))
-    assert values_of(thinned, "trade_id", "event_time") == [("other", START), ("stuck", at(499))]
+    kept = [("other", START), ("stuck", at(7)), ("stuck", at(499))]
+    assert values_of(thinned, "trade_id", "event_time") == kept
+
+
+@pytest.mark.parametrize("intake", [1, 5000, 100_001, None])
+def test_the_intake_does_not_choose_between_copies_of_an_id(make_store, intake):
+    store = make_store(intake=intake, intake_bytes=intake, lake_enabled=False)
+    deliver(store, trade("a", 10, price=5.0), trade("a", 70, price=9.0))
+    drain(market.start_candles, store)
+    assert values_of(store.serving_table(CANDLES).read(), "window_start", "close") == [(START, 5)]
+
+
+def test_the_topic_continues_the_historys_candles_through_restarts(make_store):
+    store = make_store()
+    past = [trade("a", 1, price=5.0), trade("b", 30, price=6.0), trade("old", -86_400)]
+    stored = ({**row, "kafka_partition": 0, "kafka_offset": n} for n, row in enumerate(past))
+    history = frame_of(store.spark, stored, RAW_TRADE)
+    live = [trade("c", 20, price=9.0), trade("d", 40, price=7.0), trade("e", 61)]
+    deliver(store, past[1], live[0], trade("old", 25))
+    drain(lambda store: continue_history(store, history), store)
+
+    unreadable = history.where(F.raise_error("the history was read again").isNull())
+    deliver(store, *live, past[1])
+    drain(lambda store: continue_history(store, unreadable), store)
+    forget_last_batch(store, "continued_candles")
+    drain(lambda store: continue_history(store, unreadable), store)
+    candles = continued_candles(store)
+    assert_same_rows(candles.drop("live_count"), build_candles(trades_of(store.spark, past + live)))
+    assert values_of(candles, "trade_count", "live_count") == [(1, 0), (1, 1), (4, 2)]
 
 
 def test_a_burst_stays_open_across_deliveries_and_a_pause_of_exactly_the_limit(make_store):

@@ -1,17 +1,20 @@
 """Parquet tables change in whole commits, once per batch, and only where they must."""
 
+import json
 from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import at, candle, frame_of, trade, values_of
+from tests.support import assert_same_rows, at, candle, frame_of, rows_of, trade, values_of
 from wickline.operators.changes import CANDLES
 from wickline.operators.trades import decode_messages
 from wickline.schemas import STORED_CANDLE, TRADE, WHOLE, struct_of
+from wickline.serving.api import is_symbol, symbol_candles
+from wickline.sinks.ids import IdTable
 from wickline.sinks.tables import AppendTable, Batch, KeyedTable, Periods, SnapshotTable
-from wickline.sources.topics import FileTopic
+from wickline.sources.topics import FileTopic, KafkaTopic
 
 IDS = struct_of(id=WHOLE)
 
@@ -124,7 +127,7 @@ def test_a_task_that_dies_half_way_and_is_retried_writes_its_rows_once(spark, tm
     assert table.read().count() == table.read().distinct().count() == 60_000
 
 
-def test_a_file_topic_keeps_each_symbols_order_in_gapless_offsets(sliced_spark, tmp_path):
+def test_a_file_topic_keeps_each_symbols_order_in_rising_offsets(sliced_spark, tmp_path):
     trades = [trade(str(n), n, symbol="HOT" if n % 3 else f"S{n % 21}") for n in range(300)]
     topic = FileTopic(sliced_spark, str(tmp_path), partitions=4)
     for number, part in [(0, trades[:200]), (1, trades[200:]), (1, trades[200:])]:
@@ -134,5 +137,59 @@ def test_a_file_topic_keeps_each_symbols_order_in_gapless_offsets(sliced_spark,
     stored = decode_messages(topic.read()).withColumn("id", F.col("trade_id").cast("int"))
     assert values_of(stored, "id") == list(range(300))
     assert stored.select("msg_key", "kafka_partition").distinct().count() == 8
-    place = "row_number() OVER (PARTITION BY kafka_partition ORDER BY id) - 1"
-    assert set(values_of(stored.selectExpr(f"{place} = kafka_offset AS fits"), "fits")) == {True}
+    offsets = [offset for _, offset in values_of(stored, "id", "kafka_offset")]
+    assert offsets == sorted(set(offsets))
+
+
+def test_a_long_history_goes_to_kafka_in_ordered_stretches(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr("wickline.sources.topics.MESSAGES_PER_SEND", 25)
+    monkeypatch.setattr(KafkaTopic, "_send", lambda topic, records: sent.append(rows_of(records)))
+    backwards = frame_of(spark, (trade(str(n), n) for n in reversed(range(300))), TRADE)
+    KafkaTopic(spark, "broker:9092", "trades").publish(backwards, ["trade_ts"])
+    ids = [int(json.loads(record["value"])["trade_id"]) for records in sent for record in records]
+    assert ids == list(range(300)) and max(map(len, sent)) <= 50
+
+
+def spoil(files) -> None:
+    """Overwrite files with made-up bytes, so that a job that opens one fails."""
+    assert files
+    for file in files:
+        file.write_bytes(b"not Parquet")
+
+
+def test_a_span_of_trades_opens_no_file_of_another_day(make_store, tmp_path):
+    store, day = make_store(), 86_400
+    for seconds in ([-day], [-1, 0, None], [day], [5, day + 1], [2 * day]):
+        rows = ({"event_time": None if each is None else at(each)} for each in seconds)
+        store.raw_trades.append(frame_of(store.spark, rows, store.raw_trades.schema))
+    assert store.raw_trades.read().count() == 8
+    spoil([file for file in tmp_path.rglob("*.parquet") if "2025-03-10" not in str(file)])
+    chosen = store.raw_trades.read_events(at(0), at(day - 1))
+    assert values_of(chosen, "event_time") == [at(0), at(5)]
+    assert {file.partition("/data/")[0][-1] for file in chosen.inputFiles()} == set("123")
+    assert store.raw_trades.read_events(at(9 * day), at(10 * day)).count() == 0
+
+
+def test_a_batch_of_ids_is_looked_up_in_its_own_buckets_only(spark, tmp_path):
+    def ids(*numbers: int):
+        return frame_of(spark, ({"trade_id": f"kraken:{n}"} for n in numbers), "trade_id string")
+
+    table = IdTable(spark, str(tmp_path), ids().schema)
+    table.append(ids(1_000_001, 1_000_005))
+    (bucket,) = (file.parent.name for file in tmp_path.rglob("*.parquet"))
+    table.append(ids(1_000_007, *range(2_000_000, 9_000_000, 500_000)))
+    spoil([file for file in tmp_path.rglob("*.parquet") if file.parent.name != bucket])
+    unseen = table.unseen(ids(1_000_001, 1_000_002, 1_000_007))
+    assert values_of(unseen, "trade_id") == ["kraken:1000002"]
+    assert table.unseen(ids()).count() == 0
+
+
+@pytest.mark.parametrize("symbol, periods", [("BUSY", 1), ("STOPPED", 4), ("NEVER", 9)])
+def test_the_newest_rows_come_from_the_newest_periods(spark, tmp_path, candles, symbol, periods):
+    table = hourly_table(spark, tmp_path)
+    busy = (candle("BUSY", minute) for minute in range(0, 540, 20))
+    table.upsert(candles(*busy, *(candle("STOPPED", minute) for minute in range(0, 400, 30))))
+    newest = table.read_newest(3, is_symbol(symbol))
+    assert len(newest.inputFiles()) == periods
+    assert_same_rows(symbol_candles(newest, symbol, 3), symbol_candles(table.read(), symbol, 3))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline import maintenance
 from wickline.operators.changes import ANOMALIES, CANDLES
@@ -21,6 +22,7 @@ from wickline.settings import load_settings
 from wickline.sources.commit_log import read_commit_logs
 from wickline.sources.recordings import read_lines
 from wickline.sources.tables import stream_parquet
+from wickline.streaming.backfill import backfill, raw_history
 from wickline.streaming.producer import replay, start_producer
 from wickline.streaming.runner import JobFailed, supervise
 from wickline.streaming.service import STREAMING_JOBS, run_service
@@ -49,7 +51,7 @@ def main(words: Sequence[str] | None = None) -> int:
 def _jobs(arguments: Arguments) -> None:
     """List the ready-made jobs."""
     for name, job in JOBS.items():
-        print(f"{name:28}{inspect.getdoc(job)}")
+        print(f"{name:30}{inspect.getdoc(job)}")
 
 
 def _run(arguments: Arguments) -> None:
@@ -60,7 +62,8 @@ def _run(arguments: Arguments) -> None:
 def _produce(arguments: Arguments) -> None:
     """Publish the trades in the venue messages that land in a folder."""
     store = _store(arguments)
-    landed = stream_parquet(store.spark, VENUE_MESSAGE, arguments.landing, store.settings.intake)
+    intake_bytes = store.settings.intake_bytes
+    landed = stream_parquet(store.spark, VENUE_MESSAGE, arguments.landing, intake_bytes)
     supervise(start_producer(store, landed))
 
 
@@ -80,14 +83,7 @@ def _stream(arguments: Arguments) -> None:
 def _backfill(arguments: Arguments) -> None:
     """Rebuild candles and anomalies from the raw table, while their streaming jobs are stopped."""
     store = _store(arguments)
-    settings, raw, span = store.settings, store.raw_trades.read(), arguments.between
-    rebuilt = [(CANDLES, maintenance.rebuild_candles(raw, settings.candles, span))]
-    if settings.anomalies_enabled:
-        rebuilt.append((ANOMALIES, maintenance.rebuild_anomalies(raw, settings.detector, span)))
-    for kind, changes in rebuilt:
-        for table in store.sink(kind).tables:
-            table.upsert(changes)
-        log.info("%s: %d windows rebuilt", kind.table, changes.count())
+    backfill(store, raw_history(store, arguments.between), arguments.between)
 
 
 def _compact(arguments: Arguments) -> None:
@@ -113,13 +109,15 @@ def _summary(arguments: Arguments) -> None:
 
 def _candles(arguments: Arguments) -> None:
     """Show the newest stored candles of one symbol."""
-    candles = _store(arguments).serving_table(CANDLES).read(arguments.since)
+    table = _store(arguments).serving_table(CANDLES)
+    candles = table.read_newest(arguments.rows, api.is_symbol(arguments.symbol), arguments.since)
     _report(api.symbol_candles(candles, arguments.symbol, arguments.rows), arguments)
 
 
 def _anomalies(arguments: Arguments) -> None:
     """Show the newest stored anomalies."""
-    anomalies = _store(arguments).serving_table(ANOMALIES).read(arguments.since)
+    table = _store(arguments).serving_table(ANOMALIES)
+    anomalies = table.read_newest(arguments.rows, F.lit(True), arguments.since)
     _report(api.recent_anomalies(anomalies, arguments.rows), arguments)
 
 

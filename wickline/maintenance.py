@@ -13,7 +13,6 @@ from wickline.functions.times import from_millis
 from wickline.operators.anomalies import Detector, anomaly_changes
 from wickline.operators.candles import MINUTES, build_candles
 from wickline.operators.changes import CANDLES, FIRST_WRITE, LAST_WRITE, upsert_rows
-from wickline.operators.joins import BROADCAST_ROWS
 from wickline.operators.ordering import first_per_key
 from wickline.operators.trades import (
     classify,
@@ -23,6 +22,7 @@ from wickline.operators.trades import (
     trade_history,
 )
 from wickline.operators.windows import Windows
+from wickline.sinks.ids import IdTable
 from wickline.sinks.tables import AppendTable, Batch, KeyedTable, Periods
 from wickline.sources.topics import Topic
 from wickline.storage import cached, checkpointed
@@ -34,12 +34,11 @@ TRADE_DAYS = Periods("event_time", "trade_day")
 Span = tuple[datetime, datetime]
 
 
-def add_unseen_trades(table: AppendTable, records: DataFrame, batch: Batch | None = None) -> int:
+def add_unseen_trades(table: IdTable, records: DataFrame, batch: Batch | None = None) -> int:
     """Append the complete trades whose id the table lacks; return how many there were.
 
     This is what keeps the table's rules: no null anywhere, and each trade id once. Among copies,
-    the lowest partition and offset wins, and a stored trade is never overwritten. The ids of a
-    micro-batch are broadcast to the table's scan, so the table itself is not shuffled for it.
+    the lowest partition and offset wins, and a stored trade is never overwritten.
     """
     columns, origin = schemas.STORED_TRADE.names, schemas.ORIGIN.names
     times = {name: from_millis(F.col(name)) for name in ("trade_ts", "ingest_ts")}
@@ -49,11 +48,7 @@ def add_unseen_trades(table: AppendTable, records: DataFrame, batch: Batch | Non
     if table.head().commit < 0:
         return table.append(offered, batch)
     with cached(offered):
-        stored = table.read().select("trade_id")
-        if offered.count() > BROADCAST_ROWS:
-            return table.append(offered.join(stored, "trade_id", "left_anti"), batch)
-        seen = stored.join(F.broadcast(offered.select("trade_id")), "trade_id", "left_semi")
-        return table.append(offered.join(seen, "trade_id", "left_anti").hint("rebalance"), batch)
+        return table.append(table.unseen(offered), batch)
 
 
 def compact_raw_trades(raw_trades: DataFrame, path: str) -> DataFrame:

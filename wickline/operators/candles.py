@@ -19,6 +19,12 @@ MINUTES = Windows(MINUTE, MINUTE)
 PRICES = ("open", "high", "low", "close", "vwap")
 VOLUMES = ("volume", "buy_volume", "sell_volume")
 
+_MERGES = {
+    **dict.fromkeys(("first", "low"), F.min),
+    **dict.fromkeys(("last", "high"), F.max),
+    **dict.fromkeys((*VOLUMES, "turnover", "trade_count"), F.sum),
+}
+
 
 def is_sound() -> Column:
     """Whether a stored candle's prices and volumes can be computed with."""
@@ -36,35 +42,42 @@ def build_candles(trades: DataFrame, windows: Windows = MINUTES) -> DataFrame:
     Many trades share a millisecond, so the trade id breaks ties for open and close, and the
     order of arrival never matters.
     """
+    return finish_candles(partial_candles(trades, windows)).select(*CANDLE.names)
+
+
+def partial_candles(trades: DataFrame, windows: Windows = MINUTES) -> DataFrame:
+    """Candles as `PARTIAL_CANDLE`, which can be merged with more trades of the same window."""
     tick = F.struct("event_time", "trade_id", "price")
 
     def volume_of(side: str) -> Column:
         return F.when(F.col("side") == side, F.col("quantity")).otherwise(0.0)
 
-    # A single trade as a candle, and how each part of two candles is merged.
-    parts = {
-        "first": (tick, F.min),
-        "last": (tick, F.max),
-        "high": (F.col("price"), F.max),
-        "low": (F.col("price"), F.min),
-        "volume": (F.col("quantity"), F.sum),
-        "buy_volume": (volume_of("BUY"), F.sum),
-        "sell_volume": (volume_of("SELL"), F.sum),
-        "turnover": (notional(), F.sum),
-        "trade_count": (F.lit(1), F.sum),
-    }
-    merges = [merge(name).alias(name) for name, (_, merge) in parts.items()]
-    pieces = trades.withColumns({name: value for name, (value, _) in parts.items()})
+    pieces = trades.withColumns(
+        {
+            **dict.fromkeys(("first", "last"), tick),
+            **dict.fromkeys(("high", "low"), F.col("price")),
+            "volume": F.col("quantity"),
+            "buy_volume": volume_of("BUY"),
+            "sell_volume": volume_of("SELL"),
+            "turnover": notional(),
+            "trade_count": F.lit(1),
+        }
+    )
     if windows.overlap and not trades.isStreaming:
-        pieces = windows.aggregate_panes(pieces, *merges)
+        pieces = windows.aggregate_panes(pieces, *merged_parts())
+    return windows.aggregate(pieces, *merged_parts())
+
+
+def merged_parts() -> list[Column]:
+    """The aggregates that make one partial candle of several."""
+    return [merge(name).alias(name) for name, merge in _MERGES.items()]
+
 
+def finish_candles(partial: DataFrame) -> DataFrame:
+    """Add ``open``, ``close`` and ``vwap`` to partial candles."""
     close = F.col("last.price")
-    finished = {
-        "open": F.col("first.price"),
-        "close": close,
-        "vwap": weighted_price(F.col("turnover"), F.col("volume"), close),
-    }
-    return windows.aggregate(pieces, *merges).withColumns(finished).select(*CANDLE.names)
+    vwap = weighted_price(F.col("turnover"), F.col("volume"), close)
+    return partial.withColumns({"open": F.col("first.price"), "close": close, "vwap": vwap})
 
 
 def combine_candles(candles: DataFrame, keys: Sequence[str]) -> DataFrame:

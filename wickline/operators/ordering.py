@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import number_at
-from wickline.storage import checkpointed
+from wickline.storage import Location, checkpointed, draft_in, shared_folder
 
 SLICE = "_slice"
 PLACE = "_place"
@@ -51,11 +52,19 @@ def in_slices(rows: DataFrame, order: Order) -> DataFrame:
     return checkpointed(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def in_sorted_slices(rows: DataFrame, order: Order, within: Order) -> DataFrame:
-    """`in_slices`, with each slice sorted by ``within`` and a `PLACE` that rises by 1 along it."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*within)
-    marks = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
-    return checkpointed(ordered.withColumns(marks))
+def stretches(rows: DataFrame, order: Order, size: int) -> Iterator[DataFrame]:
+    """The rows as consecutive parts along ``order``, of about ``size`` each, to use in turn."""
+    parts = math.ceil(rows.count() / size)
+    if parts <= 1:
+        yield rows
+        return
+    spark = rows.sparkSession
+    with draft_in(Location(spark, shared_folder(spark))) as draft:
+        staged = draft / "stretches"
+        cut = rows.repartitionByRange(parts, *order).withColumn("stretch", F.spark_partition_id())
+        cut.write.partitionBy("stretch").parquet(staged.path)
+        for folder in sorted(staged.names("stretch=*"), key=len):
+            yield spark.read.schema(rows.schema).parquet((staged / folder).path)
 
 
 def number_rows(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +73,9 @@ def number_rows(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> Data
     Rows are counted within even slices, and each slice is then shifted by the sizes of the
     earlier ones. Without keys that is one number per shuffle partition, which needs no join.
     """
-    placed = in_sorted_slices(rows, [*keys, *order], within=[*keys, *order])
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    marks = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
+    placed = checkpointed(ordered.withColumns(marks))
     slices = placed.groupBy(*keys, SLICE).agg(
         F.count("*").alias("_size"), F.max(PLACE).alias("_last")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickline.functions.json import fields_of, leading_object, object_text
 from wickline.functions.numbers import is_non_negative, is_positive, parse_number
@@ -92,7 +93,7 @@ def recover_quoted_amounts(decoded: DataFrame) -> DataFrame:
     )
 
 
-def trade_history(raw_trades: DataFrame) -> DataFrame:
+def trade_history(raw_trades: DataFrame, schema: StructType = UNIQUE_TRADE) -> DataFrame:
     """The raw table's usable trades, each id once: the copy lowest by partition and offset."""
     usable = raw_trades.where(F.col("event_time").isNotNull() & has_sound_amounts())
-    return first_per_key(usable, ["trade_id"], ORIGIN.names).select(*UNIQUE_TRADE.names)
+    return first_per_key(usable, ["trade_id"], ORIGIN.names).select(*schema.names)

@@ -16,6 +16,7 @@ from wickline.sources.recordings import REPLAY_VENUE
 from wickline.sources.tables import read_table, read_to_parse, stream_table
 from wickline.sources.topics import Topic
 from wickline.sources.venues import normalize_venues
+from wickline.streaming.ingest import start_raw_ingest
 from wickline.streaming.market import start_candles
 from wickline.streaming.producer import replay, start_producer
 from wickline.streaming.runner import supervise
@@ -50,6 +51,15 @@ def venues_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.summary(store.serving_table(CANDLES).read(), F.count("*").alias("candle_count"))
 
 
+def subscriptions_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and store only subscribed symbols, and account for every subscription."""
+    subscriptions = read_table(spark, data_dir, "subscriptions")
+    store = new_store(spark, symbols=venues.symbol_lists(subscriptions))
+    supervise(start_producer(store, stream_table(spark, data_dir, "venue_messages")))
+    supervise(start_raw_ingest(store))
+    return venues.subscription_ledger(subscriptions, store.raw_trades.read())
+
+
 def normalize_coinbase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coinbase's nested trade lists as trades, with the maker's side turned into the taker's."""
     return _normalized(spark, data_dir, "coinbase")

@@ -44,6 +44,11 @@ def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.rolling_volatility(read_table(spark, data_dir, "candles"))
 
 
+def market_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely and how strongly each symbol moves with the three leading markets."""
+    return indicators.lead_correlations(read_table(spark, data_dir, "candles"))
+
+
 def smoothed_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast and slow exponential moving averages of each symbol's closes."""
     return indicators.smoothed_closes(read_table(spark, data_dir, "candles"))

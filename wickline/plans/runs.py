@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,10 @@ from wickline.streaming.store import Store
 
 # The default "now" of the dashboard and of the daily ranking.
 NOW = datetime(2025, 3, 8, tzinfo=UTC)
+# The default starts of a rehearsal's micro-batches: several within one window of the detector.
+BATCH_STARTS = tuple(
+    datetime(2025, 3, 10, tzinfo=UTC) + timedelta(seconds=seconds) for seconds in (0, 10, 40, 150)
+)
 
 
 def new_store(spark: SparkSession, **settings: Any) -> Store:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators.changes import ANOMALIES, CANDLES
-from wickline.plans.runs import store_on_topic
+from wickline.plans.runs import BATCH_STARTS, new_store, store_on_topic
 from wickline.serving.live import sorted_watchlist
-from wickline.streaming import ingest, market, service, trades
+from wickline.sources.frames import alert_log
+from wickline.sources.tables import read_table, read_to_parse
+from wickline.streaming import handover, ingest, market, service, trades
+from wickline.streaming.progress import progress_table
 from wickline.streaming.runner import supervise
 from wickline.streaming.terminal import WATCHLIST
 
@@ -96,3 +102,28 @@ def topic_to_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     for start in (WATCHLIST.follow_feed, market.start_candles, WATCHLIST.follow_feed):
         supervise(start(store))
     return sorted_watchlist(WATCHLIST.table(store).read())
+
+
+def stream_batch_progress(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = BATCH_STARTS
+) -> DataFrame:
+    """Each micro-batch of the three jobs: rows read, written and late, state size and rate."""
+    store = new_store(spark, progress_enabled=True)
+    service.rehearse(store, read_to_parse(spark, data_dir, "trade_topic"), cuts)
+    return progress_table(store).read()
+
+
+def stream_provisional_anomalies(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = BATCH_STARTS
+) -> DataFrame:
+    """The alerts that are raised, revised and withdrawn while their windows are still filling."""
+    store = new_store(spark, feed_enabled=True, lake_enabled=False)
+    service.rehearse(store, read_to_parse(spark, data_dir, "trade_topic"), cuts, ["anomalies"])
+    return alert_log(store.feed(ANOMALIES).read())
+
+
+def history_to_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's candles continued from the topic, with each trade counted once."""
+    store = store_on_topic(spark, data_dir)
+    supervise(handover.continue_history(store, read_table(spark, data_dir, "raw_trades")))
+    return handover.continued_candles(store)

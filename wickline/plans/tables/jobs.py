@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import maintenance, schemas
+from wickline.analytics import spikes
 from wickline.operators.changes import ANOMALIES, CANDLES, ResultKind
+from wickline.operators.trades import trade_history
 from wickline.plans.runs import new_store, store_on_topic
 from wickline.session import side_by_side
 from wickline.sinks.results import ResultSink, StagedBatches, announce
 from wickline.sinks.tables import AppendTable, KeyedTable
+from wickline.sources.frames import event_figures
 from wickline.sources.tables import read_table, read_to_parse
-from wickline.storage import new_run_folder
+from wickline.storage import checkpointed, new_run_folder
+from wickline.streaming.backfill import backfill
 from wickline.streaming.ingest import start_trade_loader
 from wickline.streaming.runner import supervise
 
@@ -81,6 +85,27 @@ def backfill_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def backfill_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that live consumers get when the stored results are rebuilt from the history."""
+    store, kinds = new_store(spark, feed_enabled=True, lake_enabled=False), (CANDLES, ANOMALIES)
+
+    def copy_table(kind: ResultKind) -> None:
+        store.serving_table(kind).replace(read_table(spark, data_dir, kind.table))
+
+    side_by_side(spark, copy_table, kinds)
+    backfill(store, read_table(spark, data_dir, "raw_trades"), withdraw=False)
+    return event_figures(store.feed(CANDLES).read().union(store.feed(ANOMALIES).read()))
+
+
+def screen_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine trades far from their minute's median, and give each range without them."""
+    trades = trade_history(read_table(spark, data_dir, "raw_trades"), schemas.RAW_TRADE)
+    marked = spikes.mark_spikes(checkpointed(trades))
+    quarantine = AppendTable(spark, new_run_folder(spark), schemas.RAW_TRADE)
+    maintenance.append_new_messages(quarantine, marked.where("is_spike"))
+    return spikes.clean_ranges(marked)
+
+
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every topic message's verdict; those not accepted are quarantined with their bytes."""
     quarantine = AppendTable(spark, new_run_folder(spark), schemas.QUARANTINED)

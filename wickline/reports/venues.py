@@ -14,6 +14,8 @@ from wickline.operators.scans import running_max, scan
 from wickline.sources.recordings import REPLAY_VENUE
 from wickline.sources.venues import VENUES, trade_entries
 
+MAX_SUBSCRIPTIONS = 20_000
+
 
 def message_audit(venue_messages: DataFrame) -> DataFrame:
     """Per venue, its landed messages as unreadable, without trades or with trade entries."""
@@ -82,6 +84,25 @@ def subscription_coverage(subscriptions: DataFrame, raw_trades: DataFrame) -> Da
     )
 
 
+def symbol_lists(subscriptions: DataFrame) -> dict[str, tuple[str, ...]]:
+    """A table of subscriptions as the producer's setting. A venue without any gets none."""
+    rows = _subscribed(subscriptions).limit(MAX_SUBSCRIPTIONS + 1).collect()
+    if len(rows) > MAX_SUBSCRIPTIONS:
+        raise ValueError(f"settings can list at most {MAX_SUBSCRIPTIONS} subscriptions")
+    return {venue: tuple(row.symbol for row in rows if row.venue == venue) for venue in VENUES}
+
+
+def subscription_ledger(subscriptions: DataFrame, raw_trades: DataFrame) -> DataFrame:
+    """What the raw table holds for each subscription to a venue, also where that is nothing."""
+    stored = raw_trades.groupBy(F.col("exchange").alias("venue"), "symbol").agg(
+        F.count("*").alias("raw_rows"),
+        F.count_distinct("trade_id").alias("trade_count"),
+        F.sum("quantity").alias("raw_volume"),
+        F.max("event_time").alias("last_event_time"),
+    )
+    return _subscribed(subscriptions).join(stored, ["venue", "symbol"], "left").fillna(0)
+
+
 def symbol_spellings(raw_trades: DataFrame) -> DataFrame:
     """Each stored spelling with its row count, its normal form and the venues' names for it."""
     normalized = normalize_symbol("symbol")
@@ -96,3 +117,8 @@ def symbol_spellings(raw_trades: DataFrame) -> DataFrame:
             F.col("count").alias("row_count"),
         )
     )
+
+
+def _subscribed(subscriptions: DataFrame) -> DataFrame:
+    at_venues = subscriptions.where(F.col("venue").isin(*VENUES))
+    return at_venues.select("venue", normalize_symbol("symbol").alias("symbol")).distinct()

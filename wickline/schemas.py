@@ -56,6 +56,14 @@ CANDLE = struct_of(
     vwap=NUMBER,
     trade_count=WHOLE,
 )
+_TICK = struct_of(event_time=INSTANT, trade_id=TEXT, price=NUMBER)
+PARTIAL_CANDLE = struct_of(
+    _WINDOW,
+    first=_TICK,
+    last=_TICK,
+    **dict.fromkeys(("high", "low", "volume", "buy_volume", "sell_volume", "turnover"), NUMBER),
+    trade_count=WHOLE,
+)
 STORED_CANDLE = struct_of(CANDLE, updated_at=INSTANT)
 STAGED_CANDLE = struct_of(_STAGING, CANDLE)
 

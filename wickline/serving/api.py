@@ -33,10 +33,15 @@ def ticker(candles: DataFrame) -> DataFrame:
     return changed.withColumn("direction", _direction(F.lit(0.0), F.col("change_pct")))
 
 
+def is_symbol(symbol: str) -> Column:
+    """Whether a row is of a requested symbol, whose case is ignored."""
+    return F.col("symbol") == symbol.upper()
+
+
 def symbol_candles(candles: DataFrame, symbol: str, limit: int = CHART_BARS) -> DataFrame:
-    """The newest candles of one symbol, oldest first. The requested symbol's case is ignored."""
+    """The newest candles of one symbol, oldest first."""
     _check_limit(limit, MAX_CANDLES)
-    own = candles.where(F.col("symbol") == symbol.upper()).select(*CANDLE.names)
+    own = candles.where(is_symbol(symbol)).select(*CANDLE.names)
     return top_rows(own.orderBy(F.desc("window_start")).limit(limit), ["window_start"], limit)
 
 

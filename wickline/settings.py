@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import tomllib
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from pathlib import Path
@@ -25,13 +26,19 @@ class Settings:
         output: Folder of all tables that the jobs write.
         checkpoints: Folder of each job's progress and state; ``output``/checkpoints if unset.
         sources: The venues whose landed messages the producer publishes.
+        symbols: By venue, the symbols that the producer publishes, in any spelling. A venue
+            without a list publishes all.
         topic: Name of the trade topic.
         topic_path: Its Parquet file or folder, without Kafka; ``output``/topic if unset.
         topic_partitions: Partitions that keys are spread over, without Kafka.
         kafka_servers: Brokers that hold the trade topic and ``dead_letter_topic``.
         starting_offsets: Where a job without saved progress begins in Kafka, such as ``earliest``.
         trigger: Time between micro-batches; None to take what is there and stop.
-        intake: Messages per micro-batch; None for no limit.
+        intake: Messages per micro-batch from Kafka; None for no limit.
+        intake_bytes: Bytes per micro-batch from a folder; None for no limit. Files are taken
+            whole, and at least one.
+        state_partitions: Tasks that share a stateful job's state. It is fixed for good at the
+            job's first start; if unset, to the session's shuffle partitions or else its cores.
         lateness: How far a trade may lie behind the newest one before it is dropped.
         earliness: How far a trade may be timed ahead of its arrival before it is dropped; None for
             any distance. One trade from the future would make all honest ones late.
@@ -42,6 +49,7 @@ class Settings:
         lake_enabled: Whether the raw table and the lake copies of the results are written.
         lake_format: ``parquet``, or ``delta`` where the session has that extension.
         jdbc_url: A database for the serving tables, which are Parquet tables if unset.
+        jdbc_properties: The connection's ``user``, ``password``, ``driver`` class and so on.
         feed_enabled: Whether every change to a serving table is appended to a change feed.
         progress_enabled: Whether the service records its micro-batches in a table.
     """
@@ -49,6 +57,7 @@ class Settings:
     output: str
     checkpoints: str | None = None
     sources: tuple[str, ...] = VENUES
+    symbols: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     topic: str = "trades"
     topic_path: str | None = None
     topic_partitions: int = 3
@@ -57,6 +66,8 @@ class Settings:
     starting_offsets: str = "latest"
     trigger: timedelta | None = 5 * SECOND
     intake: int | None = 5000
+    intake_bytes: int | None = 1_000_000
+    state_partitions: int | None = None
     lateness: timedelta = 15 * SECOND
     earliness: timedelta | None = None
     forget_ids: bool = True
@@ -67,13 +78,17 @@ class Settings:
     lake_enabled: bool = True
     lake_format: str = "parquet"
     jdbc_url: str | None = field(default=None, repr=False)
+    jdbc_properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     feed_enabled: bool = False
     progress_enabled: bool = False
 
     def __post_init__(self) -> None:
         check_venues(self.sources)
-        if self.intake is not None and self.intake < 1:
-            raise ValueError("intake must be at least 1 message")
+        if self.symbols:
+            check_venues(list(self.symbols))
+        for name in ("intake", "intake_bytes", "state_partitions"):
+            if (value := getattr(self, name)) is not None and value < 1:
+                raise ValueError(f"{name} must be at least 1")
         if self.topic_partitions < 1:
             raise ValueError("a topic needs at least 1 partition")
         if self.lateness < timedelta(0):
@@ -89,7 +104,7 @@ class Settings:
 
     def for_backlog(self) -> Settings:
         """The same, but taking all waiting messages as one batch, in which none is late."""
-        return replace(self, trigger=None, intake=None)
+        return replace(self, trigger=None, intake=None, intake_bytes=None)
 
 
 def load_settings(path: str | Path) -> Settings:
@@ -98,14 +113,13 @@ def load_settings(path: str | Path) -> Settings:
     Spans are text such as ``"15 seconds"``, ``false`` lifts the trigger or the intake, and
     ``$NAME`` in text is replaced from the environment, which keeps passwords out of the file.
     """
-    values = {
-        name: os.path.expandvars(value) if isinstance(value, str) else value
-        for name, value in tomllib.loads(Path(path).read_text()).items()
-    }
+    values = _expanded(tomllib.loads(Path(path).read_text()))
     readers = {
         "sources": tuple,
+        "symbols": _symbol_lists,
         "trigger": lambda value: None if value is False else parse_span(value),
         "intake": lambda value: None if value is False else value,
+        "intake_bytes": lambda value: None if value is False else value,
         "lateness": parse_span,
         "earliness": parse_span,
         "candles": lambda table: _windows(**table),
@@ -125,6 +139,20 @@ def parse_span(text: str) -> timedelta:
     return timedelta(**{f"{found[2]}s": int(found[1])})
 
 
+def _expanded(value: Any) -> Any:
+    if isinstance(value, dict):
+        return {name: _expanded(inner) for name, inner in value.items()}
+    return os.path.expandvars(value) if isinstance(value, str) else value
+
+
+def _symbol_lists(value: Any) -> dict[str, tuple[str, ...]]:
+    """One list for all venues, or a table of lists by venue."""
+    lists = value if isinstance(value, dict) else dict.fromkeys(VENUES, value)
+    if not all(isinstance(symbols, list) for symbols in lists.values()):
+        raise ValueError("symbols must be a list, or a table of lists by venue")
+    return {venue: tuple(symbols) for venue, symbols in lists.items()}
+
+
 def _windows(length: str, slide: str | None = None) -> Windows:
     return Windows(parse_span(length), parse_span(slide or length))
 

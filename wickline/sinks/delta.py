@@ -32,6 +32,10 @@ class DeltaTable:
         rows = self.spark.read.format("delta").load(self.path)
         return rows.where(in_range("window_start", start, end))
 
+    def read_events(self, start: datetime, end: datetime) -> DataFrame:
+        """The trades from ``start`` to ``end``; Delta skips other files by its own statistics."""
+        return self.read().where(in_range("event_time", start, end))
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         return self.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(_oldest(rows))))
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,10 @@ class JdbcTable:
         self._ledger = f"{name}_batches"
         self._properties = dict(properties or {})
         self._loading = {"numPartitions": str(connections), "batchsize": str(rows_per_insert)}
+        if "driver" in self._properties:
+            # By itself, Java's driver manager doesn't see a driver that came with --jars.
+            registry = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+            registry.register(self._properties["driver"])
         self._create(name, schema, self.keys)
         self._create(self._ledger, _LEDGER, ["writer"])
 
@@ -69,6 +73,10 @@ class JdbcTable:
         rows = self.spark.read.jdbc(self.url, self.name, properties={**self._properties, **split})
         return rows.where(in_range(_TIME, start, end))
 
+    def read_newest(self, count: int, where: Column, start: datetime | None = None) -> DataFrame:
+        """All rows that meet ``where``, which the database finds by its own indexes."""
+        return self.read(start).where(where)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The rows from the oldest window of ``rows`` on; the database applies the filter."""
         oldest = rows.agg(F.unix_micros(F.min(_TIME))).first()[0]

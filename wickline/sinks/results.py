@@ -15,14 +15,12 @@ from wickline.operators.changes import ResultKind, batch_changes, change_events,
 from wickline.session import side_by_side
 from wickline.sinks.tables import AppendTable, Batch
 from wickline.sources.tables import read_parquet
-from wickline.storage import Location, draft_in, shared_folder
+from wickline.storage import Location, draft_in, shared_folder, write_measured
 
 log = logging.getLogger(__name__)
 
 # The writer that batches from a staging table count as, unless they are given another name.
 BACKLOG = "backlog"
-# So few staged rows, as in most micro-batches, take longer to shuffle than to handle in one task.
-SINGLE_TASK_ROWS = 5000
 
 
 class UpsertTable(Protocol):
@@ -50,8 +48,14 @@ class StagedBatches:
 
     @classmethod
     def of(cls, rows: DataFrame) -> StagedBatches:
-        count, oldest, newest = rows.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
-        return cls(rows.coalesce(1) if count <= SINGLE_TASK_ROWS else rows, count, oldest, newest)
+        return cls(rows, *rows.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first())
+
+    @classmethod
+    def written(cls, rows: DataFrame, place: Location) -> StagedBatches:
+        """Stage ``rows`` in ``place``, measuring them on the way."""
+        ids = {"oldest": F.min("batch_id"), "newest": F.max("batch_id")}
+        figures = write_measured(rows, place.path, **ids)
+        return cls(read_parquet(place.spark, rows.schema, place.path), **figures)
 
     def after(self, batch_id: int | None) -> DataFrame:
         """The rows that an output lacks if it has taken all batches up to ``batch_id``."""
@@ -87,9 +91,7 @@ class ResultSink:
     ) -> None:
         spark = self.tables[0].spark
         with draft_in(Location(spark, shared_folder(spark))) as draft:
-            staging = (draft / "staged").path
-            rows.write.parquet(staging)
-            staged = StagedBatches.of(read_parquet(spark, rows.schema, staging))
+            staged = StagedBatches.written(rows, draft / "staged")
             if not staged.count:
                 return
             log.info("%s batch %d: %d rows staged", self.kind.name, staged.newest, staged.count)

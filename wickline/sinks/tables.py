@@ -26,14 +26,15 @@ from wickline.functions.times import (
     utc_date,
 )
 from wickline.operators.changes import upsert_rows
-from wickline.sources.tables import read_parquet, stream_parquet
-from wickline.storage import Draft, Location, draft_in
+from wickline.sources.tables import no_rows, read_parquet, stream_parquet
+from wickline.storage import Draft, Location, draft_in, write_measured
 
 # Commits for which replaced files stay readable: ten minutes of five-second batches.
 RETAINED_COMMITS = 120
 
 _MANIFEST = "_manifest.json"
 _NO_TIME = "unknown"
+_LABEL = "part"
 
 
 @dataclass(frozen=True)
@@ -140,36 +141,27 @@ class AppendTable(ParquetTable):
         paths = [self.location.path] if self.location.exists() else []
         return read_parquet(self.spark, self.schema, *paths)
 
-    def stream(self, intake: int | None = None) -> DataFrame:
-        """All rows from the first commit on, in whole files of about ``intake`` rows per batch."""
+    def stream(self, intake_bytes: int | None = None) -> DataFrame:
+        """All rows from the first commit on, in whole files of ``intake_bytes`` per batch."""
         if not self.location.exists():
             self.location.make_folder()
-        return stream_parquet(self.spark, self.schema, self.location.path, intake)
+        return stream_parquet(self.spark, self.schema, self.location.path, intake_bytes)
 
-    def append(
-        self,
-        rows: DataFrame,
-        batch: Batch | None = None,
-        marks: Mapping[str, int] | None = None,
-        in_order: bool = False,
-    ) -> int:
-        """Add ``rows`` unless ``batch`` is in already; return how many were added.
-
-        With ``in_order``, streams take the partitions of ``rows`` from the first to the last.
-        """
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Add ``rows`` unless ``batch`` is in already; return how many were added."""
         head = self.head()
         if head.holds(batch):
             return 0
         with draft_in(self.location) as draft:
-            data = draft / "data"
-            self._conformed(rows).write.parquet(data.path)
-            if in_order:
-                data.date_by_name("part-*")
-            added = read_parquet(self.spark, self.schema, data.path).count()
+            added, marks = self._write(self._conformed(rows), draft / "data", head)
             if added:
-                self._publish(draft, head.after(batch, {**head.marks, **(marks or {})}))
+                self._publish(draft, head.after(batch, {**head.marks, **marks}))
         return added
 
+    def _write(self, rows: DataFrame, data: Location, head: Manifest) -> tuple[int, dict[str, int]]:
+        """Write a commit's files; return their number of rows and the marks that change."""
+        return write_measured(rows, data.path)["count"], {}
+
     def _newest_commit(self) -> int:
         """Commits pile up without gaps, so they are listed once and then followed one by one."""
         if self._newest_known is None:
@@ -179,6 +171,59 @@ class AppendTable(ParquetTable):
         return self._newest_known
 
 
+class DividedTable(AppendTable):
+    """An `AppendTable` whose commits have a folder for each value of ``label``.
+
+    The marks note the first and last commit of each label, so that a reader of some labels need
+    not even list the commits outside them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, label: Column) -> None:
+        super().__init__(spark, path, schema)
+        self.label = label.cast("string")
+
+    def read_labelled(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows with the wanted labels. No other file is opened."""
+        head = self.head()
+        if head.commit >= 0 and 0 not in head.marks.values():
+            raise ValueError(f"{self.location.path} was begun without folders; copy it anew")
+        labels = sorted(filter(is_wanted, {mark.partition(" ")[2] for mark in head.marks}))
+        commits = {
+            commit
+            for label in labels
+            for commit in range(head.marks[f"first {label}"], head.marks[f"last {label}"] + 1)
+        }
+        if not commits:
+            return no_rows(self.spark, self.schema)
+        rows = read_parquet(self.spark, self.schema, *map(self._data_path, sorted(commits)))
+        folder = F.regexp_extract("_metadata.file_path", f"/{_LABEL}=([^/]*)/[^/]*$", 1)
+        return rows.where(folder.isin(labels)).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, data: Location, head: Manifest) -> tuple[int, dict[str, int]]:
+        added = write_measured(rows.withColumn(_LABEL, self.label), data.path, [_LABEL])["count"]
+        marks, commit = {}, head.commit + 1
+        for folder in data.names(f"{_LABEL}=*"):
+            label = folder.partition("=")[2]
+            marks[f"first {label}"] = head.marks.get(f"first {label}", commit)
+            marks[f"last {label}"] = commit
+        return added, marks
+
+
+class DailyTable(DividedTable):
+    """An append-only table of trades, divided by the UTC day of their event time."""
+
+    DAYS = Periods("event_time")
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        super().__init__(spark, path, schema, self.DAYS.label())
+
+    def read_events(self, start: datetime, end: datetime) -> DataFrame:
+        """The trades from ``start`` to ``end``, both included."""
+        first, last = self.DAYS.label_of(start), self.DAYS.label_of(end)
+        rows = self.read_labelled(lambda day: first <= day <= last)
+        return rows.where(in_range(self.DAYS.time, start, end))
+
+
 class SnapshotTable(ParquetTable):
     """A table that every commit replaces whole, for views that don't grow with history."""
 
@@ -227,6 +272,20 @@ class KeyedTable(ParquetTable):
             labels = {label for label in labels if label <= self.periods.label_of(end)}
         return self._read_periods(head, labels).where(in_range(self.periods.time, start, end))
 
+    def read_newest(self, count: int, where: Column, start: datetime | None = None) -> DataFrame:
+        """Rows from ``start`` on that meet ``where``, the newest ``count`` of them included.
+
+        Periods are read from the newest back, four times as many each time, until they suffice.
+        """
+        head, earliest = self.head(), self.periods.label_of(start) if start else ""
+        labels = sorted((label for label in head.marks if label >= earliest), reverse=True)
+        wanted, taken = where & in_range(self.periods.time, start, None), 1
+        while True:
+            rows = self._read_periods(head, labels[:taken]).where(wanted)
+            if taken >= len(labels) or rows.limit(count).count() == count:
+                return rows
+            taken *= 4
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The part of the table that can share keys with ``rows``."""
         return self._read_periods(self.head(), self._labels_in(rows))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.json import fields_of, whole_object
 from wickline.functions.times import parse_instant
 from wickline.operators.changes import ANOMALIES, ResultKind
-from wickline.schemas import INSTANT, NUMBER, TEXT, struct_of
+from wickline.schemas import INSTANT, NUMBER, TEXT, WHOLE, struct_of
 
 ARRIVAL = ("received_at", "frame_id")
 
@@ -38,6 +38,16 @@ def frame_rows(frames: DataFrame, kind: ResultKind) -> DataFrame:
     )
 
 
+def event_figures(events: DataFrame) -> DataFrame:
+    """Events of either channel with the main figures of their rows; null where a kind has none."""
+    figures = struct_of(close=NUMBER, volume=NUMBER, trade_count=WHOLE, zscore=NUMBER)
+    row = whole_object(F.col("payload"), struct_of(figures, window_end=TEXT))
+    window_end = parse_instant(F.col("window_end")).alias("window_end")
+    return events.select("*", fields_of(row)).select(
+        "kind", "symbol", "window_start", window_end, "change_type", *figures.names
+    )
+
+
 def alert_log(anomaly_events: DataFrame) -> DataFrame:
     """The anomaly channel of the change feed as alerts that are raised, revised and withdrawn.
 

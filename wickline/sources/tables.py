@@ -24,8 +24,6 @@ TABLES = {
     "publish_log": schemas.PUBLISHED,
 }
 
-# What one trade message takes in compressed Parquet; turns an intake into a file budget.
-STORED_BYTES_PER_MESSAGE = 32
 # The least that is worth a task of its own to parse, and the least that Spark gives one to read.
 _SMALLEST_SHARE_BYTES = 128 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -49,15 +47,15 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
 
 
 def stream_parquet(
-    spark: SparkSession, schema: StructType, path: str, intake: int | None = None
+    spark: SparkSession, schema: StructType, path: str, intake_bytes: int | None = None
 ) -> DataFrame:
     """A file, or a folder that files keep landing in, as a stream.
 
-    A micro-batch takes whole files, oldest first, until it holds about ``intake`` messages.
+    A micro-batch takes whole files, oldest first, up to ``intake_bytes`` but at least one.
     """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if intake is not None:
-        reader = reader.option("maxBytesPerTrigger", intake * STORED_BYTES_PER_MESSAGE)
+    if intake_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", intake_bytes)
     if not Location(spark, path).is_file():
         return reader.parquet(path)
     # Spark streams folders and patterns only, so name the file by a pattern of one choice.

@@ -8,59 +8,46 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import number_at
-from wickline.operators.ordering import PLACE, SLICE, in_sorted_slices
+from wickline.operators.ordering import stretches
 from wickline.operators.trades import encode_trades
 from wickline.schemas import TOPIC_MESSAGE
-from wickline.sinks.tables import AppendTable, Batch
+from wickline.sinks.tables import AppendTable, Batch, Manifest
+from wickline.storage import Location, write_measured
 
+# The most messages that are sent to Kafka at once, and so the most that one task can get.
+MESSAGES_PER_SEND = 10_000_000
 
-class FileTopic:
+
+class FileTopic(AppendTable):
     """A topic without a broker. Unlike Kafka, it takes a replayed batch exactly once."""
 
     def __init__(
         self, spark: SparkSession, path: str, name: str = "trades", partitions: int = 3
     ) -> None:
-        self.table = AppendTable(spark, path, TOPIC_MESSAGE)
+        super().__init__(spark, path, TOPIC_MESSAGE)
         self.name = name
         self.partitions = partitions
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def stream(self, intake: int | None = None) -> DataFrame:
-        """All messages from the first on, in whole files of about ``intake`` per batch."""
-        return self.table.stream(intake)
-
     def publish(self, trades: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
-        """Append a message per trade, so that each symbol's offsets rise along ``order``.
+        """Append a message per trade, with offsets that rise along ``order`` but have holes.
 
         Each task writes one stretch of ``order`` for all partitions. Many tasks thus share a hot
         symbol, and a stream that takes a few files at a time sees all partitions advance together
-        instead of one making the others late. ``trades`` is evaluated twice.
+        instead of one making the others late. ``trades`` is sampled first, to find the stretches.
         """
-        head = self.table.head()
-        if head.holds(batch):
-            return
-        keyed = trades.withColumn("_partition", F.pmod(F.hash("symbol"), F.lit(self.partitions)))
-        placed = in_sorted_slices(keyed, order, within=["_partition", *order])
-
-        # One run of places per task and partition; each goes on where its partition left off.
-        run = F.col(SLICE) * self.partitions + F.col("_partition")
-        runs = placed.groupBy(run, "_partition").agg(F.min(PLACE), F.count("*")).collect()
-        shifts, next_offsets = {}, dict(head.marks)
-        for number, partition, first_place, size in sorted(runs):
-            start = next_offsets.get(str(partition), 0)
-            shifts[number], next_offsets[str(partition)] = start - first_place, start + size
-
+        first_free = max(self.head().marks.values(), default=0)
         stamps = {
-            "kafka_partition": F.col("_partition"),
-            "kafka_offset": F.col(PLACE) + number_at(shifts, run),
+            "kafka_partition": F.pmod(F.hash("symbol"), F.lit(self.partitions)),
+            "kafka_offset": first_free + F.monotonically_increasing_id(),
             "kafka_topic": F.lit(self.name),
             "kafka_timestamp": F.current_timestamp(),
         }
-        messages = encode_trades(placed).withColumns(stamps)
-        self.table.append(messages, batch, marks=next_offsets, in_order=True)
+        self.append(encode_trades(trades.orderBy(*order)).withColumns(stamps), batch)
+
+    def _write(self, rows: DataFrame, data: Location, head: Manifest) -> tuple[int, dict[str, int]]:
+        written = write_measured(rows, data.path, first_free=F.max("kafka_offset") + 1)
+        data.date_by_name("part-*")
+        return written.pop("count"), written
 
 
 @dataclass(frozen=True)
@@ -93,9 +80,14 @@ class KafkaTopic:
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, trades: DataFrame, order: Sequence[str], batch: Batch | None = None) -> None:
-        """Kafka keeps order only per sender, so one task sends a symbol's share of the batch."""
-        ordered = trades.repartition("symbol").sortWithinPartitions(*order)
-        self._send(encode_trades(ordered).selectExpr("msg_key AS key", "msg_value AS value"))
+        """Send a message per trade, each symbol's along ``order``.
+
+        Kafka keeps order only per sender, so one task sends a symbol's share. A long history goes
+        out one stretch after the other, so that no task holds all of a symbol's.
+        """
+        for stretch in stretches(trades, order, MESSAGES_PER_SEND):
+            ordered = stretch.repartition("symbol").sortWithinPartitions(*order)
+            self._send(encode_trades(ordered).selectExpr("msg_key AS key", "msg_value AS value"))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Send each ``msg_value`` without key or order; return how many there were."""

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -61,8 +63,9 @@ class Location:
     def date_by_name(self, pattern: str) -> None:
         """Make the matching files' times rise with their names; streams take the oldest first."""
         entries = self._matching(pattern)
-        for place, entry in enumerate(entries):
-            self._files.setTimes(entry.getPath(), entries[0].getModificationTime() + place, -1)
+        for place in range(1, len(entries)):
+            time = entries[0].getModificationTime() + place
+            self._files.setTimes(entries[place].getPath(), time, -1)
 
     def read_text(self) -> str:
         with closing(self._files.open(self._handle)) as stream:
@@ -144,6 +147,17 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_measured(
+    rows: DataFrame, path: str, folders: Sequence[str] = (), **figures: Column
+) -> dict[str, Any]:
+    """Write new Parquet files, and return the ``count`` and aggregate ``figures`` of that pass."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    observed = rows.observe(observation, F.count("*").alias("count"), *named)
+    observed.write.partitionBy(*folders).parquet(path)
+    return observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch in memory while several writes use it."""

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.functions.symbols import normalize_symbol
 from wickline.sinks.tables import Batch
 from wickline.sources.recordings import replayable_trades
 from wickline.sources.topics import Topic
@@ -17,8 +19,11 @@ RECEIPT_ORDER = ("received_at", "message_id", "entry_no")
 
 
 def start_producer(store: Store, venue_messages: DataFrame) -> StreamingQuery:
-    """Publish the valid trades in a stream of landed messages, each symbol in order of receipt."""
+    """Publish the valid, subscribed trades in landed messages, each symbol in order of receipt."""
     trades = normalize_venues(venue_messages, store.settings.sources)
+    for venue, symbols in store.settings.symbols.items():
+        is_listed = F.col("symbol").isin([normalize_symbol(F.lit(symbol)) for symbol in symbols])
+        trades = trades.where((F.col("exchange") != venue) | is_listed)
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):

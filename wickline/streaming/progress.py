@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
+import logging
+import threading
+from collections import deque
+from collections.abc import Sequence
+from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import (
+    QueryProgressEvent,
+    QueryStartedEvent,
+    QueryTerminatedEvent,
+    StreamingQueryListener,
+    StreamingQueryProgress,
+)
 
-from wickline.functions.times import SECOND
 from wickline.schemas import INSTANT, NUMBER, TEXT, WHOLE, struct_of
 from wickline.sinks.tables import AppendTable
 from wickline.streaming.runner import WRITTEN, job_name
 from wickline.streaming.store import Store
 
+log = logging.getLogger(__name__)
+
+_PATIENCE_SECONDS = 60
+
 PROGRESS = struct_of(
     job=TEXT,
     batch_id=WHOLE,
@@ -34,38 +45,50 @@ def progress_table(store: Store) -> AppendTable:
     return AppendTable(store.spark, store.settings.path("progress"), PROGRESS)
 
 
-class ProgressRecorder:
-    """Appends each finished micro-batch of some queries to a table once.
+class ProgressRecorder(StreamingQueryListener):
+    """Hears of every finished micro-batch, and appends those of chosen queries to a table.
 
-    Spark remembers a query's last 100 batches, so ``every`` must be shorter than that many take.
+    Spark's listener thread only queues them, so a slow write never holds up its other listeners.
     """
 
-    def __init__(
-        self, table: AppendTable, queries: Sequence[StreamingQuery], every: timedelta = 30 * SECOND
-    ) -> None:
-        self._table, self._queries, self._every = table, queries, every
-        self._last_noted: dict[str, int] = {}
-        self._written_at = time.monotonic()
-
-    def flush_if_due(self) -> None:
-        if time.monotonic() - self._written_at >= self._every.total_seconds():
-            self.flush()
-
-    def flush(self) -> None:
-        notes = [note for query in self._queries for note in self._new_batches(query)]
+    def __init__(self, table: AppendTable) -> None:
+        self._table = table
+        self._finished: deque[StreamingQueryProgress] = deque()
+        self._ended: set[str] = set()
+        self._news = threading.Condition()
+
+    def __enter__(self) -> ProgressRecorder:
+        self._table.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._table.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """A start is no batch."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        # An idle query may report too, under the number of the batch it hasn't run yet.
+        if "addBatch" in event.progress.durationMs:
+            self._finished.append(event.progress)
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._news:
+            self._ended.add(str(event.runId))
+            self._news.notify_all()
+
+    def flush(self, queries: Sequence[StreamingQuery]) -> None:
+        """Write what has been heard. For a query that has ended, that includes its last batch."""
+        jobs = {query.runId: job_name(query) for query in queries}
+        over = {query.runId for query in queries if not query.isActive}
+        with self._news:
+            if not self._news.wait_for(lambda: over <= self._ended, _PATIENCE_SECONDS):
+                log.warning("a job's end was not reported, so its last batches may be missing")
+        heard = (self._finished.popleft() for _ in range(len(self._finished)))
+        notes = [_describe(job, each) for each in heard if (job := jobs.get(str(each.runId)))]
         if notes:
             rows = self._table.spark.createDataFrame(pa.Table.from_pylist(notes))
             self._table.append(rows.hint("rebalance"))
-        self._written_at = time.monotonic()
-
-    def _new_batches(self, query: StreamingQuery) -> Iterator[dict]:
-        job = job_name(query)
-        for progress in query.recentProgress:
-            # An idle query reports too, under the number of the batch it hasn't run yet.
-            ran = "addBatch" in progress.durationMs
-            if ran and progress.batchId > self._last_noted.get(job, -1):
-                self._last_noted[job] = progress.batchId
-                yield _describe(job, progress)
 
 
 def _describe(job: str, progress: StreamingQueryProgress) -> dict:

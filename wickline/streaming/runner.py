@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wickline.functions.times import interval
 from wickline.settings import Settings
 from wickline.sinks.tables import Batch
-from wickline.storage import Location, runs_locally
+from wickline.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -133,15 +133,21 @@ def _streaming_defaults(spark: SparkSession, settings: Settings) -> Iterator[Non
         # Without this, all trades of a symbol would meet in one task to form its sessions.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
     }
-    if runs_locally(spark):
-        # On a local disk the default manager starts several processes per checkpoint file.
+    if Location(spark, settings.checkpoint_path("")).uri().startswith("file:"):
+        # On a mounted disk the default manager starts several processes per checkpoint file.
         defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_RENAMES
     with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
+        before = {key: spark.conf.get(key, None) for key in defaults}
+        chosen = {key: value for key, value in defaults.items() if before[key] is None}
+        if settings.state_partitions is not None:
+            chosen["spark.sql.shuffle.partitions"] = settings.state_partitions
         try:
-            for key in unset:
-                spark.conf.set(key, defaults[key])
+            for key, value in chosen.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key in chosen:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])

@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from datetime import datetime
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,13 +66,31 @@ def start_service(store: Store, jobs: Sequence[str] = ()) -> list[StreamingQuery
 
 def run_service(store: Store, jobs: Sequence[str] = ()) -> None:
     """Run until a job fails or, without a trigger, until what was waiting has been taken."""
-    queries = start_service(store, jobs)
-    recorded = queries if store.settings.progress_enabled else []
-    recorder = ProgressRecorder(progress_table(store), recorded)
-    try:
-        supervise(*queries, on_poll=recorder.flush_if_due)
-    finally:
-        recorder.flush()
+    if not store.settings.progress_enabled:
+        supervise(*start_service(store, jobs))
+        return
+    with ProgressRecorder(progress_table(store)) as recorder:
+        queries = start_service(store, jobs)
+        try:
+            supervise(*queries, on_poll=lambda: recorder.flush(queries))
+        finally:
+            recorder.flush(queries)
+
+
+def rehearse(
+    store: Store, messages: DataFrame, cuts: Sequence[datetime], jobs: Sequence[str] = ()
+) -> None:
+    """Run jobs over past topic messages as if a micro-batch had begun at each of ``cuts``.
+
+    All messages are delivered to the store's file topic, split by their time of arrival. Which
+    trades are late and which alerts are provisional then depends on the cuts alone, not on the
+    machine, so lateness and detector settings can be tried out repeatably.
+    """
+    arrival = F.col("kafka_timestamp")
+    for start, end in pairwise([None, *sorted(cuts), None]):
+        delivery = messages if start is None else messages.where(arrival >= start)
+        if store.topic.append(delivery if end is None else delivery.where(arrival < end)):
+            run_service(Store(store.spark, store.settings.for_backlog()), jobs)
 
 
 def output_counts(store: Store) -> DataFrame:

@@ -11,9 +11,10 @@ from wickline import schemas
 from wickline.operators.changes import ResultKind
 from wickline.settings import Settings
 from wickline.sinks.delta import DeltaTable
+from wickline.sinks.ids import IdTable
 from wickline.sinks.jdbc import JdbcTable
 from wickline.sinks.results import ResultSink, UpsertTable
-from wickline.sinks.tables import AppendTable, KeyedTable, Periods
+from wickline.sinks.tables import AppendTable, DailyTable, KeyedTable, Periods
 from wickline.sources.topics import FileTopic, KafkaTopic, Topic
 
 # The jobs that write through Spark's own file sink, each to a table of its name.
@@ -45,11 +46,13 @@ class Store:
 
     def messages(self) -> DataFrame:
         """A new stream over the topic, at the set intake."""
-        return self.topic.stream(self.settings.intake)
+        settings = self.settings
+        intake = settings.intake if settings.kafka_servers else settings.intake_bytes
+        return self.topic.stream(intake)
 
     @cached_property
-    def raw_trades(self) -> AppendTable | DeltaTable:
-        table = DeltaTable if self.settings.lake_format == "delta" else AppendTable
+    def raw_trades(self) -> DailyTable | DeltaTable:
+        table = DeltaTable if self.settings.lake_format == "delta" else DailyTable
         return table(self.spark, self.settings.path("lake/raw_trades"), schemas.RAW_TRADE)
 
     @cached_property
@@ -60,15 +63,16 @@ class Store:
         return AppendTable(self.spark, settings.path("dead_letters"), schemas.DEAD_LETTER)
 
     @cached_property
-    def trades(self) -> AppendTable:
+    def trades(self) -> IdTable:
         """Every complete trade once, however far apart its copies came."""
-        return AppendTable(self.spark, self.settings.path("trades"), schemas.STORED_TRADE)
+        return IdTable(self.spark, self.settings.path("trades"), schemas.STORED_TRADE)
 
-    def serving_table(self, kind: ResultKind) -> UpsertTable:
+    def serving_table(self, kind: ResultKind) -> KeyedTable | JdbcTable:
         """The results with their write times, as the API and the dashboard read them."""
         settings = self.settings
         if settings.jdbc_url:
-            return JdbcTable(self.spark, settings.jdbc_url, kind.table, kind.stored, kind.keys)
+            table = kind.table, kind.stored, kind.keys
+            return JdbcTable(self.spark, settings.jdbc_url, *table, settings.jdbc_properties)
         path = settings.path(f"serving/{kind.table}")
         return KeyedTable(self.spark, path, kind.stored, kind.keys, self._periods)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,6 @@ from wickline.streaming.store import Store
 
 UNIQUE_TRADES = "unique_trades"
 
-# One task gets through a batch of this many messages in moments, even if all share an id.
-LARGE_BATCH = 100_000
-
 
 def allow_lateness(trades: DataFrame, lateness: timedelta) -> DataFrame:
     """Set the watermark on ``event_time``.
@@ -57,9 +55,7 @@ def unique_trades(store: Store) -> DataFrame:
     if settings.earliness is not None:
         latest_credible = shift_time("kafka_timestamp", settings.earliness)
         decoded = decoded.where(F.col("event_time") <= latest_credible)
-    timed = accepted_trades(decoded).select(*UNIQUE_TRADE.names)
-    if settings.intake is None or settings.intake > LARGE_BATCH:
-        timed = thin_out_resends(timed)
+    timed = thin_out_resends(accepted_trades(decoded).select(*UNIQUE_TRADE.names))
     return deduplicate(timed, settings.lateness, settings.forget_ids)
 
 
@@ -70,17 +66,21 @@ def start_unique_trades(store: Store) -> StreamingQuery:
 
 
 def thin_out_resends(trades: DataFrame) -> DataFrame:
-    """Keep one copy of each id per Arrow batch: the newest, which is the least likely to be late.
+    """Keep, in order, two copies of each id per Arrow batch: the first, and the newest.
 
     Streaming deduplication has no step before its shuffle, so a writer stuck on one id would
-    otherwise send all those copies to a single task.
+    otherwise send all those copies to a single task. The first copy wins, as it does across
+    micro-batches; the newest stands in if the first is late.
     """
 
     # Nested, so that it travels with the task and executors don't need the package.
-    def newest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def few_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            newest_first = pc.array_sort_indices(batch["event_time"], order="descending")
-            ids = batch["trade_id"].take(newest_first)
-            yield batch.take(newest_first.take(pc.index_in(pc.unique(ids), value_set=ids)))
-
-    return trades.mapInArrow(newest_copies, trades.schema)
+            ids = batch["trade_id"].dictionary_encode().indices.to_numpy()
+            by_age = pc.array_sort_indices(batch["event_time"], order="descending").to_numpy()
+            kept = np.zeros(len(ids), bool)
+            kept[np.unique(ids, return_index=True)[1]] = True
+            kept[by_age[np.unique(ids[by_age], return_index=True)[1]]] = True
+            yield batch.filter(kept)
+
+    return trades.mapInArrow(few_copies, trades.schema)
