@@ -34,7 +34,7 @@ def test_a_full_memo_forgets_rare_words_and_still_answers_alike():
         asked.extend(words.to_pylist())
         return pc.utf8_length(words)
 
-    memo = WordMemo(lengths, capacity=3)
+    memo = WordMemo(lengths, capacity=9)
     for words in (["hot", "a", "hot"], ["bb", "hot", "cccc", "ddddd"], ["ddddd", "hot"], []):
         assert memo(pa.array(words, pa.string())).to_pylist() == list(map(len, words))
     assert (asked.count("hot"), asked.count("ddddd")) == (1, 2)

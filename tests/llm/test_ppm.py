@@ -51,11 +51,11 @@ def test_the_plain_coder_spends_no_more_than_all_its_probability():
         assert sum(coder.probability(context, byte) for byte in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order, broadcast_keys", [(0, 10**6), (4, 100), (6, 0)])
-def test_scores_equal_the_plain_coders_whatever_is_broadcast(spark, awkward, order, broadcast_keys):
+@pytest.mark.parametrize("order, broadcast_bytes", [(0, 10**6), (4, 3000), (6, 0)])
+def test_scores_equal_the_plain_coders_whatever_is_broadcast(spark, awkward, order, broadcast_bytes):
     training = AWKWARD[:9]
     coder = PlainPpm([text for _, text in training], order)
-    scored = score_ppm(awkward, train_ppm(documents(spark, training), order), broadcast_keys)
+    scored = score_ppm(awkward, train_ppm(documents(spark, training), order), broadcast_bytes)
     expected = [
         {"doc_id": doc_id, "n_symbols": len((text or "").encode()) + 1, "score": coder.score(text)}
         for doc_id, text in set(AWKWARD)
@@ -69,7 +69,7 @@ def test_a_stored_model_scores_equal_words_exactly_alike_and_strange_ones_worse(
     model = PpmModel(spark.read.parquet(f"{tmp_path}/model"), order=2, normalize=True)
     text = prose(1, 200)
     texts = [text, f"\n{text.upper().replace(' ', '  ')} ", text[::-1]]
-    scored = score_ppm(documents(spark, enumerate(texts)), model, broadcast_keys=50)
+    scored = score_ppm(documents(spark, enumerate(texts)), model, broadcast_bytes=1000)
     usual, respelled, backwards = (row["score"] for row in rows_of(scored.orderBy("doc_id")))
     assert usual == respelled > backwards / 2
 
@@ -89,7 +89,7 @@ def test_word_counts_take_each_repeated_row_but_score_it_once(awkward):
         return [*(text or "").encode().lower().split(), None]
 
     seen = Counter(token for doc_id, text in AWKWARD if doc_id == 7 for token in tokens(text))
-    scored = score_unigrams(awkward, F.col("doc_id") == 7, broadcast_keys=20)
+    scored = score_unigrams(awkward, F.col("doc_id") == 7, broadcast_bytes=500)
     assert tally(scored, "document.doc_id", "n_tokens", "n_known", "train_tokens") == Counter(
         (doc_id, len(tokens(text)), sum(token in seen for token in tokens(text)), 62)
         for doc_id, text in set(AWKWARD)

@@ -77,9 +77,12 @@ def lower_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> pa.ListArra
 
 
 class WordMemo:
-    """Applies a costly function of words to new words only, remembering the most used ones."""
+    """Applies a costly function of words to new words only, remembering the most used ones.
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 600_000) -> None:
+    ``capacity`` is in bytes of words, since a script without spaces has very long ones.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 8 << 20) -> None:
         self._compute, self._capacity = compute, capacity
         self._words = pa.array([], pa.string())
         self._values = compute(self._words)
@@ -94,7 +97,9 @@ class WordMemo:
         uses = np.bincount(places.to_numpy(), minlength=len(seen))
         uses[:known] += self._uses
         self._words, self._values, self._uses = seen, values, uses
-        if len(seen) > self._capacity:
-            kept = np.sort(np.argsort(-uses, kind="stable")[: self._capacity * 2 // 3])
+        sizes = pc.binary_length(seen).to_numpy()
+        if sizes.sum() > self._capacity:
+            by_worth = np.lexsort((sizes, -uses))
+            kept = np.sort(by_worth[np.cumsum(sizes[by_worth]) <= self._capacity * 2 // 3])
             self._words, self._values, self._uses = seen.take(kept), values.take(kept), uses[kept]
         return values.take(places)

@@ -20,8 +20,9 @@ from wickline.storage import checkpointed
 # Lists each text's keys, one per occurrence.
 KeysOf = Callable[[pa.Array], pa.ListArray]
 
-BROADCAST_KEYS = 600_000
-_KEYS_PER_TASK = 1_000_000
+BROADCAST_BYTES = 20 << 20
+# The counts that a task holds before it merges them, and passes them on if they stay large.
+_HELD_BYTES = 32 << 20
 # Sums of multiples of this are exact up to 131,072, so the order of adding doesn't show.
 _GRAIN = 2.0**-36
 
@@ -33,9 +34,9 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str, marked: Column)
         held: list[pa.Table] = []
         for counted in _block_counts(batches, keys_of):
             held.append(counted)
-            if sum(map(len, held)) > _KEYS_PER_TASK:
+            if sum(table.nbytes for table in held) > _HELD_BYTES:
                 held = [_merged(held)]
-                if len(held[0]) > _KEYS_PER_TASK * 2 // 3:
+                if held[0].nbytes > _HELD_BYTES * 2 // 3:
                     yield from (batch.columns for batch in held.pop().to_batches(65_536))
         if held:
             yield from (batch.columns for batch in _merged(held).to_batches(65_536))
@@ -46,18 +47,18 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str, marked: Column)
 
 
 def sum_weights(
-    docs: DataFrame, keys_of: KeysOf, weights: DataFrame, broadcast_keys: int = BROADCAST_KEYS
+    docs: DataFrame, keys_of: KeysOf, weights: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Per distinct ``document``, its number of keys ``n_keys`` and the sums of their weights.
 
     ``weights`` has a row for every key of the documents: ``key``, its ``uses`` in them, and any
-    number of weights. It is read three times. At most ``broadcast_keys`` of the most used keys
+    number of weights. It is read three times. At most ``broadcast_bytes`` of the most used keys
     are broadcast and summed in place. Only the other occurrences are joined, and none of their
     keys can be hot, since a hot key would have been among the most used.
     """
     names = [name for name in weights.columns if name not in ("key", "uses")]
     weights = weights.withColumns({name: F.rint(F.col(name) / _GRAIN) * _GRAIN for name in names})
-    is_frequent = _among_most_used(weights, broadcast_keys)
+    is_frequent = _among_most_used(weights, broadcast_bytes)
     frequent = weights.where(is_frequent).select("key", *names).toArrow().combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -86,12 +87,14 @@ def sum_weights(
 
 
 def _among_most_used(weights: DataFrame, limit: int) -> Column:
-    """A condition on ``uses`` that at most ``limit`` keys meet, from at most 512 size classes."""
-    size_class = F.floor(8 * F.log2("uses"))
-    for too_many, keys in sorted(weights.groupBy(size_class).count().collect(), reverse=True):
-        limit -= keys
+    """A condition on ``uses`` that at most ``limit`` bytes of rows meet, from up to 512 classes."""
+    use_class = F.floor(8 * F.log2("uses"))
+    row_bytes = F.octet_length(F.col("key").cast("string")) + 8 * (len(weights.columns) - 1)
+    classes = weights.groupBy(use_class).agg(F.sum(row_bytes)).collect()
+    for too_rare, size in sorted(classes, reverse=True):
+        limit -= size
         if limit < 0:
-            return size_class > too_many
+            return use_class > too_rare
     return F.lit(True)
 
 

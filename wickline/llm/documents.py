@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
@@ -23,25 +24,28 @@ from wickline.storage import Location, new_run_folder
 Columns = Sequence[Sequence]
 
 _ARCHIVE = "wickline-tasks.zip"
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let tasks import the library on executors that don't have it installed."""
     root, context = Path(wickline.__file__).parent, spark.sparkContext
-    if not root.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in root.rglob("*.py"):
-            archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
-    target = Location(spark, new_run_folder(spark)) / _ARCHIVE
-    target.create_bytes(content.getvalue())
-    context.addPyFile(target.uri())
+    with _shipping:
+        if not root.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in root.rglob("*.py"):
+                archive.writestr(module.relative_to(root.parent).as_posix(), module.read_bytes())
+        target = Location(spark, new_run_folder(spark)) / _ARCHIVE
+        target.create_bytes(content.getvalue())
+        context.addPyFile(target.uri())
 
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text as tasks get it: null is empty, and bytes that aren't UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+    text = F.col(column) if isinstance(column, str) else column
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def document_key() -> Column:

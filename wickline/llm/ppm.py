@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import bytes_of, lists_of, lower_words, ranges
-from wickline.llm.counting import BROADCAST_KEYS, count_keys, sum_weights
+from wickline.llm.counting import BROADCAST_BYTES, count_keys, sum_weights
 from wickline.storage import checkpointed
 
 ALPHABET = 256
@@ -56,7 +56,9 @@ def train_ppm(docs: DataFrame, order: int = 4, normalize: bool = False) -> PpmMo
     return PpmModel(checkpointed(counts.select("key", "count")), order, normalize)
 
 
-def score_ppm(docs: DataFrame, model: PpmModel, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+def score_ppm(
+    docs: DataFrame, model: PpmModel, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Each document's ``score``, the log10 probability of its bytes and end, and its code length.
 
     Returns ``document`` (its key), ``doc_id``, ``n_symbols``, ``score`` and ``bits_per_symbol``.
@@ -72,7 +74,7 @@ def score_ppm(docs: DataFrame, model: PpmModel, broadcast_keys: int = BROADCAST_
     )
     costs = _probabilities(leaves, model.order).where("uses > 0")
     weights = checkpointed(costs.select("key", "uses", F.log10("probability").alias("score")))
-    return sum_weights(docs, paths, weights, broadcast_keys).select(
+    return sum_weights(docs, paths, weights, broadcast_bytes).select(
         "document",
         "document.doc_id",
         F.col("n_keys").alias("n_symbols"),

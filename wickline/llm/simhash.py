@@ -25,6 +25,8 @@ SEGMENTS = 2
 SEGMENT_BITS = BITS // SEGMENTS
 MAX_DISTANCE = 4
 
+_SHINGLES_AT_ONCE = 1 << 14
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -171,9 +173,12 @@ def _simhashes(texts: pa.Array, settings: SimHash) -> np.ndarray:
     ends = np.minimum(firsts + settings.shingle_words, np.repeat(bounds[1:], counts))
     # With a space after every word, a shingle is one slice of the bytes.
     spaced, at = bytes_of(pc.binary_join_element_wise(words.values, "", " "))
-    slices = map(slice, at[firsts].tolist(), (at[ends] - 1).tolist())
-    shingles = map(spaced.tobytes().__getitem__, slices)
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(settings.seed)), np.uint64)
+    cut_out, hashes = spaced.tobytes().__getitem__, np.empty(len(firsts), np.uint64)
+    for done in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        some = slice(done, done + _SHINGLES_AT_ONCE)
+        slices = map(slice, at[firsts[some]].tolist(), (at[ends[some]] - 1).tolist())
+        digests = map(xxh64_intdigest, map(cut_out, slices), repeat(settings.seed))
+        hashes[some] = np.fromiter(digests, np.uint64)
 
     offsets, fingerprints = offsets_of(counts), np.zeros(len(texts), np.uint64)
     for bit in range(BITS):

@@ -38,7 +38,7 @@ runs AS (
         unnest([
             array_to_string(words[n : n + width - 1], ' ') FOR n IN range(1, len(words) - width + 2)
         ]) AS run
-    FROM split, widths WHERE width > 0
+    FROM split, widths WHERE width > 0 AND (item IS NULL OR width = least(len(words), 13))
 ),
 hits AS (
     SELECT found.doc_id, windows.item, unnest(range(found.start, found.start + found.width)) AS word

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import lower_words
-from wickline.llm.counting import BROADCAST_KEYS, count_keys, sum_weights
+from wickline.llm.counting import BROADCAST_BYTES, count_keys, sum_weights
 from wickline.storage import checkpointed
 
 
 def score_unigrams(
-    docs: DataFrame, training: Column, smoothing: float = 0.5, broadcast_keys: int = BROADCAST_KEYS
+    docs: DataFrame,
+    training: Column,
+    smoothing: float = 0.5,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Each document's log10 probability by the smoothed token counts of the ``training`` rows.
 
@@ -32,7 +35,7 @@ def score_unigrams(
     weights = words.select(
         "key", "uses", log_probability(count).alias("score"), F.signum(count).alias("known")
     )
-    return sum_weights(docs, lower_words, weights, broadcast_keys).select(
+    return sum_weights(docs, lower_words, weights, broadcast_bytes).select(
         "document",
         (F.col("n_keys") + 1).alias("n_tokens"),
         (F.col("known").cast("long") + end_known).alias("n_known"),
