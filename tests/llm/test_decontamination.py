@@ -70,7 +70,8 @@ def test_a_search_finds_the_longest_match_and_all_its_occurrences(words, pattern
 @pytest.mark.parametrize("overlap", [Overlap(), Overlap(6, shard_bytes=300, benchmark_bytes=500)])
 def test_reports_equal_a_plain_search_in_any_shards_and_blocks(spark, overlap):
     rows = [*AWKWARD, *babble(1, 60, 200), (50, "a " * 5000)]
-    items = [(1, prose(1, 20)), (1, prose(1, 20)), (2, None), (3, "?!"), (None, "ONE"), (4, "a " * 30)]
+    items = [(1, prose(1, 20)), (1, prose(1, 20)), (2, None), (3, "?!")]
+    items += [(None, "ONE"), (4, "a " * 30)]
     items += [(10, "東京 🙂, END"), (9, prose(150, 40)), (9, prose(7, 13)), *babble(2, 8, 30)]
     found = find_contamination(documents(spark, rows), benchmark_of(spark, items), overlap)
     expected = [plain_report(*row, items, overlap.window_words) for row in set(rows)]

@@ -31,7 +31,8 @@ def labelled(spark, partitions: int = 2):
     ]
     odd = [{"lang": None, "text": "no label"}, {"lang": "mute"}, {"lang": "und", "text": "abc"}]
     odd += [{"lang": "digits", "text": "123"}, {"lang": "blank", "text": ""}]
-    return frame_of(spark, rows + rows[:9] + odd, "lang string, text string").repartition(partitions)
+    docs = frame_of(spark, rows + rows[:9] + odd, "lang string, text string")
+    return docs.repartition(partitions)
 
 
 @pytest.fixture(scope="module")

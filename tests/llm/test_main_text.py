@@ -18,6 +18,7 @@ JUNK = f"junk, {prose(5, 25)}"
 LINKS = "".join(f'<li><a href="/{n}">{JUNK}</a>' for n in range(9))
 TALK = f"<div><p>{JUNK}<p>{JUNK}</div>" * 30
 STORY = f"<h1>Title</h1><p>{A}</p><p>{B}</p><p>{C}</p>"
+FRAGMENTS = ["<p>", "</p>", "<li>", "<td>", "<a href>", "</a>", "<script>", *"<![&#x;-'>\0 "]
 
 LAYOUTS = {
     "landmarks": f"""<header><h1>Site</h1>{JUNK}</header><nav>{LINKS}</nav><main><article>{STORY}
@@ -35,7 +36,8 @@ LAYOUTS = {
     "whole-page form": f"<form><div>{STORY}</div></form><form><p>{JUNK}<button>Go</button></form>",
     "line breaks": f'<div id="content">Title<br>{A}<br><br>{B}<hr>{C}</div><div>{JUNK}</div>',
     "hidden": f"""<div>{STORY}<p hidden>{JUNK}<p style="display: none">{JUNK}<p><span class="ad">
-        junk</span><script>var a = "</p>junk";</script><style>p {{}}</style><!-- <p>junk --></div>""",
+        junk</span><script>var a = "</p>junk";</script><style>p {{}}</style>
+        <!-- <p>junk --></div>""",
     "unclosed": f"<head><title>junk</title><body><div><h1>Title</h1><p><b>{A}<p><i>{B}<p>{C}<a hre",
 }
 
@@ -67,7 +69,7 @@ def test_very_long_and_very_deep_pages_are_kept_whole():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(re.findall(r"<[^<]*>|.", "<p></p><li><td><a href></a><![&#x;-'\0 "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(fragments):
     text = main_text("".join(fragments))
     assert text == " ".join(text.split())

@@ -52,7 +52,7 @@ def test_the_plain_coder_spends_no_more_than_all_its_probability():
 
 
 @pytest.mark.parametrize("order, broadcast_bytes", [(0, 10**6), (4, 3000), (6, 0)])
-def test_scores_equal_the_plain_coders_whatever_is_broadcast(spark, awkward, order, broadcast_bytes):
+def test_scores_equal_the_plain_coders_at_any_broadcast(spark, awkward, order, broadcast_bytes):
     training = AWKWARD[:9]
     coder = PlainPpm([text for _, text in training], order)
     scored = score_ppm(awkward, train_ppm(documents(spark, training), order), broadcast_bytes)
@@ -104,7 +104,8 @@ def test_the_job_matches_its_statement_and_learns_from_no_held_out_text(spark, s
     found = language_model_scores(spark, sample_dir).toArrow()
     assert_same_rows(found.select(expected.column_names), expected)
 
-    texts = {row["doc_id"]: b" ".join(row["text"].encode().lower().split()).decode() for row in docs}
+    words = {row["doc_id"]: row["text"].encode().lower().split() for row in docs}
+    texts = {doc_id: b" ".join(own).decode() for doc_id, own in words.items()}
     coder = PlainPpm([text for doc_id, text in texts.items() if not held_out[doc_id]], order=4)
     for row in found.sort_by("doc_id").to_pylist()[:50]:
         assert row["score"] == pytest.approx(coder.score(texts[row["doc_id"]]))

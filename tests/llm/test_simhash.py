@@ -48,14 +48,17 @@ def plain_groups(rows: list[tuple]) -> list[tuple]:
     return [(doc_id, bits, least_id(bits)) for doc_id, bits in hashed]
 
 
-@pytest.mark.parametrize("distance, bucket_limit", [(0, 3), (1, 3), (2, 3), (2, 999), (3, 3), (4, 9)])
+@pytest.mark.parametrize(
+    "distance, bucket_limit", [(0, 3), (1, 3), (2, 3), (2, 999), (3, 3), (4, 9)]
+)
 def test_links_are_exactly_the_close_pairs_also_in_crowded_buckets(spark, distance, bucket_limit):
     random, fingerprints = Random(distance), set()
-    for centre, size in [(0, 90), (2**64 - 1, 30), *((random.getrandbits(64), 3) for _ in range(60))]:
+    small_groups = [(random.getrandbits(64), 3) for _ in range(60)]
+    for centre, size in [(0, 90), (2**64 - 1, 30), *small_groups]:
         for _ in range(size):
             flipped = random.sample(range(64), random.randrange(4))
             fingerprints.add(centre ^ sum(1 << bit for bit in flipped))
-    rows = frame_of(spark, ({"fingerprint": signed(bits)} for bits in fingerprints), "fingerprint long")
+    rows = frame_of(spark, ({"fingerprint": signed(n)} for n in fingerprints), "fingerprint long")
     links = hamming_links(rows, SimHash(max_distance=distance, bucket_limit=bucket_limit))
     expected = {frozenset(map(signed, pair)) for pair in close_pairs(fingerprints, distance)}
     assert set(map(frozenset, values_of(links, "node", "other"))) == expected

@@ -27,7 +27,7 @@ def labels_of(spark, pairs):
     [
         ("D0LT, n1tw17 t@ad $ot", "dolt nitwit taad sot"),
         ("dоlt ΤΟΑD ｄｏｌｔ 𝐝𝐨𝐥𝐭", "dolt toad dolt dolt"),
-        ("do​l­t d̶o̶l̶t", "dolt dolt"),
+        ("do\u200bl\u00adt d\u0336o\u0336l\u0336t", "dolt dolt"),
         ("dolt$$$ DOLT!! **dolt**", "dolt dolt dolt"),
         ("7040 $5 año", "7040 5 año"),
     ],
@@ -68,7 +68,8 @@ def test_every_awkward_row_gets_the_lowest_score(awkward, no_documents, lexicon)
 
 
 def test_words_stems_and_exceptions_are_learned_from_a_bounded_sample(spark):
-    random, rows, labels = Random(1), [(None, "dolt"), (900, None)], [(None, 1), (900, 0), (1, None)]
+    random = Random(1)
+    rows, labels = [(None, "dolt"), (900, None)], [(None, 1), (900, 0), (1, None)]
     for number in range(600):
         toxic, words = number % 5 == 0, prose(number, 80).split()
         insults = ["dolt", "toad", f"nitwit{prose(number, 1)}"]

@@ -85,7 +85,7 @@ class Page(HTMLParser):
         self.nodes, self.blocks = [Node("")], []
         self._stack, self._open = [_Open("", self.nodes[0], False, False)], Counter()
         self._text, self._link_chars = [], 0
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\ufeff"))
         # What is left unread and starts like markup is a tag or comment that was cut off.
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             self.close()

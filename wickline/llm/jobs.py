@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder with the tables ``documents``, ``labels``, ``benchmark``, ``pages``.
+"""Ready-made jobs over a folder's tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
 
 Tokenizer files are taken from ``tokenizer_dir``, by default the folder that the environment
 variable ``TOKENIZER_DIR`` names. Jobs that learn hold out a share of the documents by a checksum
@@ -85,7 +85,8 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Place every piece of every document in a sequence of at most 2,048 tokens."""
-    return packing_plan(_read_texts(spark, data_dir), tokenizer_dir)
+    docs = _read_texts(spark, data_dir)
+    return place_pieces(pieces_of(docs, tokenizer_dir).drop("ids"), lanes_for(docs))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +143,10 @@ def language_model_of(docs: DataFrame) -> LanguageModel:
     return train_language_model(docs.where(~_is_test_row()))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece goes, with a checksum in place of its ids, which are then not shuffled."""
+def pieces_of(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """These documents' pieces, with their ids and a checksum of those."""
     pieces = cut_pieces(docs, Encoder(_tokenizer_path(tokenizer_dir, BYTE_TOKENIZER)))
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), lanes_for(docs))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _read_texts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:

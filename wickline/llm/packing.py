@@ -17,7 +17,7 @@ from wickline.llm.tokenizer import Encoder, packed_ids
 
 SEQUENCE_TOKENS = 2048
 OPEN_BINS = 1024
-DOCUMENTS_PER_LANE = 50_000
+DOCUMENTS_PER_LANE = 20_000
 # A sequence id is the lane's number above this many bits, and the bin's number in them.
 _BIN_BITS = 36
 
@@ -123,7 +123,9 @@ def place_pieces(
         "length",
         F.struct("*").alias("row"),
     )
-    arriving = dealt.repartition("lane").sortWithinPartitions("lane", "turn", "length")
+    tasks = min(lanes, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_lane = dealt.repartitionById(tasks, F.col("lane").cast("int"))
+    arriving = by_lane.sortWithinPartitions("lane", "turn", "length")
     schema = f"{dealt.select('row').schema.toDDL()}, sequence_id long, offset long"
     return map_batches(arriving, schema, place).select("row.*", "sequence_id", "offset")
 

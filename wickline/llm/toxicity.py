@@ -56,7 +56,7 @@ class _Folding(dict):
 
     def __missing__(self, code: int) -> str:
         character, category = chr(code), unicodedata.category(chr(code))
-        if category == "Cf" or "̀" <= character <= "ͯ":
+        if category == "Cf" or "\u0300" <= character <= "\u036f":
             folded = ""
         elif category[0] in "LMN" or character in "@$":
             folded = character.translate(_LATIN).lower()[0]
