@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.llm import jobs
 from wickline.llm.decontamination import decontaminate
 from wickline.llm.language import keep_identified
+from wickline.llm.packing import lanes_for, place_pieces
 from wickline.llm.simhash import drop_near_duplicates
 from wickline.llm.toxicity import drop_toxic
 from wickline.storage import new_run_folder
@@ -37,8 +38,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence."""
-    return jobs.packing_plan(docs)
+    """Place every piece of every row, with its token ids, in a training sequence."""
+    return place_pieces(jobs.pieces_of(docs), lanes_for(docs))
 
 
 STAGES = [
