@@ -40,8 +40,9 @@ def usd_turnover(trades: DataFrame, oldest_rate: timedelta = HOUR) -> DataFrame:
 
     quotes = checkpointed(foreign.select("quote").distinct())
     rates = in_dollars.selectExpr("base_asset AS quote", "event_time", "price AS rate")
-    converted = asof_join(
-        foreign,
+    # Rates are found per instant, so a task's minute doesn't grow with the symbols of one quote.
+    rated = asof_join(
+        foreign.select("quote", "event_time").distinct(),
         lookup_join(rates, quotes, ["quote"], quotes.count(), "left_semi"),
         keys=["quote"],
         at="event_time",
@@ -49,6 +50,7 @@ def usd_turnover(trades: DataFrame, oldest_rate: timedelta = HOUR) -> DataFrame:
         tolerance=oldest_rate,
         slice_span=MINUTE,
     )
+    converted = foreign.join(rated, ["quote", "event_time"])
     return (
         converted.unionByName(in_dollars.drop("price").withColumn("rate", F.lit(1.0)))
         .groupBy(utc_date("event_time").alias("trade_date"), "base_asset")
