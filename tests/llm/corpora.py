@@ -34,7 +34,7 @@ AWKWARD: list[Document] = [
     (3, ""),
     (4, " \t\r\n\x0b\x0c"),
     (5, "One"),
-    (6, "ÄÖÜ İstanbul ǅ  naïve\u3000東京 🙂\x00\x1c end's 12,5 <|endoftext|>\n\n  x "),
+    (6, "ÄÖÜ İstanbul ǅ\xa0 naïve\u3000東京 🙂\x00\x1c end's 12,5 <|endoftext|>\n\n  x "),
     (7, prose(7, 30)),
     (7, prose(7, 30)),
     (8, prose(8, 30)),

@@ -12,7 +12,7 @@ from tests.test_physical_plans import plan_of
 from wickline.llm.arrays import WordMemo, lower_words, text_blocks
 from wickline.llm.documents import annotate
 
-TEXTS = st.lists(st.text("aZÄ \t\n\x0b\x1c  🙂", max_size=12), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("aZÄ \t\n\x0b\x1c\x85\xa0🙂", max_size=12), min_size=1, max_size=6)
 
 
 @settings(deadline=None)

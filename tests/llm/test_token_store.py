@@ -19,8 +19,9 @@ from wickline.llm.token_store import TokenStore, write_token_store
 from wickline.llm.tokenizer import TOKEN_ID, Encoder
 from wickline.llm.wavelet import BitPlane, WaveletMatrix
 
-FRAGMENTS = [*" \n\t\r\x1c\x85   \u3000", "  ", "a", "The", "'s", "é", "à", "東", "1"]
-FRAGMENTS += ["!", "🙂", "—", "<|endoftext|>"]
+BLANKS = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+FRAGMENTS = [*BLANKS, *[" ", "  ", "\n", "a", "The", "'s", "é", "à", "東", "1", "!", "—"] * 3]
+FRAGMENTS += ["🙂", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1)
 
 

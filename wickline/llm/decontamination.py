@@ -123,7 +123,7 @@ def find_contamination(
 
         return annotate(texts, _SPANS, describe, block_bytes=overlap.shard_bytes).drop("text")
 
-    spans = F.sort_array(F.array_distinct(F.flatten(F.collect_set("spans"))))
+    spans = F.sort_array(F.flatten(F.collect_set("spans")))
     hit = F.col("n_hit")
     return (
         _over_blocks(benchmark, overlap, search)
