@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 # The years 1900 to 9999 in epoch milliseconds: what every Parquet time encoding can store.
 _STORABLE_MILLIS = (-2_208_988_800_000, 253_402_300_799_999)
@@ -50,6 +52,16 @@ def in_range(instant: str, start: datetime | None, end: datetime | None) -> Colu
     return from_start if end is None else from_start & (F.col(instant) <= end)
 
 
+def hour_numbers(instant: Column | str) -> Column:
+    """An aggregate: the hours since the epoch that hold an instant, so bounded by the calendar."""
+    return F.collect_set(F.floor(F.unix_seconds(instant) / HOUR.total_seconds()))
+
+
+def hour_starts(numbers: Iterable[int]) -> list[datetime]:
+    """Collected `hour_numbers` as instants, in ascending order."""
+    return [EPOCH + number * HOUR for number in sorted(numbers)]
+
+
 def utc_date(instant: Column | str) -> Column:
     days = F.floor(F.unix_seconds(instant) / DAY.total_seconds())
     return F.date_from_unix_date(days.cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.functions.times import in_range
+from wickline.functions.times import EPOCH, in_range, micros
 from wickline.operators.changes import FIRST_WRITE, WITHDRAWN, is_withdrawn
 from wickline.sinks.tables import Batch
 from wickline.sources.tables import no_rows
@@ -36,8 +36,8 @@ class DeltaTable:
         """The trades from ``start`` to ``end``; Delta skips other files by its own statistics."""
         return self.read().where(in_range("event_time", start, end))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        return self.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(_oldest(rows))))
+    def read_near(self, hours: Sequence[datetime]) -> DataFrame:
+        return self.read(min(hours))
 
     def last_batch(self, writer: str) -> None:
         """Not tracked: merging a writer's last batch again changes nothing."""
@@ -49,8 +49,10 @@ class DeltaTable:
         writer = rows.select(*self.schema.names).write.format("delta").options(**once)
         writer.mode("append").save(self.path)
 
-    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
-        oldest = _oldest(changes)
+    def upsert(
+        self, changes: DataFrame, batch: Batch | None = None, hours: Sequence[datetime] = ()
+    ) -> None:
+        oldest = micros(min(hours) - EPOCH) if hours else _oldest(changes)
         if oldest is not None:
             flagged = changes.withColumn(WITHDRAWN, is_withdrawn(changes))
             statement = merge_statement(self.path, self.schema.names, self.keys, oldest)

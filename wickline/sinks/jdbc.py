@@ -77,10 +77,9 @@ class JdbcTable:
         """All rows that meet ``where``, which the database finds by its own indexes."""
         return self.read(start).where(where)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The rows from the oldest window of ``rows`` on; the database applies the filter."""
-        oldest = rows.agg(F.unix_micros(F.min(_TIME))).first()[0]
-        return self.read().where(F.col(_TIME) >= F.timestamp_micros(F.lit(oldest)))
+    def read_near(self, hours: Sequence[datetime]) -> DataFrame:
+        """The rows from the first of these hours on; the database applies the filter."""
+        return self.read(min(hours))
 
     def last_batch(self, writer: str) -> int | None:
         query = f'SELECT "batch_number" FROM {self._ledger} WHERE "writer" = ?'
@@ -88,7 +87,9 @@ class JdbcTable:
             found = _prepared(connection, query, writer).executeQuery()
             return found.getLong(1) if found.next() else None
 
-    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(
+        self, changes: DataFrame, batch: Batch | None = None, hours: Sequence[datetime] = ()
+    ) -> None:
         """Apply one change per key; a replaced row keeps its first write time."""
         last = self.last_batch(batch.writer) if batch else None
         if last is not None and last >= batch.number:

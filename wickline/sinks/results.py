@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.times import hour_numbers, hour_starts
 from wickline.operators.changes import ResultKind, batch_changes, change_events, net_changes
 from wickline.session import side_by_side
 from wickline.sinks.tables import AppendTable, Batch
@@ -24,37 +25,45 @@ BACKLOG = "backlog"
 
 
 class UpsertTable(Protocol):
-    """A keyed table in Parquet, in Delta or in a database."""
+    """A keyed table in Parquet, in Delta or in a database.
+
+    ``hours`` are the starts of all hours in which the windows in question begin. A caller who
+    knows them spares the table a pass over the changes.
+    """
 
     spark: SparkSession
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame: ...
 
-    def read_near(self, rows: DataFrame) -> DataFrame: ...
+    def read_near(self, hours: Sequence[datetime]) -> DataFrame: ...
 
     def last_batch(self, writer: str) -> int | None: ...
 
-    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None: ...
+    def upsert(
+        self, changes: DataFrame, batch: Batch | None = None, hours: Sequence[datetime] = ()
+    ) -> None: ...
 
 
 @dataclass(frozen=True)
 class StagedBatches:
-    """Rows with a ``batch_id`` that wait to be merged: their number, and their range of ids."""
+    """Rows with a ``batch_id`` that wait to be merged: their number, range of ids and hours."""
 
     rows: DataFrame
     count: int
     oldest: int | None
     newest: int | None
+    hours: list[datetime]
 
     @classmethod
     def of(cls, rows: DataFrame) -> StagedBatches:
-        return cls(rows, *rows.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first())
+        count, oldest, newest, hours = rows.agg(F.count("*"), *_extent().values()).first()
+        return cls(rows, count, oldest, newest, hour_starts(hours))
 
     @classmethod
     def written(cls, rows: DataFrame, place: Location) -> StagedBatches:
         """Stage ``rows`` in ``place``, measuring them on the way."""
-        ids = {"oldest": F.min("batch_id"), "newest": F.max("batch_id")}
-        figures = write_measured(rows, place.path, **ids)
+        figures = write_measured(rows, place.path, **_extent())
+        figures["hours"] = hour_starts(figures["hours"])
         return cls(read_parquet(place.spark, rows.schema, place.path), **figures)
 
     def after(self, batch_id: int | None) -> DataFrame:
@@ -96,12 +105,12 @@ class ResultSink:
                 return
             log.info("%s batch %d: %d rows staged", self.kind.name, staged.newest, staged.count)
             if self.feed is not None:
-                stored = self.tables[0].read_near(staged.rows)
+                stored = self.tables[0].read_near(staged.hours)
                 announce(self.feed, stored, staged, self.kind, writer)
 
             def merge_into(table: UpsertTable) -> None:
                 fresh = staged.after(table.last_batch(writer))
-                table.upsert(reduce(fresh, self.kind), Batch(writer, staged.newest))
+                table.upsert(reduce(fresh, self.kind), Batch(writer, staged.newest), staged.hours)
 
             side_by_side(spark, merge_into, self.tables)
 
@@ -117,3 +126,8 @@ def announce(
     if staged.count:
         events = change_events(stored, staged.after(feed.last_batch(writer)), kind)
         feed.append(events, Batch(writer, staged.newest))
+
+
+def _extent() -> dict[str, Column]:
+    ids = {"oldest": F.min("batch_id"), "newest": F.max("batch_id")}
+    return {**ids, "hours": hour_numbers("window_start")}

@@ -11,6 +11,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -286,9 +287,9 @@ class KeyedTable(ParquetTable):
                 return rows
             taken *= 4
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The part of the table that can share keys with ``rows``."""
-        return self._read_periods(self.head(), self._labels_in(rows))
+    def read_near(self, hours: Sequence[datetime]) -> DataFrame:
+        """The periods that hold the hours with these starts."""
+        return self._read_periods(self.head(), set(map(self.periods.label_of, hours)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -299,17 +300,24 @@ class KeyedTable(ParquetTable):
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
+        hours: Sequence[datetime] = (),
     ) -> None:
-        """Replace the periods that ``rows`` touch by ``combine(their stored rows, rows)``."""
+        """Replace the periods that ``rows`` touch by ``combine(their stored rows, rows)``.
+
+        Unless ``hours`` lists the start of every hour that they lie in, they are read to find out.
+        """
         head = self.head()
-        touched = set() if head.holds(batch) else self._labels_in(rows)
-        if touched:
+        if head.holds(batch):
+            return
+        if touched := set(map(self.periods.label_of, hours)) or self._labels_in(rows):
             kept = {label: commit for label, commit in head.marks.items() if label not in touched}
             self._write(combine(self._read_periods(head, touched), rows), head, kept, batch)
 
-    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
+    def upsert(
+        self, changes: DataFrame, batch: Batch | None = None, hours: Sequence[datetime] = ()
+    ) -> None:
         """Apply one change per key, as `upsert_rows` describes."""
-        self.merge(changes, lambda stored, rows: upsert_rows(stored, rows, self.keys), batch)
+        self.merge(changes, partial(upsert_rows, keys=self.keys), batch, hours)
 
     def _labels_in(self, rows: DataFrame) -> set[str]:
         """One short label per period, so bounded by the calendar rather than by the rows."""
