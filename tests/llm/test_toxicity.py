@@ -78,6 +78,9 @@ def test_words_stems_and_exceptions_are_learned_from_a_bounded_sample(spark):
             words.insert(random.randrange(80), extra)
         rows.append((number, " ".join(words)))
         labels.append((number, int(toxic)))
+    for number in range(600, 640):
+        rows.append((number, f"bystander dolt {prose(600, 300)} dolt {number}"))
+        labels.append((number, 1))
     docs, training = documents(spark, rows + rows[:50]), LexiconTraining(max_documents=400)
     lexicon = learn_lexicon(docs, labels_of(spark, labels + labels[:50]), training)
     assert set(lexicon.terms) == {"dolt", "toad", "nitwit*"} and "garden toad" in lexicon.exceptions
