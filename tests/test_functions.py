@@ -1,9 +1,12 @@
 """The column expressions, value by value. All broken text here is made up for the tests."""
 
+import json
 import math
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tests.support import START, at, frame_of, millis, rows_of
 from wickline.functions.json import (
@@ -112,6 +115,30 @@ def test_no_trailing_text_passes_for_part_of_a_whole_object(spark, reader):
     assert_maps(spark, reader(F.col(VALUE), schema)["id"], dict.fromkeys(objects, "a") | followed)
 
 
+def test_all_readers_agree_with_a_strict_parser_on_every_small_damage(spark):
+    intact = '{"id":"a","size":1.5,"note":{"b":[1,"c"]},"list":[{"id":"d"}],"end":"e"}'
+    damaged = {
+        intact[:at] + inserted + intact[at + removed :]
+        for at in range(9, len(intact) + 1)
+        for inserted in ["", *'{}[]",:\\x']
+        for removed in (0, 1, len(intact))
+    }
+
+    def expected(parse) -> dict:
+        found = dict.fromkeys(damaged)
+        for text in damaged:
+            with suppress(ValueError):
+                found[text] = parse(text)["id"]
+        return found
+
+    flat, text = struct_of(id=TEXT, size=NUMBER, note=TEXT, end=TEXT), F.col(VALUE)
+    listed = struct_of(flat, list=ArrayType(struct_of(id=TEXT)))
+    leading = expected(lambda text: json.JSONDecoder().raw_decode(text)[0])
+    assert_maps(spark, leading_object(text, flat)["id"], leading)
+    assert_maps(spark, whole_object(text, flat)["id"], expected(json.loads))
+    assert_maps(spark, whole_object_with_lists(text, listed)["id"], expected(json.loads))
+
+
 def test_written_json_keeps_nulls_and_microseconds_in_utc(spark):
     cases = {at(0.000001): '{"value":"2025-03-10T00:00:00.000001+00:00"}', None: '{"value":null}'}
     assert_maps(spark, object_text(VALUE), cases, "timestamp")

@@ -114,10 +114,9 @@ def drain_throughput(publish_log: DataFrame, log_lines: DataFrame) -> DataFrame:
     is_add = F.isnull("run_id")
     until = F.when(is_add, F.col("stretch")).otherwise(F.col("last_stretch"))
     moment = F.when(is_add, F.struct("added_ms", "total"))
+    searching = by_time.withColumn("stretch", F.explode(F.sequence("stretch", until)))
     by_size = scan(
-        by_time.withColumn("stretch", F.explode(F.sequence("stretch", until))).withColumn(
-            "level", F.col("total") + F.zeroifnull("produced_records")
-        ),
+        searching.withColumn("level", F.col("total") + F.zeroifnull("produced_records")),
         keys=["table_path", "stretch"],
         order=[F.desc("level"), runs_last, "added_ms"],
         reached=running_min(moment),

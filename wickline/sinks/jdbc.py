@@ -9,7 +9,6 @@ from contextlib import closing, contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline import schemas
