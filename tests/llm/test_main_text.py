@@ -63,6 +63,10 @@ def test_small_pages(page, text):
     assert main_text(page) == text
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
+
+
 def test_very_long_and_very_deep_pages_are_kept_whole():
     assert main_text("<article>" + "<p>a</b></i>" * 30_000) == " ".join("a" * 30_000)
     assert main_text("<article>" + "<div><b>a" * 30_000) == " ".join("a" * 30_000)

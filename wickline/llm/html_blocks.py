@@ -50,6 +50,8 @@ _CONTENT = _names("article articlebody content entry main post story")
 # Class names such as has-sidebar describe the layout around an element, not the element.
 _LAYOUT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -85,7 +87,7 @@ class Page(HTMLParser):
         self.nodes, self.blocks = [Node("")], []
         self._stack, self._open = [_Open("", self.nodes[0], False, False)], Counter()
         self._text, self._link_chars = [], 0
-        self.feed(html.removeprefix("\ufeff"))
+        self.feed(_OVERLONG_NUMBER.sub(r"&#\1", html).removeprefix("\ufeff"))
         # What is left unread and starts like markup is a tag or comment that was cut off.
         if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
             self.close()
