@@ -2,6 +2,7 @@
 
 The counts equal those of the ``tokenizers`` library's unigram model behind its usual
 ``Metaspace`` split, which spells spaces as ``▁``, starts the text with one and cuts before each.
+Texts are taken as they are, so normalize them first if the tokenizer does.
 """
 
 from __future__ import annotations
