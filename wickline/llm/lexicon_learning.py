@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.arrays import text_blocks
 from wickline.llm.documents import Columns, annotate, map_batches, whole_text
-from wickline.llm.toxicity import STEM, Lexicon, evidence, fold, logistic, spaced
+from wickline.llm.toxicity import STEM, THRESHOLD, Lexicon, evidence, fold, logistic, spaced
 from wickline.operators.joins import lookup_join
 from wickline.operators.ordering import first_per_key
 from wickline.storage import checkpointed
@@ -23,6 +23,8 @@ LONGEST_WORD = 40
 _MOST_NEAR_COPIES = 2
 # More hits in one text count as this many, so that no single text decides on a term.
 _MOST_HITS = 10
+# What a hit in a clean text costs against one in a toxic text, as the threshold implies.
+_FALSE_ALARM_COST = THRESHOLD / (1 - THRESHOLD)
 # A term is chosen while it gains this much: just over a first hit in each of two toxic texts.
 _LEAST_GAIN = 1.0
 
@@ -160,17 +162,20 @@ def _term_counts(sample: DataFrame, suspects: Lexicon) -> pa.Table:
 
 
 def _choose_terms(names: list[str], found: pa.Table, training: LexiconTraining) -> dict[str, float]:
-    """Choose greedily, for the greatest sum over the toxic texts of the logarithm of their hits.
+    """Choose greedily by the logarithm of each text's hits: a gain if it is toxic, else a loss.
 
     A term's weight is its precision, reduced if only few texts vouch for it.
     """
     lists = found["terms"].combine_chunks()
     owners, terms = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     counts = np.minimum(found["counts"].combine_chunks().flatten().to_numpy(), _MOST_HITS)
-    all_hits, in_toxic = np.bincount(terms, counts, len(names)), found["toxic"].to_numpy()[owners]
-    owners, terms, counts = owners[in_toxic], terms[in_toxic], counts[in_toxic]
-    precision = np.bincount(terms, counts, len(names)) / np.maximum(all_hits, 1)
-    texts = np.bincount(terms, minlength=len(names))
+    in_toxic = found["toxic"].to_numpy()[owners]
+
+    def per_term(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(terms, amounts, len(names))
+
+    precision = per_term(counts * in_toxic) / np.maximum(per_term(counts), 1)
+    texts, signs = per_term(in_toxic), np.where(in_toxic, 1, -_FALSE_ALARM_COST)
     weights = np.where(precision >= training.min_precision, precision * texts / (texts + 1), 0)
 
     # Of equal gains, take the term that matches least: a whole word, or else the longest stem.
@@ -178,8 +183,7 @@ def _choose_terms(names: list[str], found: pa.Table, training: LexiconTraining)
     by_narrowness = np.array(sorted(range(len(names)), key=narrowness.__getitem__, reverse=True))
     hits, chosen = np.zeros(len(found)), {}
     while True:
-        explained = np.bincount(terms, np.log1p(counts / (1 + hits[owners])), len(names))
-        gains = (weights * explained).round(9)
+        gains = (weights * per_term(signs * np.log1p(counts / (1 + hits[owners])))).round(9)
         best = by_narrowness[gains[by_narrowness].argmax()]
         if gains[best] < _LEAST_GAIN:
             return chosen
