@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import AWKWARD, tally
 from tests.test_physical_plans import plan_of
-from wickline.llm.arrays import WordMemo, lower_words, text_blocks
-from wickline.llm.documents import annotate
+from wickline.llm.arrays import BLOCK_BYTES, WordMemo, lower_words, text_blocks
+from wickline.llm.documents import annotate, map_batches
 
 TEXTS = st.lists(st.text("aZÄ \t\n\x0b\x1c\x85\xa0🙂", max_size=12), min_size=1, max_size=6)
 
@@ -52,6 +52,12 @@ def test_a_description_is_computed_once_per_row_and_survives_a_lost_task(awkward
     assert set(tally(long_ones, "doc_id", "length")) == expected
 
 
+def test_wide_rows_reach_tasks_in_small_batches(spark):
+    rows = spark.newSession().range(0, 3000, 1, 1).selectExpr("repeat('x', 10000) AS text")
+    sizes = map_batches(rows, "size long", lambda batches: ([[one.nbytes]] for one in batches))
+    assert max(row.size for row in sizes.collect()) < 2 * BLOCK_BYTES
+
+
 def test_bytes_that_are_not_utf8_reach_tasks_as_replacement_characters(spark):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     assert annotate(broken, "seen string", lambda texts: [texts]).first().seen == "a�b"

@@ -23,12 +23,20 @@ from wickline.storage import Location, new_run_folder
 # The values of a result, column by column: Arrow arrays, NumPy arrays or lists.
 Columns = Sequence[Sequence]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just under two blocks, so that a batch leaves no sliver of a third.
+_BATCH_BYTES = 2 * BLOCK_BYTES * 15 // 16
 _ARCHIVE = "wickline-tasks.zip"
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let tasks import the library on executors that don't have it installed."""
+def prepare_tasks(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep Arrow batches small unless their size is set.
+
+    A batch is copied several times outside the JVM's heap, where nothing accounts for it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     root, context = Path(wickline.__file__).parent, spark.sparkContext
     with _shipping:
         if not root.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
@@ -57,7 +65,7 @@ def map_batches(
     rows: DataFrame, schema: str, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of ``schema``."""
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +86,7 @@ def annotate(
     Only the text passes through Python, and nothing is shuffled. Every row stays, with all its
     columns except those that have the name of a new one.
     """
-    ship_library(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = to_arrow_schema(added)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import bytes_of, filter_lists, strings_of, sum_parts, text_blocks
-from wickline.llm.documents import Columns, annotate, map_batches, ship_library, whole_text
+from wickline.llm.documents import Columns, annotate, map_batches, prepare_tasks, whole_text
 
 WIDE_LANES, SIGN_LANES = 32, 128
 LANES = np.dtype([("wide", "<u4", WIDE_LANES), ("signs", "<i2", SIGN_LANES)])
@@ -123,7 +123,7 @@ def _total(lanes: np.ndarray) -> np.ndarray:
 
 
 def _apply(function, result_type: str, *columns: Column) -> Column:
-    ship_library(SparkSession.active())
+    prepare_tasks(SparkSession.active())
     return F.arrow_udf(function, result_type)(*columns)
 
 
