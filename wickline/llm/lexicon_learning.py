@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import text_blocks
@@ -20,7 +20,6 @@ from wickline.storage import checkpointed
 
 STEM_LENGTHS = (4, 5, 6, 7)
 LONGEST_WORD = 40
-_MOST_NEAR_COPIES = 2
 # More hits in one text count as this many, so that no single text decides on a term.
 _MOST_HITS = 10
 # What a hit in a clean text costs against one in a toxic text, as the threshold implies.
@@ -55,7 +54,7 @@ def learn_lexicon(
     Null ids and labels are ignored, an id with both labels is toxic, and copies of a text count
     once. Without examples of both kinds the lexicon is empty, and finds nothing toxic.
     """
-    sample = checkpointed(_labelled_sample(docs, labels, training.max_documents))
+    sample = _labelled_sample(docs, labels, training.max_documents)
     suspects = Lexicon(dict.fromkeys(_suspect_terms(sample, training), 1.0))
     if not suspects.terms:
         return suspects
@@ -74,11 +73,13 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFram
     drawn = marks.where(draw < 2 * limit).orderBy(draw, "doc_id").limit(limit)
     texts = lookup_join(docs.select("doc_id", whole_text().alias("text")), drawn, ["doc_id"], limit)
     digested = texts.select("text", "toxic", F.xxhash64("text").alias("digest"))
-    return _few_near_copies(first_per_key(digested, ["digest"], [F.desc("toxic")]))
+    distinct = checkpointed(first_per_key(digested, ["digest"], [F.desc("toxic")]))
+    kept = checkpointed(_few_near_copies(distinct))
+    return lookup_join(distinct, kept, ["digest"], limit, "left_semi").drop("digest")
 
 
 def _few_near_copies(texts: DataFrame) -> DataFrame:
-    """Of the texts with one label and one least shingle, which near copies share, keep a few.
+    """The digests of two texts per label and least shingle, which near copies tend to share.
 
     Otherwise every rare word of a much-copied toxic text would seem to be toxic itself.
     """
@@ -87,10 +88,9 @@ def _few_near_copies(texts: DataFrame) -> DataFrame:
         return F.xxhash64(word, F.get("words", place + 1), F.get("words", place + 2))
 
     split = texts.withColumn("words", F.split("text", " "))
-    families = split.withColumn("family", F.array_min(F.transform("words", shingle))).drop("words")
-    rank = F.row_number().over(Window.partitionBy("family", "toxic").orderBy("digest"))
-    kept = families.withColumn("rank", rank).where(F.col("rank") <= _MOST_NEAR_COPIES)
-    return kept.select("text", "toxic")
+    families = split.groupBy("toxic", F.array_min(F.transform("words", shingle)))
+    ends = families.agg(F.array(F.min("digest"), F.max("digest")).alias("digests"))
+    return ends.select(F.explode(F.array_distinct("digests")).alias("digest"))
 
 
 def _suspect_terms(sample: DataFrame, training: LexiconTraining) -> list[str]:
