@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.arrays import offsets_of, text_blocks
 from wickline.llm.documents import Columns, map_batches, whole_text
-from wickline.llm.tokenizer import Encoder, packed_ids
+from wickline.llm.tokenizer import ENCODING_BYTES, Encoder, packed_ids
 from wickline.llm.wavelet import BitPlane, WaveletMatrix
 from wickline.operators.joins import lookup_join
 
@@ -161,7 +161,7 @@ def _gather_shards(
 ) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
     doc_ids, texts, size = [], [], 0
     for batch in batches:
-        for block in text_blocks(batch["text"]):
+        for block in text_blocks(batch["text"], ENCODING_BYTES):
             ids, offsets = encoder.encode(batch["text"][block])
             encoded = np.split(ids, offsets[1:-1])
             for doc_id, text in zip(batch["doc_id"][block].to_pylist(), encoded):

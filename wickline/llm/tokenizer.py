@@ -16,6 +16,8 @@ from wickline.llm.arrays import WordMemo, bytes_of, lists_of, offsets_of, string
 
 # Between Spark and Python, ids travel as binary values of this type.
 TOKEN_ID = np.dtype("<u4")
+# How much text to encode at once. Every block costs a pass over the remembered words.
+ENCODING_BYTES = 8 << 20
 
 _WORDS_PER_CALL = 64
 _BYTES_PER_CALL = 64 << 10

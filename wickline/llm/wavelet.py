@@ -7,6 +7,7 @@ its place on the next, and select leads back. Every query takes an array of plac
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ import numpy as np
 from wickline.llm.arrays import offsets_of
 
 BLOCK_BITS = 512
+# Ids are reordered in pieces that fit the CPU's cache.
+_PIECE = 1 << 16
 _COUNTER = np.dtype("<u4")
 # For each place in a block, the mask of the bits before it.
 _BEFORE = np.packbits(np.tri(BLOCK_BITS, k=-1, dtype=bool), axis=1)
@@ -96,7 +99,9 @@ class WaveletMatrix:
         for shift in reversed(range(largest.bit_length())):
             bits = (ids & (1 << shift)) != 0
             planes.append(BitPlane.build(bits))
-            ids = np.concatenate((ids.compress(~bits), ids.compress(bits)))
+            above, ids = ids, np.empty_like(ids)
+            for piece, chosen, target in _ordering(bits):
+                above[piece].take(chosen, out=ids[target], mode="wrap")
         return cls(planes)
 
     def __len__(self) -> int:
@@ -106,9 +111,10 @@ class WaveletMatrix:
         """All ids, by undoing each plane's ordering in turn."""
         ids = np.zeros(len(self), np.min_scalar_type(2 ** len(self.planes) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, below, ids = plane.bits(), ids, np.empty_like(ids)
-            ids[np.flatnonzero(~bits)] = below[: plane.zeros]
-            ids[np.flatnonzero(bits)] = below[plane.zeros :] | (1 << shift)
+            below, ids = ids, np.empty_like(ids)
+            below[plane.zeros :] |= 1 << shift
+            for piece, chosen, source in _ordering(plane.bits()):
+                ids[piece][chosen] = below[source]
         return ids
 
     def access(self, places: np.ndarray) -> np.ndarray:
@@ -137,3 +143,14 @@ class WaveletMatrix:
         for level, plane in enumerate(self.planes, 1):
             places = plane.descend(places, ids >> (len(self.planes) - level) & 1)
         return places
+
+
+def _ordering(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """Zeros first, then ones: a piece of a plane, some places in it, and theirs on the next."""
+    done = 0
+    for side in (~bits, bits):
+        for start in range(0, len(bits), _PIECE):
+            piece = slice(start, start + _PIECE)
+            (chosen,) = side[piece].nonzero()
+            yield piece, chosen, slice(done, done + len(chosen))
+            done += len(chosen)
