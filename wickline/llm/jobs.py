@@ -18,7 +18,7 @@ from wickline.llm.lexicon_learning import learn_lexicon
 from wickline.llm.main_text import extract_main_text
 from wickline.llm.multiset_hash import fingerprint_documents
 from wickline.llm.packing import cut_pieces, lanes_for, place_pieces
-from wickline.llm.ppm import score_ppm, train_ppm
+from wickline.llm.ppm import train_and_score_ppm
 from wickline.llm.simhash import near_duplicate_groups
 from wickline.llm.token_counts import UnigramVocabulary, count_tokens
 from wickline.llm.token_store import write_token_store
@@ -35,9 +35,8 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by PPM, and by word frequencies as a baseline. A fifth is held out."""
     docs, held_out = _read_texts(spark, data_dir), _in_fold(1, of=5)
-    model = train_ppm(docs.where(~held_out), normalize=True)
     return (
-        score_ppm(docs, model)
+        train_and_score_ppm(docs, ~held_out, normalize=True)
         .join(score_unigrams(docs, ~held_out), "document")
         .select(
             "doc_id",

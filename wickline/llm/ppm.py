@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import bytes_of, lists_of, lower_words, ranges
-from wickline.llm.counting import BROADCAST_BYTES, count_keys, sum_weights
+from wickline.llm.counting import BROADCAST_BYTES, KeysOf, count_keys, sum_weights
 from wickline.storage import checkpointed
 
 ALPHABET = 256
@@ -50,9 +50,7 @@ def train_ppm(docs: DataFrame, order: int = 4, normalize: bool = False) -> PpmMo
     A null text counts as empty, a repeated row counts each time, and other columns are ignored.
     Without rows, the model finds all bytes equally likely.
     """
-    if not 0 <= order <= MAX_ORDER:
-        raise ValueError(f"order must be from 0 to {MAX_ORDER}")
-    counts = count_keys(docs, partial(_paths, order, normalize), "long", F.lit(True))
+    counts = count_keys(docs, paths_of(order, normalize), "long", F.lit(True))
     return PpmModel(checkpointed(counts.select("key", "count")), order, normalize)
 
 
@@ -65,14 +63,40 @@ def score_ppm(
     A null or empty text is just its end. Rows with the same id and text give one row, and a null
     id is an id like any other. Other columns are ignored; no rows give no rows.
     """
-    paths = partial(_paths, model.order, model.normalize)
+    paths = paths_of(model.order, model.normalize)
     asked = count_keys(docs, paths, "long", F.lit(False))
     leaves = checkpointed(
         asked.unionByName(model.leaves.select("key", F.lit(0).alias("uses"), "count"))
         .groupBy("key")
         .agg(F.sum("uses").alias("uses"), F.sum("count").alias("count"))
     )
-    costs = _probabilities(leaves, model.order).where("uses > 0")
+    return _scored(docs, paths, leaves, model.order, broadcast_bytes)
+
+
+def train_and_score_ppm(
+    docs: DataFrame,
+    training: Column,
+    order: int = 4,
+    normalize: bool = False,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """`score_ppm` of all rows by `train_ppm` of the ``training`` rows, in one pass fewer."""
+    paths = paths_of(order, normalize)
+    leaves = checkpointed(count_keys(docs, paths, "long", training))
+    return _scored(docs, paths, leaves, order, broadcast_bytes)
+
+
+def paths_of(order: int, normalize: bool) -> KeysOf:
+    """The function that lists each text's keys at the deepest level of such a trie."""
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"order must be from 0 to {MAX_ORDER}")
+    return partial(_paths, order, normalize)
+
+
+def _scored(
+    docs: DataFrame, paths: KeysOf, leaves: DataFrame, order: int, broadcast_bytes: int
+) -> DataFrame:
+    costs = _probabilities(leaves, order).where("uses > 0")
     weights = checkpointed(costs.select("key", "uses", F.log10("probability").alias("score")))
     return sum_weights(docs, paths, weights, broadcast_bytes).select(
         "document",
