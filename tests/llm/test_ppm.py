@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import AWKWARD, documents, prose, query, table_rows, tally
+from tests.llm.corpora import AWKWARD, assert_keeps_rows, documents, prose, query, table_rows, tally
 from tests.support import assert_same_rows, rows_of
+from wickline.llm.adaptive_ppm import RESTART_SYMBOLS, score_adaptive_ppm
 from wickline.llm.jobs import language_model_scores
-from wickline.llm.ppm import PpmModel, score_ppm, train_ppm
+from wickline.llm.ppm import PpmModel, score_ppm, train_and_score_ppm, train_ppm
 from wickline.llm.statements import WORD_FREQUENCY_SCORES
 from wickline.llm.unigrams import score_unigrams
 
@@ -21,8 +22,11 @@ class PlainPpm:
         self.order, self.counts = order, defaultdict(Counter)
         for text in texts:
             for context, symbol in self.steps(text):
-                for start in range(order + 1):
-                    self.counts[context[start:]][symbol] += 1
+                self.learn(context, symbol)
+
+    def learn(self, context: bytes, symbol: int) -> None:
+        for start in range(self.order + 1):
+            self.counts[context[start:]][symbol] += 1
 
     def steps(self, text: str | None):
         data = b"\xff" * self.order + (text or "").encode() + b"\xff"
@@ -43,6 +47,15 @@ class PlainPpm:
         steps = Counter(self.steps(text))
         return sum(n * math.log10(self.probability(*step)) for step, n in steps.items())
 
+    def score_while_learning(self, text: str | None, restart: int) -> float:
+        score = 0.0
+        for number, step in enumerate(self.steps(text)):
+            if number % restart == 0:
+                self.counts.clear()
+            score += math.log10(self.probability(*step))
+            self.learn(*step)
+        return score
+
 
 def test_the_plain_coder_spends_no_more_than_all_its_probability():
     coder = PlainPpm(["abracadabra"], order=2)
@@ -63,6 +76,34 @@ def test_scores_equal_the_plain_coders_at_any_broadcast(spark, awkward, order, b
     assert_same_rows(scored.select(*expected[0]), expected)
 
 
+def test_training_while_scoring_learns_from_each_chosen_row_and_no_other(awkward):
+    coder = PlainPpm([text for doc_id, text in AWKWARD if doc_id in (2, 6, 7)], order=2)
+    scored = train_and_score_ppm(awkward, F.col("doc_id").isin(2, 6, 7), order=2)
+    expected = [{"doc_id": doc_id, "score": coder.score(text)} for doc_id, text in set(AWKWARD)]
+    assert_same_rows(scored.select("doc_id", "score"), expected)
+
+
+@pytest.mark.parametrize("order, restart", [(0, 1000), (4, RESTART_SYMBOLS), (6, 97)])
+def test_adaptive_scores_equal_those_of_a_coder_that_learns_byte_by_byte(awkward, order, restart):
+    coder, scored = PlainPpm([], order), score_adaptive_ppm(awkward, order, restart=restart)
+    expected = [
+        {"doc_id": doc_id, "score": coder.score_while_learning(text, restart)}
+        for doc_id, text in AWKWARD
+    ]
+    assert_same_rows(scored.select("doc_id", "score"), expected)
+
+
+def test_adaptive_coding_keeps_all_rows_and_finds_repetition_cheap(spark, awkward, no_documents):
+    assert_keeps_rows(score_adaptive_ppm(awkward, 1), "n_symbols", "score", "bits_per_symbol")
+    assert score_adaptive_ppm(no_documents).count() == 0
+    texts = [None, prose(1, 400), prose(1, 10) * 40]
+    scored = score_adaptive_ppm(documents(spark, enumerate(texts))).orderBy("doc_id")
+    empty, varied, repeated = (row["bits_per_symbol"] for row in rows_of(scored))
+    assert empty == pytest.approx(8) and empty > varied > 3 * repeated
+    with pytest.raises(ValueError, match="restart"):
+        score_adaptive_ppm(no_documents, restart=0)
+
+
 def test_a_stored_model_scores_equal_words_exactly_alike_and_strange_ones_worse(spark, tmp_path):
     trained = train_ppm(documents(spark, [(0, prose(0, 3000))]), order=2, normalize=True)
     trained.leaves.write.parquet(f"{tmp_path}/model")
