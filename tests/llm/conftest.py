@@ -26,6 +26,14 @@ def awkward(spark):
     return documents(spark, AWKWARD)
 
 
+@pytest.fixture(scope="session")
+def stored_awkward(spark, awkward, tmp_path_factory):
+    """The awkward documents as read from files, so that any shuffle in a plan is the operator's."""
+    path = str(tmp_path_factory.mktemp("awkward") / "documents")
+    awkward.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 @pytest.fixture(scope="session")
 def no_documents(spark):
     return documents(spark, [])

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from random import Random
 
 import duckdb
@@ -69,6 +71,12 @@ def assert_keeps_rows(result: DataFrame, *added: str) -> None:
     assert set(tally(result, *untouched)) == {("mine",) * len(untouched)}
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(table_path(data_dir, name)).to_pylist()
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import AWKWARD, documents, prose, query, tally
+from tests.llm.corpora import AWKWARD, documents, physical_plan, prose, query, tally
 from tests.support import assert_same_rows, frame_of, values_of
 from wickline.llm.decontamination import (
     Overlap,
@@ -74,10 +74,26 @@ def test_reports_equal_a_plain_search_in_any_shards_and_blocks(spark, overlap):
     items += [(None, "ONE"), (4, "a " * 30)]
     items += [(10, "東京 🙂, END"), (9, prose(150, 40)), (9, prose(7, 13)), *babble(2, 8, 30)]
     found = find_contamination(documents(spark, rows), benchmark_of(spark, items), overlap)
-    expected = [plain_report(*row, items, overlap.window_words) for row in set(rows)]
+    expected = [plain_report(*row, items, overlap.window_words) for row in rows]
     assert_same_rows(found.select(*expected[0]), expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, -1])
+def test_hits_of_several_blocks_add_up_to_drop_a_document(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("wickline.operators.joins.BROADCAST_ROWS", broadcast_rows)
+    words = [f"w{n}" for n in range(10)]
+    all_hit, one_short = (" ".join(["x"] * 190 + own) for own in (words, [*words[1:], "x"]))
+    docs = documents(spark, [(1, all_hit), (1, all_hit), (2, one_short), (2, one_short), (3, None)])
+    kept = decontaminate(docs, benchmark_of(spark, enumerate(words)), Overlap(benchmark_bytes=10))
+    assert values_of(kept, "doc_id") == [2, 2, 3] and kept.dtypes == docs.dtypes
+
+
+def test_one_block_takes_one_search_and_no_shuffle(spark, stored_awkward):
+    kept = decontaminate(stored_awkward, benchmark_of(spark, [(1, "one")]))
+    plan = physical_plan(kept)
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_a_twentieth_of_the_words_contaminates_and_no_match_runs_across_documents(spark):
     item = [f"w{n}" for n in range(13)]
     texts = [["x"] * 247 + item, ["x"] * 248 + item, item[:12], item[12:], ["x"] * 247 + item]

@@ -1,8 +1,9 @@
 """Finding benchmark text in training documents with suffix arrays, and removing those documents.
 
 Every task cuts its documents into shards, builds a suffix array over each shard's words and
-searches it for every suffix of every test item. The corpus is never shuffled. Words are runs of
-ASCII letters and digits and of all other characters beyond ASCII, with A-Z in lower case.
+searches it for every suffix of every test item. With a benchmark of one block, documents are judged
+and dropped where they are read, and nothing is shuffled. Words are runs of ASCII letters and digits
+and of all other characters beyond ASCII, with A-Z in lower case.
 """
 
 from __future__ import annotations
@@ -20,16 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import lists_of, lower_words, ranges, text_blocks
-from wickline.llm.documents import (
-    Columns,
-    annotate,
-    document_key,
-    keyed,
-    map_batches,
-    whole_text,
-    without,
-)
+from wickline.llm.documents import Columns, annotate, document_key, keyed, map_batches, whole_text
 from wickline.llm.suffix_array import GAP, SuffixArray
+from wickline.operators.joins import lookup_join
 from wickline.storage import checkpointed
 
 SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -111,40 +105,24 @@ def find_contamination(
     Returns ``document`` (its key), ``doc_id``, ``n_words``, ``n_hit`` (words inside windows),
     ``item_ids`` (distinct, as sorted strings), ``spans`` (start and end in words, and item) and
     ``contaminated``. A null text has no words on either side, and a null item id reads as the
-    empty string. Rows with the same id and text give one row, and a null id is an id like any
-    other. Other columns are ignored. Without items, nothing is hit; no rows give no rows.
+    empty string. Every row gets a result, also one with a null id or a repeated one. Other columns
+    are ignored. Without items, nothing is hit; no rows give no rows.
     """
-    texts = docs.select(document_key(), "text")
-
-    def search(tests: Broadcast) -> DataFrame:
-        def describe(block: pa.Array) -> Columns:
-            shard = _Shard(block, tests.value)
-            return np.diff(shard.firsts) - 1, shard.spans(overlap.window_words)
-
-        return annotate(texts, _SPANS, describe, block_bytes=overlap.shard_bytes).drop("text")
-
-    spans = F.sort_array(F.flatten(F.collect_set("spans")))
-    hit = F.col("n_hit")
-    return (
-        _over_blocks(benchmark, overlap, search)
-        .groupBy("document", "n_words")
-        .agg(spans.alias("spans"))
-        .select(
-            "document",
-            "document.doc_id",
-            "n_words",
-            _words_covered(F.col("spans")).alias("n_hit"),
-            F.sort_array(F.array_distinct("spans.item_id")).alias("item_ids"),
-            "spans",
-        )
-        .withColumn("contaminated", (hit > 0) & (100 * hit >= overlap.percent * F.col("n_words")))
+    return _judged(docs.select(document_key(), "text"), benchmark, overlap).select(
+        "document",
+        "document.doc_id",
+        "n_words",
+        "n_hit",
+        F.sort_array(F.array_distinct("spans.item_id")).alias("item_ids"),
+        "spans",
+        "contaminated",
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows that aren't contaminated, repeated ones too, with all their columns unchanged."""
-    affected = find_contamination(docs, benchmark, overlap).where("contaminated")
-    return without(keyed(docs), checkpointed(affected.select("document"))).select("row.*")
+    judged = _judged(keyed(docs).select("*", "row.text"), benchmark, overlap)
+    return judged.where(~F.col("contaminated")).select("row.*")
 
 
 def longest_matches(
@@ -167,21 +145,58 @@ def longest_matches(
 
         return _best_per_item(map_batches(texts, schema, best_per_shard))
 
-    return _best_per_item(_over_blocks(benchmark, overlap, search))
+    return _best_per_item(_over_blocks(_blocks_of(benchmark, overlap), search))
 
 
-def _over_blocks(
-    benchmark: DataFrame, overlap: Overlap, search: Callable[[Broadcast], DataFrame]
-) -> DataFrame:
-    """Run ``search`` for one block of the benchmark after the other, and unite the results."""
+def _judged(rows: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Add ``n_words``, ``spans``, ``n_hit`` and ``contaminated`` to each ``document`` and ``text``.
+
+    The last block is searched on the way out. Of earlier ones only the hits are kept, and joined.
+    """
+
+    def search(texts: DataFrame, tests: Broadcast) -> DataFrame:
+        def describe(block: pa.Array) -> Columns:
+            shard = _Shard(block, tests.value)
+            return np.diff(shard.firsts) - 1, shard.spans(overlap.window_words)
+
+        return annotate(texts, _SPANS, describe, block_bytes=overlap.shard_bytes)
+
+    def hits_of(tests: Broadcast) -> DataFrame:
+        return search(rows, tests).where(F.size("spans") > 0).select("document", "spans").distinct()
+
+    *earlier, last = _blocks_of(benchmark, overlap)
+    known, spans, hit = rows, F.col("spans"), F.col("n_hit")
+    if earlier:
+        by_document = _over_blocks(earlier, hits_of).groupBy("document")
+        hits = checkpointed(by_document.agg(F.flatten(F.collect_list(spans)).alias("earlier")))
+        known = lookup_join(rows, hits, ["document"], hits.count(), "left")
+        spans = F.concat(spans, F.coalesce("earlier", F.array()))
+    return (
+        search(known, _shared_tests(last))
+        .withColumn("spans", F.sort_array(spans))
+        .withColumn("n_hit", _words_covered(F.col("spans")))
+        .withColumn("contaminated", (hit > 0) & (100 * hit >= overlap.percent * F.col("n_words")))
+    )
+
+
+def _blocks_of(benchmark: DataFrame, overlap: Overlap) -> list[DataFrame]:
+    """The distinct items, in at least one block."""
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = checkpointed(benchmark.select(item_id, whole_text().alias("text")).distinct())
     (size,) = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()
     blocks = math.ceil((size or 1) / overlap.benchmark_bytes)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    return [items.where(block == number) for number in range(blocks)]
+
+
+def _shared_tests(block: DataFrame) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(_Tests(block.toArrow()))
+
+
+def _over_blocks(blocks: list[DataFrame], search: Callable[[Broadcast], DataFrame]) -> DataFrame:
+    """Run ``search`` for one block of the benchmark after the other, and unite the results."""
     results = []
-    for number in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        tests = benchmark.sparkSession.sparkContext.broadcast(_Tests(block.toArrow()))
+    for tests in map(_shared_tests, blocks):
         results.append(checkpointed(search(tests)))
         tests.unpersist()
     return reduce(DataFrame.union, results)
