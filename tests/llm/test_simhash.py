@@ -1,13 +1,15 @@
 """Fingerprints, links and groups against comparing everything with everything."""
 
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpora import AWKWARD, documents, prose, table_rows, tally
+from tests.llm.corpora import AWKWARD, documents, physical_plan, prose, table_rows, tally
 from tests.support import frame_of, values_of
 from wickline.llm.components import connected_components
 from wickline.llm.jobs import near_duplicates
@@ -94,6 +96,20 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(awkward, no_do
     assert drop_near_duplicates(no_documents).count() == 0
 
 
+def test_rows_that_tie_in_id_and_text_go_by_their_other_columns(spark):
+    docs = documents(spark, [(1, "one"), (2, "one"), (None, "other")])
+    later, earlier = (docs.withColumn("source", F.lit(name)) for name in "ba")
+    kept = drop_near_duplicates(later.union(earlier).union(later))
+    assert tally(kept, "doc_id", "source") == Counter([(1, "a"), (None, "a")])
+
+
+def test_no_text_is_shuffled_to_drop_a_few_copies(stored_awkward):
+    kept = drop_near_duplicates(stored_awkward.where("doc_id != 7"))
+    exchanged = re.findall(r"\) \w*Exchange\nInput .*", physical_plan(kept, "formatted"))
+    assert exchanged and not any("row#" in step or "text#" in step for step in exchanged)
+    assert values_of(kept, "doc_id") == [-5, 2, 5, 6, 8, 8, 9, 2**62]
+
+
 def test_the_job_groups_all_documents_like_comparing_all_pairs(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     expected = sorted((doc_id, f"{bits:016x}", least) for doc_id, bits, least in plain_groups(rows))

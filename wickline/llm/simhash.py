@@ -133,12 +133,18 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """One row of each group, that with the least id, with all its columns unchanged.
 
-    Rows that tie in id go by a hash of the text and then by their other columns.
+    Rows that tie in id go by a hash of the text and then by their other columns. Only such rows
+    are brought together to choose among them.
     """
-    copies = near_duplicate_groups(docs, settings).where(F.col("document") != F.col("keeper"))
-    firsts = without(keyed(docs), checkpointed(copies.select("document").distinct()))
-    other_columns = F.col("row").dropFields("text").cast("string")
-    return first_per_key(firsts, ["document"], [other_columns]).select("row.*")
+    is_copy = (F.col("document") != F.col("keeper")).alias("is_copy")
+    counted = near_duplicate_groups(docs, settings).groupBy("document", is_copy).count()
+    surplus = checkpointed(counted.where("is_copy OR count > 1"))
+    kept, repeated = without(keyed(docs), surplus), surplus.where("NOT is_copy").select("document")
+    if count := repeated.count():
+        tied = lookup_join(keyed(docs), repeated, ["document"], count, "left_semi")
+        other_columns = F.col("row").dropFields("text").cast("string")
+        kept = kept.unionByName(first_per_key(tied, ["document"], [other_columns]))
+    return kept.select("row.*")
 
 
 def _ball(bits: int, radius: int) -> Column:
