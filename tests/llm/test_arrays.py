@@ -1,7 +1,9 @@
 """The helpers that all text operators rest on."""
 
+import psutil
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
@@ -13,6 +15,8 @@ from wickline.llm.arrays import BLOCK_BYTES, WordMemo, lower_words, text_blocks
 from wickline.llm.documents import annotate, map_batches
 
 TEXTS = st.lists(st.text("aZÄ \t\n\x0b\x1c\x85\xa0🙂", max_size=12), min_size=1, max_size=6)
+# A pool must outlive its buffers, also those that a failed test leaves behind.
+METERED_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
 
 
 @settings(deadline=None)
@@ -40,6 +44,41 @@ def test_a_full_memo_forgets_rare_words_and_still_answers_alike():
     assert (asked.count("hot"), asked.count("ddddd")) == (1, 2)
 
 
+def test_a_memo_needs_little_more_memory_than_what_it_remembers():
+    remembered = pa.array([f"word{number}" for number in range(300_000)])
+    memo, usual_pool = WordMemo(pc.utf8_length), pa.default_memory_pool()
+    memo(remembered)
+    pa.set_memory_pool(METERED_POOL)
+    try:
+        assert memo(pa.array(["word7", "new", "word299999", "new"])).to_pylist() == [5, 3, 10, 3]
+    finally:
+        pa.set_memory_pool(usual_pool)
+    assert 0 < METERED_POOL.max_memory() < 2 * remembered.nbytes
+
+
+@pytest.mark.parametrize("helper", ["annotate", "map_batches"])
+def test_a_worker_gives_back_the_memory_that_a_block_took(spark, helper):
+    scratch_bytes = 128 << 20
+
+    def resident_before_and_during(texts):
+        before = psutil.Process().memory_info().rss
+        scratch = [pa.repeat("x" * 1024, 1024) for _ in range(scratch_bytes >> 20)]
+        return [before], [psutil.Process().memory_info().rss], [len(scratch)]
+
+    rows = spark.range(0, 2, 1, 1).selectExpr("'a text' AS text")
+    schema = "before long, during long, arrays long"
+    if helper == "annotate":
+        measured = annotate(rows, schema, resident_before_and_during, block_bytes=1)
+    else:
+        measured = map_batches(
+            rows,
+            schema,
+            lambda batches: (resident_before_and_during(t) for one in batches for t in one["text"]),
+        )
+    first, second = measured.collect()
+    assert first.during - second.before > scratch_bytes * 3 // 4
+
+
 def test_a_description_is_computed_once_per_row_and_survives_a_lost_task(awkward):
     def sizes(texts):
         if TaskContext.get().attemptNumber() == 0:

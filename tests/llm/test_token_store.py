@@ -1,5 +1,6 @@
 """Token ids equal the library's, and come back from their wavelet matrices exactly."""
 
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -44,6 +45,23 @@ def test_encoding_gives_the_librarys_ids_around_any_white_space(tokenizer_dir, n
     check()
 
 
+def test_text_without_spaces_is_encoded_in_a_few_times_the_memory_of_its_ids(tokenizer_path):
+    # Made up for the test: random Chinese characters, so that every text is one new word.
+    codes = np.random.default_rng(0).integers(0x4E00, 0x9FA0, (300, 1000))
+    texts = pa.array(["".join(map(chr, row)) for row in codes])
+    encoder = Encoder(tokenizer_path)
+    encoder.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        ids, offsets = encoder.encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    last = library_ids(Tokenizer.from_file(tokenizer_path), texts[-1].as_py())
+    assert ids[offsets[-2] :].tolist() == last
+    assert peak < 4 * ids.nbytes
+
+
 @pytest.mark.parametrize("size", [1, 511, 512, 513, 3000])
 @pytest.mark.parametrize("largest", [0, 1, 256, 50_256, 2**32 - 1])
 def test_a_stored_matrix_answers_like_its_plain_sequence(size, largest):

@@ -89,17 +89,32 @@ class WordMemo:
         self._uses = np.zeros(0, np.int64)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        # A dictionary lists values in order of appearance, so known words keep their places.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        seen, places = coded.dictionary, coded.indices[known:]
-        values = pa.concat_arrays([self._values, self._compute(seen[known:])])
-        uses = np.bincount(places.to_numpy(), minlength=len(seen))
-        uses[:known] += self._uses
-        self._words, self._values, self._uses = seen, values, uses
-        sizes = pc.binary_length(seen).to_numpy()
+        coded = words.dictionary_encode()
+        places = self._learn(coded.dictionary)
+        self._uses[places] += np.bincount(coded.indices.to_numpy())
+        values = self._values.take(places)
+        self._forget_rare_words()
+        return values.take(coded.indices)
+
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word among the remembered ones, to which new ones are added."""
+        # Remembered words are looked up among the given ones: a hash table of all that is
+        # remembered would take ten times the memory of the words themselves.
+        found = pc.index_in(self._words, value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        return places
+
+    def _forget_rare_words(self) -> None:
+        sizes = pc.binary_length(self._words).to_numpy()
         if sizes.sum() > self._capacity:
-            by_worth = np.lexsort((sizes, -uses))
+            by_worth = np.lexsort((sizes, -self._uses))
             kept = np.sort(by_worth[np.cumsum(sizes[by_worth]) <= self._capacity * 2 // 3])
-            self._words, self._values, self._uses = seen.take(kept), values.take(kept), uses[kept]
-        return values.take(places)
+            self._words, self._values = self._words.take(kept), self._values.take(kept)
+            self._uses = self._uses[kept]

@@ -39,10 +39,7 @@ class Encoder:
         texts = texts.cast(pa.string())
         if self._by_word:
             data, starts = bytes_of(texts)
-            blanks = np.flatnonzero(data <= ord(" "))
-            is_cut = np.zeros(len(data) + 1, bool)
-            is_cut[blanks[_ends_word(data, blanks)]] = is_cut[starts] = True
-            cuts = np.flatnonzero(is_cut)
+            cuts = _word_cuts(data, starts)
             encoded = self._memo(strings_of(data, cuts))
             offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, starts)]
         else:
@@ -64,7 +61,7 @@ class Encoder:
     def _token_bytes(self) -> np.ndarray:
         """A byte-level vocabulary spells each byte as one character."""
         vocabulary = self._tokenizer.get_vocab()
-        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         return sizes
 
@@ -73,13 +70,15 @@ class Encoder:
         return WordMemo(self._encode_words)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encoded = []
+        ids, sizes = [np.zeros(0, TOKEN_ID)], np.zeros(len(texts), np.int64)
         for block in text_blocks(texts, _BYTES_PER_CALL):
             some = texts[block].to_pylist()
             results = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded += [result.ids for result in results]
-        ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
-        return lists_of(ids, offsets_of(np.fromiter(map(len, encoded), np.int64)))
+            # As Python numbers, ids take up to ten times the memory, so none outlasts its call.
+            encoded = [result.ids for result in results]
+            ids.append(np.fromiter(chain.from_iterable(encoded), TOKEN_ID))
+            sizes[block] = list(map(len, encoded))
+        return lists_of(np.concatenate(ids), offsets_of(sizes))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode runs of words at a time, which halves the cost, and part the ids by length."""
@@ -89,7 +88,8 @@ class Encoder:
         apart[::_WORDS_PER_CALL] = True
         runs = strings_of(data, np.concatenate(([0], inner[apart], starts[-1:])))
         ids = self._encode_each(runs).values
-        return lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids.to_numpy()]), starts))
+        ends = self._token_bytes[ids.to_numpy()].cumsum(dtype=starts.dtype)
+        return lists_of(ids, np.searchsorted(ends, starts, "right"))
 
 
 def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -97,6 +97,14 @@ def packed_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return strings_of(ids.astype(TOKEN_ID, copy=False), offsets * TOKEN_ID.itemsize, pa.binary())
 
 
+def _word_cuts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The ``starts`` of the texts and the ends of their words, in order."""
+    blanks = np.flatnonzero(data <= ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[blanks[_ends_word(data, blanks)]] = is_cut[starts] = True
+    return np.flatnonzero(is_cut)
+
+
 def _ends_word(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Whether a space or line break at each place follows something other than white space.
 
