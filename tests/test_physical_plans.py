@@ -21,6 +21,12 @@ def plan_of(rows, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def final_plan_of(rows) -> str:
+    """The plan as it ran, after Spark has adapted it to the data."""
+    rows.collect()
+    return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
 @pytest.mark.parametrize(
     "job, condition",
     [

screen_price_spikes: shuffle prices once, not whole trades

Symptom: screen_price_spikes wrote 241 MB of shuffle and read 259 MB for 30 MB of raw trades.
Evidence: Ranking every minute in slices took 68 MB, and the medians were then joined back twice, once to whole trades (66 MB) to find 78 spikes.
Fix: A minute of up to 50,000 trades gets its median and range from one shuffle of its prices; only larger minutes are sliced and joined. The quarantine looks up just the minutes with a spike, which are broadcast only while their count is under the existing limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 408 s, shuffle 2.49 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 186 -> 168 MB; at 6 GB of input CPU 2122 -> 1082 s, shuffle 14.99 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.35 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 470 -> 638 MB; with hot keys, at 1 GB of input CPU 730 -> 389 s, shuffle 2.39 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 186 -> 168 MB.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.times import MINUTE, floor_time
-from wickline.operators.joins import lookup_join
+from wickline.operators.joins import ROWS_PER_SHARE, lookup_join
 from wickline.operators.scans import running_sum, scan
 from wickline.storage import checkpointed
 
+# A minute with more trades than this is crowded, and is shared among tasks.
+CROWDED_TRADES = ROWS_PER_SHARE
+
 _MINUTE = ["symbol", "window_start"]
 
 
@@ -17,13 +20,17 @@ def mark_spikes(trades: DataFrame, tolerance: float = 0.05, min_trades: int = 3)
     """Add each trade's ``window_start``, that minute's ``median_price``, and ``is_spike``.
 
     A spike lies more than ``tolerance`` of the median away from it, in a minute of at least
-    ``min_trades``. ``trades`` is read more than once.
+    ``min_trades``. Trades without a symbol or time are left out. ``trades`` is read more than once.
     """
-    placed = trades.withColumn("window_start", floor_time("event_time", MINUTE))
-    medians = checkpointed(_medians(placed))
+    placed = _placed(trades)
+    crowded = _crowded_minutes(placed)
+    count = crowded.count()
+    quiet = lookup_join(placed, crowded, _MINUTE, count, "left_anti")
+    busy = lookup_join(placed, crowded, _MINUTE, count, "left_semi")
+    medians = checkpointed(_medians(busy))
+    judged = _with_own_medians(quiet).unionByName(lookup_join(placed, medians, _MINUTE, count))
     median = F.col("median_price")
     is_near = F.col("price").between(median * (1 - tolerance), median * (1 + tolerance))
-    judged = lookup_join(placed, medians, _MINUTE, medians.count())
     return judged.withColumn("is_spike", (F.col("total") >= min_trades) & ~is_near).drop("total")
 
 
@@ -41,12 +48,55 @@ def clean_ranges(marked: DataFrame) -> DataFrame:
     )
 
 
+def spikes_outside(trades: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The spikes among ``trades``, unchanged, given their `clean_ranges`, which are read twice.
+
+    Only minutes with a spike are looked up, so whole trades aren't shuffled while those are few.
+    """
+    spiked = ranges.where("spike_count > 0").select(*_MINUTE, "clean_low", "clean_high")
+    suspects = lookup_join(_placed(trades), spiked, _MINUTE, spiked.count())
+    is_clean = F.col("price").between(F.col("clean_low"), F.col("clean_high"))
+    return suspects.where(F.isnull("clean_low") | ~is_clean).select(*trades.columns)
+
+
+def _placed(trades: DataFrame) -> DataFrame:
+    placed = trades.withColumn("window_start", floor_time("event_time", MINUTE))
+    return placed.dropna(subset=_MINUTE)
+
+
+def _crowded_minutes(trades: DataFrame) -> DataFrame:
+    """Symbols are counted apart only in the minutes that all of them together make crowded."""
+
+    def crowded(rows: DataFrame, keys: list[str]) -> DataFrame:
+        sizes = rows.groupBy(*keys).count()
+        return checkpointed(sizes.where(F.col("count") > CROWDED_TRADES).select(*keys))
+
+    times = crowded(trades, ["window_start"])
+    suspects = lookup_join(trades, times, ["window_start"], times.count(), "left_semi")
+    return crowded(suspects, _MINUTE)
+
+
+def _is_middle(reached: Column, count: Column | int) -> Column:
+    """Whether the ``count`` trades up to rank ``reached`` include a middle one of ``total``."""
+    return (2 * reached >= F.col("total")) & (2 * (reached - count) <= F.col("total"))
+
+
+def _with_own_medians(trades: DataFrame) -> DataFrame:
+    """Add the columns of `_medians` by sorting each minute whole: one shuffle, and no join."""
+    minute = Window.partitionBy(*_MINUTE)
+    by_price = minute.orderBy("price")
+    whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {"total": F.count("*").over(whole), "_rank": F.row_number().over(by_price)}
+    middle = F.when(_is_middle(F.col("_rank"), 1), F.col("price"))
+    median = F.min(middle).over(minute) / 2 + F.max(middle).over(minute) / 2
+    return trades.withColumns(ranks).withColumn("median_price", median).drop("_rank")
+
+
 def _medians(trades: DataFrame) -> DataFrame:
     """Exact medians from running counts per price, so that no task sorts a whole busy minute."""
     counts = running_sum("count")
     prices = trades.groupBy(*_MINUTE, "price").count()
     ranked = scan(prices, _MINUTE, ["price"], reached=counts, total=counts.overall())
-    reached, total = F.col("reached"), F.col("total")
-    middle = ranked.where((2 * reached >= total) & (2 * (reached - F.col("count")) <= total))
+    middle = ranked.where(_is_middle(F.col("reached"), F.col("count")))
     median = F.min("price") / 2 + F.max("price") / 2
     return middle.groupBy(*_MINUTE, "total").agg(median.alias("median_price"))

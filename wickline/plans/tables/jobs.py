@@ -100,10 +100,11 @@ def backfill_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine trades far from their minute's median, and give each range without them."""
     trades = trade_history(read_table(spark, data_dir, "raw_trades"), schemas.RAW_TRADE)
-    marked = spikes.mark_spikes(checkpointed(trades))
+    history = checkpointed(trades)
+    ranges = checkpointed(spikes.clean_ranges(spikes.mark_spikes(history)))
     quarantine = AppendTable(spark, new_run_folder(spark), schemas.RAW_TRADE)
-    maintenance.append_new_messages(quarantine, marked.where("is_spike"))
-    return spikes.clean_ranges(marked)
+    maintenance.append_new_messages(quarantine, spikes.spikes_outside(history, ranges))
+    return ranges
 
 
 def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
