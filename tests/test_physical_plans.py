@@ -90,6 +90,13 @@ def test_copies_and_long_histories_are_cut_down_before_the_shuffle(spark, edge_d
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(rows))
 
 
+def test_sliding_windows_are_formed_after_the_last_shuffle_from_prices_alone(spark, edge_dir):
+    plan = plan_of(JOBS["sliding_candles"](spark, edge_dir))
+    after_last_shuffle = plan.partition("Exchange")[0]
+    assert plan.count("Exchange") == 3 and "Generate explode" in after_last_shuffle
+    assert not re.search("trade_id|Sort", after_last_shuffle)
+
+
 def test_only_a_lookup_of_checked_size_is_forced_into_a_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

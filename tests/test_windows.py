@@ -1,15 +1,19 @@
 """Candles and the anomaly detector on hand-made trades."""
 
+from collections import defaultdict
 from itertools import permutations
+from math import fsum
+from operator import itemgetter
 from statistics import fmean, stdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import START, assert_same_rows, at, rows_of, trade, trades_of, values_of
-from wickline.functions.times import MINUTE, SECOND
+from wickline.functions.times import EPOCH, MINUTE, SECOND
 from wickline.operators.anomalies import Detector, build_anomalies, score_windows
-from wickline.operators.candles import build_candles
-from wickline.operators.windows import Windows
+from wickline.operators.candles import build_candles, partial_candles
+from wickline.operators.windows import BLOCK_WINDOWS, Windows
 
 FIVE_MINUTES = Windows(5 * MINUTE, 5 * MINUTE)
 
@@ -58,6 +62,59 @@ def test_sliding_windows_need_not_be_a_multiple_of_their_slide(spark):
     ]
 
 
+@pytest.mark.parametrize("length, slide", [(300, 60), (90, 60), (50, 7)])
+def test_sliding_candles_hold_each_trade_once_across_blocks(sliced_spark, length, slide):
+    # Made-up trades on both sides of the epoch, with null symbols and sides and repeated ids.
+    reach = 2 * BLOCK_WINDOWS * length
+    times = [*range(-reach, reach, 43), *range(-reach, reach, 5 * slide)]
+    trades = [
+        trade(
+            f"t{n % 50}",
+            trade_ts=1000 * seconds,
+            symbol=("A", "", None)[n % 3],
+            side=("BUY", "SELL", None, "buy")[n % 4],
+            price=1.0 + n % 11,
+            quantity=float(n % 5),
+        )
+        for n, seconds in enumerate(times)
+    ]
+    trades += trades[::9]
+    windows = defaultdict(list)
+    for row in sorted(trades, key=itemgetter("trade_ts", "trade_id", "price")):
+        seconds = row["trade_ts"] // 1000
+        for start in range(seconds - seconds % slide, seconds - length, -slide):
+            windows[row["symbol"], start].append(row)
+
+    def candle_of(symbol: str | None, start: int) -> dict:
+        rows = windows[symbol, start]
+        prices, volume = [row["price"] for row in rows], sum(row["quantity"] for row in rows)
+        turnover = sum(row["price"] * row["quantity"] for row in rows)
+        return {
+            "symbol": symbol,
+            "window_start": at(start, EPOCH),
+            "window_end": at(start + length, EPOCH),
+            **{"open": prices[0], "high": max(prices), "low": min(prices), "close": prices[-1]},
+            "volume": volume,
+            "buy_volume": fsum(row["quantity"] for row in rows if row["side"] == "BUY"),
+            "sell_volume": fsum(row["quantity"] for row in rows if row["side"] == "SELL"),
+            "vwap": turnover / volume if volume else prices[-1],
+            "trade_count": len(rows),
+        }
+
+    timed = trades_of(sliced_spark, trades)
+    untimed = timed.withColumn("event_time", F.lit(None).cast("timestamp"))
+    candles = build_candles(timed.union(untimed), Windows(length * SECOND, slide * SECOND))
+    assert_same_rows(candles, [candle_of(*key) for key in windows])
+
+
+def test_partial_sliding_candles_keep_whole_ticks_for_later_merges(spark):
+    trades = [trade("b", price=2.0), trade("a", price=1.0), trade("c", 70, price=3.0)]
+    partial = partial_candles(trades_of(spark, trades), Windows(2 * MINUTE, MINUTE))
+    (both,) = rows_of(partial.where("trade_count = 3"))
+    assert both["first"] == {"event_time": START, "trade_id": "a", "price": 1.0}
+    assert both["last"] == {"event_time": at(70), "trade_id": "c", "price": 3.0}
+
+
 def test_an_outsized_trade_flags_every_window_that_holds_it(spark):
     sizes = [50.0 + n % 3 for n in range(19)] + [4000.0]
     figures = {"value": 4000.0, "mean": fmean(sizes), "stddev": stdev(sizes)}

sliding_candles: form overlapping windows after the shuffle

Symptom: sliding_candles wrote and read 220 MB of shuffle for 30 MB of raw trades.
Evidence: Each minute's partial candle was copied into its five windows before the last shuffle, which carried 1,371,665 rows and 121 MB.
Fix: Minutes are shuffled by symbol and two-hour block, with only the fields that the result needs, and are copied into their windows inside the task. Trades are still reduced per minute first, so a block has at most 124 rows however busy its symbol. The detector's windows over history take the same path; nothing is broadcast.
Effect: at 1 GB of input CPU 562 -> 360 s, shuffle 2.26 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 419 -> 268 MB; at 6 GB of input CPU 2054 -> 1071 s, shuffle 13.91 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 654 -> 302 MB; with hot keys, at 1 GB of input CPU 498 -> 365 s, shuffle 2.05 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 411 -> 302 MB.

@@ -19,6 +19,7 @@ MINUTES = Windows(MINUTE, MINUTE)
 PRICES = ("open", "high", "low", "close", "vwap")
 VOLUMES = ("volume", "buy_volume", "sell_volume")
 
+_TICK = ("event_time", "trade_id", "price")
 _MERGES = {
     **dict.fromkeys(("first", "low"), F.min),
     **dict.fromkeys(("last", "high"), F.max),
@@ -47,7 +48,7 @@ def build_candles(trades: DataFrame, windows: Windows = MINUTES) -> DataFrame:
 
 def partial_candles(trades: DataFrame, windows: Windows = MINUTES) -> DataFrame:
     """Candles as `PARTIAL_CANDLE`, which can be merged with more trades of the same window."""
-    tick = F.struct("event_time", "trade_id", "price")
+    tick = F.struct(*_TICK)
 
     def volume_of(side: str) -> Column:
         return F.when(F.col("side") == side, F.col("quantity")).otherwise(0.0)
@@ -64,7 +65,7 @@ def partial_candles(trades: DataFrame, windows: Windows = MINUTES) -> DataFrame:
         }
     )
     if windows.overlap and not trades.isStreaming:
-        pieces = windows.aggregate_panes(pieces, *merged_parts())
+        return _merge_panes(windows.aggregate_panes(pieces, *merged_parts()), windows)
     return windows.aggregate(pieces, *merged_parts())
 
 
@@ -73,11 +74,31 @@ def merged_parts() -> list[Column]:
     return [merge(name).alias(name) for name, merge in _MERGES.items()]
 
 
+def _merge_panes(panes: DataFrame, windows: Windows) -> DataFrame:
+    """Partial candles from those of their panes, whose starts say which tick is first or last.
+
+    Ticks are picked field by field, so that the fields a caller doesn't read aren't shuffled.
+    """
+    picks = {"first": F.min_by, "last": F.max_by}
+    fields = {
+        f"{tick}_{field}": pick(f"{tick}.{field}", "event_time")
+        for tick, pick in picks.items()
+        for field in _TICK
+    }
+    picked = (column.alias(name) for name, column in fields.items())
+    ticks = {
+        tick: F.struct(*(F.col(f"{tick}_{field}").alias(field) for field in _TICK))
+        for tick in picks
+    }
+    figures = (merge(name).alias(name) for name, merge in _MERGES.items() if name not in picks)
+    return windows.aggregate(panes, *picked, *figures).withColumns(ticks).drop(*fields)
+
+
 def finish_candles(partial: DataFrame) -> DataFrame:
     """Add ``open``, ``close`` and ``vwap`` to partial candles."""
-    close = F.col("last.price")
-    vwap = weighted_price(F.col("turnover"), F.col("volume"), close)
-    return partial.withColumns({"open": F.col("first.price"), "close": close, "vwap": vwap})
+    priced = partial.withColumns({"open": F.col("first.price"), "close": F.col("last.price")})
+    vwap = weighted_price(F.col("turnover"), F.col("volume"), F.col("close"))
+    return priced.withColumn("vwap", vwap)
 
 
 def combine_candles(candles: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.times import floor_time, interval, micros, shift_time
+from wickline.session import shuffle_partitions
+
+# How many window lengths of one symbol a task puts together. Rows near the edge go to two tasks.
+BLOCK_WINDOWS = 24
 
 
 @dataclass(frozen=True)
@@ -44,12 +48,39 @@ class Windows:
         return rows.groupBy(self.pane("event_time").alias("event_time"), "symbol").agg(*aggregates)
 
     def aggregate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """One row per symbol and window of ``event_time``, with its start and end."""
-        if rows.isStreaming or self.overlap:
+        """One row per symbol and window of ``event_time``, with its start and end.
+
+        Where windows overlap, a table should come from `aggregate_panes`, which bounds the rows
+        that one task gets of a busy symbol.
+        """
+        if rows.isStreaming:
             grouped = rows.groupBy("symbol", self.holding("event_time")).agg(*aggregates)
             bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
             return grouped.withColumns(bounds)
-        panes = self.aggregate_panes(rows, *aggregates)
-        return panes.withColumnRenamed("event_time", "window_start").withColumn(
-            "window_end", shift_time("window_start", self.length)
+        if self.overlap:
+            by_window = self._repeated_in_blocks(rows).groupBy("symbol", "_block", "window_start")
+            grouped = by_window.agg(*aggregates).drop("_block")
+        else:
+            panes = self.aggregate_panes(rows, *aggregates)
+            grouped = panes.withColumnRenamed("event_time", "window_start")
+        return grouped.withColumn("window_end", shift_time("window_start", self.length))
+
+    def _repeated_in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Each row once per window that holds it, with that ``window_start`` and its ``_block``.
+
+        A symbol's block of consecutive windows goes to one task, and rows are repeated only
+        there, so the repeats are never shuffled.
+        """
+        step = self.slide * math.ceil(BLOCK_WINDOWS * self.length / self.slide)
+        blocks = Windows(step - self.slide + self.length, step)
+        placed = rows.withColumn("_block", blocks.holding("event_time")["start"])
+        earliest = floor_time(shift_time("event_time", self.slide - self.length), self.slide)
+        first = F.greatest(earliest, "_block")
+        last = F.least("event_time", shift_time("_block", step - self.slide))
+        starts = F.sequence(F.unix_micros(first), F.unix_micros(last), F.lit(micros(self.slide)))
+        # Without a number, Spark would merge partitions by their size before the rows are repeated.
+        return (
+            placed.repartition(shuffle_partitions(rows.sparkSession), "symbol", "_block")
+            .withColumn("window_start", F.explode(starts))
+            .withColumn("window_start", F.timestamp_micros("window_start"))
         )

@@ -34,6 +34,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that the session gives a shuffle, before any are merged for being small."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], None], items: Iterable[Item]) -> None:
     """Submit each item's Spark jobs at the same time. A failure is raised once all have ended.
 
