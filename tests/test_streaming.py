@@ -4,6 +4,7 @@ The broken messages are made up for the tests.
 """
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ from tests.support import (
     trades_of,
     values_of,
 )
+from tests.test_physical_plans import plan_of
 from wickline.functions.times import MINUTE
 from wickline.operators.anomalies import build_anomalies
 from wickline.operators.candles import build_candles
@@ -163,6 +165,32 @@ def test_anomalies_are_revised_and_withdrawn_until_they_equal_the_final_verdict(
     ]
 
 
+def test_the_anomaly_job_shuffles_only_what_it_scores(make_store, monkeypatch):
+    monkeypatch.setattr(market, "start_batches", lambda rows, *arguments: rows)
+    plan = plan_of(market.start_anomalies(make_store()), "formatted")
+    (sent,) = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\(trade_id", plan)
+    assert re.findall(r"(\w+)#", sent) == ["trade_id", "symbol", "event_time", "notional"]
+
+
+@pytest.mark.parametrize("forget_ids", [True, False])
+def test_anomalies_ignore_resends_reused_ids_and_incomplete_trades(make_store, forget_ids):
+    store = make_store(forget_ids=forget_ids, lake_enabled=False)
+    counted = [
+        *usual_trades("t", 0, side=None, exchange=None),
+        trade("", 3, quantity=0.0),
+        trade("large", 5, quantity=50.0),
+    ]
+    needed = ("symbol", "price", "quantity", "trade_ts")
+    incomplete = [trade(f"no {name}", **{name: None}) for name in needed]
+    reused = trade("t0", 6, quantity=900.0)
+    deliver(store, *counted, *counted, reused, *incomplete, trade(None), b"", None)
+    drain(market.start_anomalies, store)
+    expected = rows_of(build_anomalies(trades_of(store.spark, counted)))
+    serving = store.serving_table(ANOMALIES).read()
+    assert len(expected) == 5
+    assert_same_rows(serving.select(*ANOMALIES.computed.names), expected)
+
+
 def test_a_closed_candle_appears_once_its_lateness_has_passed_and_never_again(make_store):
     store = make_store()
     outcomes = [

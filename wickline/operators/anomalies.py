@@ -37,13 +37,16 @@ class Detector:
         return ((trade_count >= self.min_trades) & (zscore >= self.threshold)).eqNullSafe(True)
 
 
-def score_windows(trades: DataFrame, windows: Windows, **lowest: Column) -> DataFrame:
+def score_windows(
+    trades: DataFrame, windows: Windows, size: str | None = None, **lowest: Column
+) -> DataFrame:
     """Every window as an anomaly row with its ``trade_count``, flagged or not.
 
     ``zscore`` is null where the notionals are all equal. Each of ``lowest`` adds the window's
     least value of an expression over its trades. Takes a table or a stream of unique trades.
+    ``size`` names the column of their notionals, if these have been computed already.
     """
-    rows, sizes = trades.withColumns(lowest), Moments.of(notional())
+    rows, sizes = trades.withColumns(lowest), Moments.of(size or notional())
     minima = [F.min(name).alias(name) for name in lowest]
     if windows.overlap and not trades.isStreaming:
         rows = windows.aggregate_panes(rows, sizes.pack().alias("sizes"), *minima)
@@ -64,14 +67,17 @@ def score_windows(trades: DataFrame, windows: Windows, **lowest: Column) -> Data
     )
 
 
-def anomaly_changes(trades: DataFrame, detector: Detector = Detector()) -> DataFrame:
+def anomaly_changes(
+    trades: DataFrame, detector: Detector = Detector(), size: str | None = None
+) -> DataFrame:
     """Every window with enough trades to be flagged, marked as withdrawn unless it is.
 
     More trades can take a window below the threshold again, and upserting these removes it.
+    ``size`` is as in `score_windows`.
     """
     trade_count = F.col("trade_count")
     flagged = detector.flags(trade_count, F.col("zscore"))
-    scored = score_windows(trades, detector.windows).where(trade_count >= detector.min_trades)
+    scored = score_windows(trades, detector.windows, size).where(trade_count >= detector.min_trades)
     return scored.select(*ANOMALY.names, (~flagged).alias(WITHDRAWN))
 
 

@@ -40,7 +40,8 @@ def start_anomalies(store: Store) -> StreamingQuery:
     Flags that it cleared are withdrawn, so the tables end up as if each window had been scored
     once, when complete.
     """
-    changes = anomaly_changes(unique_trades(store), store.settings.detector)
+    sized = unique_trades(store, ["trade_id", "symbol", "event_time", notional().alias("notional")])
+    changes = anomaly_changes(sized, store.settings.detector, size="notional")
     return _start_upserting(store, changes, "anomalies", ANOMALIES)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -48,15 +48,18 @@ def deduplicate(trades: DataFrame, lateness: timedelta, forget_ids: bool = True)
     return timed.dropDuplicates(["trade_id"])
 
 
-def unique_trades(store: Store) -> DataFrame:
-    """The topic's accepted trades that have a time, each id once."""
+def unique_trades(store: Store, columns: Sequence[Column | str] = ("*",)) -> DataFrame:
+    """The topic's accepted trades that have a time, each id once.
+
+    ``columns`` are selected before the shuffle, and must include ``trade_id`` and ``event_time``.
+    """
     settings = store.settings
     decoded = decode_messages(store.messages()).where(F.isnotnull("event_time"))
     if settings.earliness is not None:
         latest_credible = shift_time("kafka_timestamp", settings.earliness)
         decoded = decoded.where(F.col("event_time") <= latest_credible)
     timed = thin_out_resends(accepted_trades(decoded).select(*UNIQUE_TRADE.names))
-    return deduplicate(timed, settings.lateness, settings.forget_ids)
+    return deduplicate(timed.select(*columns), settings.lateness, settings.forget_ids)
 
 
 def start_unique_trades(store: Store) -> StreamingQuery:
